@@ -10,7 +10,7 @@ of a row meet in the same task and are dropped there without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsfunnel.functions.time import timestamp_text
@@ -20,20 +20,31 @@ ROWS_PER_BUCKET = 2_000_000
 # Largest per-project bucket table that is broadcast to the scan.
 MAX_BROADCAST_PROJECTS = 200_000
 
-# CSV dialect of the export: header, RFC 4180 quoting (fields holding a comma,
-# a quote or a line break are quoted, inner quotes doubled), CR LF line ends,
-# NULL and the empty string both written as an empty field, spaces kept.
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# CSV dialect of the exports: a header naming the columns in table order;
+# fields holding a comma, a double quote or a line break are enclosed in double
+# quotes with inner quotes doubled; every other field, spaces included, is
+# written as it is; NULL and the empty string are both an empty field; lines
+# end with CR LF.  Lines are built with Spark string expressions and written
+# by the text writer: the CSV writer would rewrite a line feed inside a quoted
+# field as CR LF, changing the value.
+CSV_LINE_END = "\r\n"
+_NEEDS_QUOTES = '[",\r\n]'
+
+
+def csv_field(col: str) -> Column:
+    """One CSV field: NULL as '', quoted with doubled quotes when it holds a comma, quote or line break."""
+    text = F.coalesce(F.col(col).cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+
+
+def csv_line(columns: list[str]) -> Column:
+    """The CSV line of a row (without its line end)."""
+    return F.concat_ws(",", *[csv_field(c) for c in columns])
+
+
+def csv_header(columns: list[str]) -> str:
+    return ",".join(columns)
 
 
 def project_buckets(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
@@ -103,25 +114,50 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def export_project_csv(stories: DataFrame, project_id: int, path: str) -> DataFrame | None:
     """Write every story of one project, all columns, as CSV part files under `path`.
 
-    Repeated rows are written once.  A project without stories writes nothing
-    and returns None; otherwise the exported rows are returned.
+    Repeated rows are written once.  Each part file starts with the header:
+    the first row a task writes carries it (the row number within a task is
+    the low 33 bits of monotonically_increasing_id).  A project without
+    stories writes nothing and returns None; otherwise the exported rows are
+    returned.
     """
     rows = stories.where(F.col("project_id") == F.lit(project_id))
     if rows.select("project_id").isEmpty():
         return None
     unique = rows.dropDuplicates(["stories_id"])
-    writer = _csv_ready(unique).write.mode("overwrite")
-    for k, v in CSV_OPTIONS.items():
-        writer = writer.option(k, v)
-    writer.csv(path)
+    columns = unique.columns
+    line = csv_line(columns)
+    first_in_task = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
+    text = F.when(first_in_task, F.concat(F.lit(csv_header(columns) + CSV_LINE_END), line)).otherwise(line)
+    _csv_ready(unique).select(text.alias("value")).write.mode("overwrite").option("lineSep", CSV_LINE_END).text(path)
     return unique
 
 
 def export_all_projects_csv(stories: DataFrame, path: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
-    """Write every project's stories as CSV, one folder `project=<id>` per project.
+    """Write every project's stories as CSV under `path/project=<id>/bucket=<n>/`.
 
-    Each folder holds the project's rows once, all columns in table order
-    under a header; projects without stories get no folder.
+    Each project folder holds exactly its rows, once each; a large project is
+    split into several bucket folders written in parallel.  Every part file
+    starts with the header: one header row per (project, bucket) travels with
+    the bucket's rows and sorts first in its task, and a task writes one file
+    per bucket folder.  Projects without stories get no folder.
     """
-    write_by_project(_csv_ready(stories), path, key="stories_id", fmt="csv", options=CSV_OPTIONS,
-                     rows_per_bucket=rows_per_bucket, folder_column="project")
+    columns = list(stories.columns)
+    buckets = project_buckets(stories.select("project_id"), rows_per_bucket)
+    n_projects = buckets.count()
+    if n_projects <= MAX_BROADCAST_PROJECTS:
+        buckets = F.broadcast(buckets)
+    rows = stories.join(buckets, "project_id").select(
+        *columns, F.pmod(F.xxhash64("stories_id"), F.col("_buckets")).alias("_bucket"), F.lit(1).alias("_order"))
+    headers = buckets.select("project_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1))
+                             .alias("_bucket"), F.lit(0).alias("_order"))
+    # Header rows join the data before the one shuffle, so each bucket's
+    # header lands in the task that writes the bucket's rows; the shuffle keys
+    # are a subset of the dedupe keys, so the dedupe adds no exchange.
+    both = rows.unionByName(headers, allowMissingColumns=True).repartition("project_id", "_bucket")
+    unique = both.dropDuplicates(["project_id", "_bucket", "_order", "stories_id"])
+    header = F.lit(csv_header(columns))
+    lines = _csv_ready(unique).select(
+        F.col("project_id").alias("project"), F.col("_bucket").alias("bucket"), "_order",
+        F.when(F.col("_order") == 0, header).otherwise(csv_line(columns)).alias("value"))
+    ordered = lines.sortWithinPartitions("project", "bucket", "_order").drop("_order")
+    ordered.write.mode("overwrite").partitionBy("project", "bucket").option("lineSep", CSV_LINE_END).text(path)
