@@ -182,6 +182,10 @@ def backlog_by_project(spark, tables_dir):
     return delivery.backlog_by_project(_stories(spark, tables_dir))
 
 
+def delivery_lag_by_project(spark, tables_dir):
+    return delivery.delivery_lag_by_project(_stories(spark, tables_dir))
+
+
 def score_histogram(spark, tables_dir, project_id=None):
     return scores.score_histogram(_stories(spark, tables_dir), project_id)
 

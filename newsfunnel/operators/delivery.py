@@ -83,3 +83,27 @@ def above_threshold_pct(stories: DataFrame, project_id: int | None = None) -> Da
 def backlog_by_project(stories: DataFrame) -> DataFrame:
     """Delivery counts and ratio for every project that has stories."""
     return with_above_threshold_pct(_pivot(_category_counts(stories, ["project_id"]), ["project_id"]))
+
+
+def delivery_lag_by_project(stories: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long posted stories waited between classification and posting, per project.
+
+    (project_id, posted, lag_p50_hours, lag_p90_hours, lag_max_hours, late_share):
+    over distinct posted stories with a processing time, the approximate
+    median and 90th percentile of the lag in hours, the largest lag, and the
+    share of stories that waited more than a day.  Repeated copies are
+    dropped with a narrow (project_id, stories_id) aggregate first.
+    """
+    posted = stories.where(F.col("posted_date").isNotNull() & F.col("processed_date").isNotNull())
+    # Wall-clock difference of two zone-free timestamps, in microseconds.
+    lag_micros = F.timestamp_diff("MICROSECOND", F.col("processed_date"), F.col("posted_date"))
+    unique = posted.groupBy("project_id", "stories_id").agg(
+        F.any_value(lag_micros / F.lit(3_600_000_000.0)).alias("lag_hours"))
+    q = F.percentile_approx("lag_hours", [0.5, 0.9], accuracy)
+    return unique.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("posted"),
+        q.alias("_q"),
+        F.max("lag_hours").alias("lag_max_hours"),
+        (F.count_if(F.col("lag_hours") > 24) / F.count(F.lit(1))).alias("late_share"),
+    ).select("project_id", "posted", F.col("_q")[0].alias("lag_p50_hours"), F.col("_q")[1].alias("lag_p90_hours"),
+             "lag_max_hours", "late_share")

@@ -127,6 +127,27 @@ def load_language_models(fetches: DataFrame, at: dt.datetime | str | None = None
     return models.select(*[F.col(f"m.{f.name}").alias(f.name) for f in schemas.LANGUAGE_MODEL.fields])
 
 
+def load_catalog_file(spark, path: str) -> DataFrame:
+    """Projects from a saved projects.json document (a JSON array, possibly pretty-printed).
+
+    The document is read as text and validated with the same rules as a
+    fetch: CatalogError for an empty array, a non-array, or an object without
+    one of the required keys.
+    """
+    text = spark.read.text(path, wholetext=True).select(F.col("value").alias("body"))
+    doc = text.select(
+        F.lit(0).cast("long").alias("fetch_id"),
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(schemas.PROJECTS_ENDPOINT).alias("endpoint"),
+        F.lit(200).alias("status"),
+        "body",
+    )
+    verdicts = audit_fetches(doc).select("accepted", "object_count").collect()
+    if not verdicts or not all(v["accepted"] for v in verdicts):
+        raise CatalogError(f"catalog document {path} rejected: {[tuple(v) for v in verdicts]}")
+    return _explode_projects(doc)
+
+
 def save_catalog_table(df: DataFrame, path: str) -> None:
     """Replace the saved copy of a catalog table.
 

@@ -89,3 +89,16 @@ def test_history_versions(spark):
         (2, "T", 1, 4, False),
         (2, "T", 5, None, True),
     ]
+
+
+def test_catalog_file(spark, scratch):
+    import os
+    path = os.path.join(scratch, "projects.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump([project(1), project(2, title="Vigilância")], f, indent=2, ensure_ascii=False)
+    assert sorted(r.title for r in cat.load_catalog_file(spark, path).collect()) == ["T", "Vigilância"]
+    empty = os.path.join(scratch, "empty.json")
+    with open(empty, "w", encoding="utf-8") as f:
+        f.write("[]")
+    with pytest.raises(cat.CatalogError):
+        cat.load_catalog_file(spark, empty)

@@ -104,3 +104,23 @@ def test_relevance_model_beats_chance_on_held_out_events(spark, sf001):
     wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
     auc = wins / (len(pos) * len(neg))
     assert auc >= 0.70, auc
+
+
+def test_delivery_lag_against_brute_force(spark, sf001):
+    got = {r.project_id: r for r in jobs.delivery_lag_by_project(spark, sf001).collect()}
+    lags = {}
+    for p, _, lag in duck(sf001).execute(
+            "SELECT DISTINCT project_id, stories_id, "
+            "epoch_us(posted_date) - epoch_us(processed_date) FROM stories "
+            "WHERE posted_date IS NOT NULL AND processed_date IS NOT NULL").fetchall():
+        lags.setdefault(p, []).append(lag / 3_600_000_000.0)
+    assert set(got) == set(lags)
+    for p, values in lags.items():
+        r = got[p]
+        n = len(values)
+        assert r.posted == n
+        assert abs(r.lag_max_hours - max(values)) < 1e-9
+        assert abs(r.late_share - sum(1 for v in values if v > 24) / n) < 1e-12
+        for q, v in ((0.5, r.lag_p50_hours), (0.9, r.lag_p90_hours)):
+            assert sum(1 for x in values if x < v) <= q * n + 0.01 * n
+            assert sum(1 for x in values if x <= v) >= q * n - 0.01 * n
