@@ -309,12 +309,23 @@ def project_report(spark, tables_dir, project_id=None, as_of=DEFAULT_AS_OF, now=
 
 # ---------------------------------------------------------------- catalog
 
-def load_project_catalog(spark, tables_dir, at=DEFAULT_NOW):
-    return cat.load_project_catalog(_fetches(spark, tables_dir), at)
-
-
-def load_language_models(spark, tables_dir, at=DEFAULT_NOW):
-    return cat.load_language_models(_fetches(spark, tables_dir), at)
+def load_project_catalog(spark, tables_dir, at=DEFAULT_NOW, target=None):
+    """Validate the latest projects.json fetch, then replace the saved catalog table and return it.
+
+    A rejected fetch raises CatalogError before anything is written.
+    """
+    projects = cat.load_project_catalog(_fetches(spark, tables_dir), at)
+    target = target or run_dir(spark, "project_catalog")
+    cat.save_catalog_table(projects, target)
+    return spark.read.parquet(target).select(*schemas.PROJECT_COLUMNS)
+
+
+def load_language_models(spark, tables_dir, at=DEFAULT_NOW, target=None):
+    """Validate the latest language_models.json fetch, then write the language-model table and return it."""
+    models = cat.load_language_models(_fetches(spark, tables_dir), at)
+    target = target or run_dir(spark, "language_models")
+    cat.save_catalog_table(models, target)
+    return spark.read.parquet(target).select(*schemas.LANGUAGE_MODEL.fieldNames())
 
 
 def catalog_fetch_audit(spark, tables_dir):

@@ -31,13 +31,25 @@ def _entry(cond: Column, panel: str, time_col: str, series: Column, counted: str
     )
 
 
-def _count_entries(df: DataFrame, entries: list[Column], by_project: bool) -> DataFrame:
+def _explode(df: DataFrame, entries: list[Column], by_project: bool) -> tuple[DataFrame, list[Column]]:
     keep = ["project_id"] if by_project else []
     exploded = df.select(*keep, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
     keys = keep + [F.col("e.panel").alias("panel"), F.col("e.day").alias("day"), F.col("e.series").alias("series")]
+    return exploded, keys
+
+
+def _count_entries(df: DataFrame, entries: list[Column], by_project: bool) -> DataFrame:
+    """Distinct `counted` values per panel key."""
+    exploded, keys = _explode(df, entries, by_project)
     return exploded.groupBy(*keys).agg(F.count_distinct("e.counted").alias("value"))
 
 
+def _count_unique_rows(df: DataFrame, entries: list[Column], by_project: bool) -> DataFrame:
+    """Rows per panel key, for input that holds each counted key once."""
+    exploded, keys = _explode(df, entries, by_project)
+    return exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("value"))
+
+
 def story_panels(stories: DataFrame, as_of=None, days: int = STORY_DAYS, posted_above_only: bool = False,
                  by_project: bool = False) -> DataFrame:
     """'posted', 'published', 'processed' per platform and 'threshold' per side.
@@ -60,7 +72,13 @@ def story_panels(stories: DataFrame, as_of=None, days: int = STORY_DAYS, posted_
                threshold_label(), "stories_id"),
     ]
     any_recent = (F.col("posted_date") >= lo) | (F.col("published_date") >= lo) | processed
-    return _count_entries(stories.where(any_recent), entries, by_project)
+    # Repeated rows are exact copies: dropping them on the narrow projection
+    # shuffles one row per story, instead of one row per story and panel key
+    # that a distinct count after the explode would shuffle.
+    narrow = stories.where(any_recent).select(
+        *(["project_id"] if by_project else []), "stories_id", "source", "above_threshold",
+        "posted_date", "published_date", "processed_date").distinct()
+    return _count_unique_rows(narrow, entries, by_project)
 
 
 def article_panels(articles: DataFrame, as_of=None, days: int = ARTICLE_DAYS, volumes: bool = True,

@@ -102,3 +102,19 @@ def test_catalog_file(spark, scratch):
         f.write("[]")
     with pytest.raises(cat.CatalogError):
         cat.load_catalog_file(spark, empty)
+
+
+def test_rejected_fetch_leaves_saved_catalog(spark, scratch):
+    import os
+    from newsfunnel import jobs
+    tables = os.path.join(scratch, "tables")
+    good = fetches(spark, [("projects.json", 200, json.dumps([project(1)]))])
+    good.write.parquet(os.path.join(tables, "catalog_fetches.parquet"))
+    target = os.path.join(scratch, "catalog")
+    assert [r.id for r in jobs.load_project_catalog(spark, tables, at=None, target=target).collect()] == [1]
+    bad_tables = os.path.join(scratch, "bad")
+    fetches(spark, [("projects.json", 200, json.dumps([project(1)])), ("projects.json", 200, "[]")]).write.parquet(
+        os.path.join(bad_tables, "catalog_fetches.parquet"))
+    with pytest.raises(cat.CatalogError):
+        jobs.load_project_catalog(spark, bad_tables, at=None, target=target)
+    assert [r.id for r in spark.read.parquet(target).collect()] == [1]
