@@ -44,10 +44,15 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of table `name` stored as `<tables_dir>/<name>.parquet` (a file or a folder of files)."""
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.isdir(path):
-        return read_stream(spark, path, schema, None, max_files_per_trigger)
-    return read_stream(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    file_name = f"{name}.parquet"
+    path = os.path.join(tables_dir, file_name)
+    # A file stream needs a folder: a table stored as one file is streamed from
+    # its parent folder with a file-name filter.  The listing comes from Spark,
+    # so it works on any file system the cluster reads.
+    files = spark.read.parquet(path).inputFiles()
+    if files and all(f.endswith("/" + file_name) for f in files):
+        return read_stream(spark, tables_dir, schema, file_name, max_files_per_trigger)
+    return read_stream(spark, path, schema, None, max_files_per_trigger)
 
 
 def run_complete(counts: DataFrame, out_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None,
