@@ -118,3 +118,19 @@ def test_rejected_fetch_leaves_saved_catalog(spark, scratch):
     with pytest.raises(cat.CatalogError):
         jobs.load_project_catalog(spark, bad_tables, at=None, target=target)
     assert [r.id for r in spark.read.parquet(target).collect()] == [1]
+
+
+def test_upserting_fetches_in_order_equals_merged_history(spark, sf001):
+    import os
+    from pyspark.sql import functions as F
+    from newsfunnel.sources.tables import read_catalog_fetches
+    all_fetches = read_catalog_fetches(spark, os.path.join(sf001, "catalog_fetches.parquet")).cache()
+    ids = [r.fetch_id for r in all_fetches.where(F.col("endpoint") == "projects.json")
+           .orderBy("fetched_at", "fetch_id").collect()]
+    history = cat.merge_catalog_history(all_fetches.limit(0))
+    for fid in ids:
+        # Rejected fetches are offered too; they must change nothing.
+        history = cat.upsert_catalog_fetch(history, all_fetches.where(F.col("fetch_id") == fid))
+        history = spark.createDataFrame(history.collect(), history.schema)
+    expected = cat.merge_catalog_history(all_fetches)
+    assert sorted(map(tuple, history.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
