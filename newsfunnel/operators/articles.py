@@ -76,6 +76,6 @@ def recent_articles(articles: DataFrame, project_id: int | None = None, now=None
     )
     cols = (["project_id"] if by_project else []) + list(LISTING_COLUMNS)
     top = top_distinct(eligible.select(*cols), k, [F.desc("publish_date")], "id",
-                       partition_by=["project_id"] if by_project else [])
+                       partition_by=["project_id"] if by_project else [], order_columns=["publish_date"])
     order = (["project_id"] if by_project else []) + [F.desc("publish_date"), F.col("id")]
     return top.orderBy(*order)

@@ -42,19 +42,41 @@ def top_distinct(
     order: Sequence[Column],
     key: str,
     partition_by: Sequence[str] = (),
+    order_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """The first k distinct keys by `order`, per group of `partition_by`.
-
-    Copies of a row share their order values, so a dense rank over the order
-    plus the key counts each key once.  Spark pushes the rank limit below the
-    shuffle (a partial group limit per input partition), so at most k keys per
-    group and input partition travel, and the surviving copies are dropped
-    from the small result.
+    """All columns of the first k distinct keys by `order`, per group of `partition_by`.
+
+    The ranking runs on the narrow (group, key, `order_columns`) rows after
+    repeated copies are dropped by an aggregate, whose map-side partial step
+    collapses copies before they are shuffled, however many there are.  Spark
+    applies the row-number limit per input partition before the window's
+    shuffle, so at most k keys per group and partition travel.  The chosen
+    keys then pick their full rows with a semi-join, and the surviving copies
+    collapse map-side again.
     """
     from pyspark.sql import Window
 
-    window = Window.partitionBy(*partition_by).orderBy(*order, F.col(key)) if partition_by else Window.orderBy(
-        *order, F.col(key)
-    )
-    ranked = df.withColumn("_rank", F.dense_rank().over(window)).where(F.col("_rank") <= F.lit(int(k)))
-    return ranked.drop("_rank").dropDuplicates([*partition_by, key])
+    groups = list(partition_by)
+    narrow = df.select(*groups, key, *order_columns).dropDuplicates([*groups, key])
+    window = (Window.partitionBy(*groups) if groups else Window).orderBy(*order, F.col(key))
+    ranked = narrow.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= F.lit(int(k)))
+    chosen = ranked.select(*groups, key)
+    return df.join(bounded_broadcast(chosen), [*groups, key], "left_semi").dropDuplicates([*groups, key])
+
+
+# Largest small table (in rows) that operators broadcast after measuring it.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialise `small` in the shared checkpoint folder and broadcast it if it is small enough.
+
+    The checkpoint cuts the lineage, so measuring the row count does not
+    recompute the table when it is joined.  Above `max_rows` the table is
+    joined normally and adaptive execution chooses the join.
+    """
+    from newsfunnel.session import shared_dir
+
+    shared_dir(small.sparkSession)
+    stored = small.checkpoint(eager=True)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -36,7 +36,8 @@ def sample_recent_stories(stories: DataFrame, project_id: int, above_threshold:
     eligible = _eligible(stories, as_of, days).where(
         (F.col("project_id") == F.lit(int(project_id))) & (F.col("above_threshold") == F.lit(bool(above_threshold)))
     )
-    drawn = top_distinct(eligible.withColumn("_draw", _draw_key(seed)), k, [F.col("_draw")], "stories_id")
+    drawn = top_distinct(eligible.withColumn("_draw", _draw_key(seed)), k, [F.col("_draw")], "stories_id",
+                         order_columns=["_draw"])
     return drawn.drop("_draw")
 
 
@@ -45,5 +46,5 @@ def sample_recent_stories_by_project(stories: DataFrame, k: int = 5, as_of=None,
     """Independent samples for every project and both sides of the threshold."""
     eligible = _eligible(stories, as_of, days).withColumn("_draw", _draw_key(seed))
     drawn = top_distinct(eligible, k, [F.col("_draw")], "stories_id",
-                         partition_by=["project_id", "above_threshold"])
+                         partition_by=["project_id", "above_threshold"], order_columns=["_draw"])
     return drawn.drop("_draw")

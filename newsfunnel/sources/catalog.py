@@ -209,6 +209,7 @@ def merge_catalog_history(fetches: DataFrame) -> DataFrame:
 
 
 
+
 def upsert_catalog_fetch(history: DataFrame, fetch: DataFrame) -> DataFrame:
     """Apply one projects.json fetch to a versioned project table (the form merge_catalog_history returns).
 
@@ -218,31 +219,29 @@ def upsert_catalog_fetch(history: DataFrame, fetch: DataFrame) -> DataFrame:
     project is absent or changed is closed at the fetch time, and a changed,
     new or returning project opens a version; an unchanged project keeps its
     open version.  Applying the accepted fetches in time order gives the same
-    table as merge_catalog_history.
+    table as merge_catalog_history.  Only the fetch time (one value) is read
+    on the driver.
     """
-    attr_cols = [c for c in schemas.PROJECT_COLUMNS if c != "id"]
-    attrs = F.struct(*[F.col(c) for c in attr_cols])
-    newest = history.agg(F.max("valid_from").alias("_newest"))
     latest = _latest(_with_verdict(fetch).where(
         (F.col("endpoint") == schemas.PROJECTS_ENDPOINT) & F.col("accepted")))
-    applicable = latest.join(newest, F.col("_newest").isNull() | (F.col("fetched_at") > F.col("_newest")))
-    fetch_at = applicable.select(F.col("fetched_at").alias("_fetch_at"))
-    incoming = _explode_projects(applicable).select("id", attrs.alias("_new"))
-
+    picked = latest.select("fetch_id", "fetched_at").first()
+    newest = history.agg(F.max("valid_from").alias("newest")).first()["newest"]
+    if picked is None or (newest is not None and picked["fetched_at"] <= newest):
+        return history
+    at = ntz_literal(picked["fetched_at"])
+    attr_cols = [c for c in schemas.PROJECT_COLUMNS if c != "id"]
+    attrs = F.struct(*[F.col(c) for c in attr_cols])
+    incoming = _explode_projects(latest.where(F.col("fetch_id") == F.lit(picked["fetch_id"]))).select(
+        "id", attrs.alias("_new"))
     open_rows = history.where(F.col("is_current")).select("id", attrs.alias("_old"), "valid_from")
-    # At most one fetch row: each open version learns the fetch time, or NULL
-    # when there is nothing to apply (then every version stays as it is).
-    open_rows = open_rows.join(fetch_at, F.lit(True), "left")
     both = open_rows.join(incoming, "id", "full")
     same = F.col("_old").isNotNull() & F.col("_new").isNotNull() & F.col("_old").eqNullSafe(F.col("_new"))
-    ended = F.col("_old").isNotNull() & F.col("_fetch_at").isNotNull() & ~same
     no_end = F.lit(None).cast("timestamp_ntz")
-    kept = both.where(F.col("_old").isNotNull() & ~ended).select("id", F.col("_old").alias("a"), "valid_from",
-                                                                 no_end.alias("valid_to"))
-    closed = both.where(ended).select("id", F.col("_old").alias("a"), "valid_from", F.col("_fetch_at").alias("valid_to"))
-    opened = both.where(F.col("_new").isNotNull() & ~same).crossJoin(
-        fetch_at.withColumnRenamed("_fetch_at", "_opened_at")).select(
-        "id", F.col("_new").alias("a"), F.col("_opened_at").alias("valid_from"), no_end.alias("valid_to"))
+    kept = both.where(same).select("id", F.col("_old").alias("a"), "valid_from", no_end.alias("valid_to"))
+    closed = both.where(F.col("_old").isNotNull() & ~same).select(
+        "id", F.col("_old").alias("a"), "valid_from", at.alias("valid_to"))
+    opened = both.where(F.col("_new").isNotNull() & ~same).select(
+        "id", F.col("_new").alias("a"), at.alias("valid_from"), no_end.alias("valid_to"))
     changed = kept.unionByName(closed).unionByName(opened).select(
         "id", *[F.col(f"a.{c}").alias(c) for c in attr_cols], "valid_from", "valid_to",
         F.col("valid_to").isNull().alias("is_current"))

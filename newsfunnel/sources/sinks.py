@@ -2,10 +2,11 @@
 
 Writing one folder per project must not funnel a project into one task: a
 single project can hold a large share of all rows.  `write_by_project` first
-counts rows per project (a narrow scan of one column), gives each project a
-number of write buckets proportional to its size, and shuffles on
-(project_id, bucket).  The bucket is a hash of the row key, so repeated copies
-of a row meet in the same task and are dropped there without another shuffle.
+counts rows per project (a narrow scan of one column) and gives each project
+a number of write buckets proportional to its size.  Repeated copies of a row
+are dropped by an aggregate that collapses them map-side, and the unique rows
+are then shuffled on (project_id, bucket), the bucket being a hash of the row
+key, so a large project is written by many tasks and a small one by one.
 """
 
 from __future__ import annotations
@@ -56,24 +57,25 @@ def project_buckets(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Da
     )
 
 
+def _bucket_table(df: DataFrame, rows_per_bucket: int) -> DataFrame:
+    """The per-project bucket table, materialised and broadcast when small (one row per project)."""
+    from newsfunnel.operators.common import bounded_broadcast
+
+    return bounded_broadcast(project_buckets(df.select("project_id"), rows_per_bucket), MAX_BROADCAST_PROJECTS)
+
+
 def spread_by_project(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Shuffle rows on (project_id, hash bucket of `key`) and drop repeated keys.
+    """Drop repeated keys, then lay rows out by (project_id, hash bucket of `key`).
 
-    Large projects are spread over many tasks, small ones stay in one.  The
-    per-project bucket table is broadcast only after its row count is checked;
-    beyond the limit it is joined normally.
+    Repeated copies are dropped first by an aggregate whose map-side partial
+    step collapses them before any shuffle, so even a key with a huge number
+    of copies costs one row per task.  The second shuffle spreads large
+    projects over many tasks and keeps small ones in one.
     """
-    buckets = project_buckets(df.select("project_id"), rows_per_bucket)
-    n_projects = buckets.count()
-    if n_projects <= MAX_BROADCAST_PROJECTS:
-        buckets = F.broadcast(buckets)
-    salted = df.join(buckets, "project_id").withColumn(
-        "_bucket", F.pmod(F.xxhash64(key), F.col("_buckets"))
-    )
-    spread = salted.repartition("project_id", "_bucket")
-    # The shuffle keys are a subset of the dedupe keys: no second exchange.
-    unique = spread.dropDuplicates(["project_id", "_bucket", key])
-    return unique.drop("_buckets", "_bucket")
+    buckets = _bucket_table(df, rows_per_bucket)
+    unique = df.dropDuplicates(["project_id", key])
+    salted = unique.join(buckets, "project_id").withColumn("_bucket", F.pmod(F.xxhash64(key), F.col("_buckets")))
+    return salted.repartition("project_id", "_bucket").drop("_buckets", "_bucket")
 
 
 def write_by_project(
@@ -142,21 +144,18 @@ def export_all_projects_csv(stories: DataFrame, path: str, rows_per_bucket: int
     per bucket folder.  Projects without stories get no folder.
     """
     columns = list(stories.columns)
-    buckets = project_buckets(stories.select("project_id"), rows_per_bucket)
-    n_projects = buckets.count()
-    if n_projects <= MAX_BROADCAST_PROJECTS:
-        buckets = F.broadcast(buckets)
-    rows = stories.join(buckets, "project_id").select(
+    buckets = _bucket_table(stories, rows_per_bucket)
+    # Copies collapse map-side in the dedupe aggregate before any shuffle.
+    unique = stories.dropDuplicates(["project_id", "stories_id"])
+    rows = unique.join(buckets, "project_id").select(
         *columns, F.pmod(F.xxhash64("stories_id"), F.col("_buckets")).alias("_bucket"), F.lit(1).alias("_order"))
     headers = buckets.select("project_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1))
                              .alias("_bucket"), F.lit(0).alias("_order"))
-    # Header rows join the data before the one shuffle, so each bucket's
-    # header lands in the task that writes the bucket's rows; the shuffle keys
-    # are a subset of the dedupe keys, so the dedupe adds no exchange.
+    # Header rows join the rows before the layout shuffle, so each bucket's
+    # header lands in the task that writes the bucket's rows.
     both = rows.unionByName(headers, allowMissingColumns=True).repartition("project_id", "_bucket")
-    unique = both.dropDuplicates(["project_id", "_bucket", "_order", "stories_id"])
     header = F.lit(csv_header(columns))
-    lines = _csv_ready(unique).select(
+    lines = _csv_ready(both).select(
         F.col("project_id").alias("project"), F.col("_bucket").alias("bucket"), "_order",
         F.when(F.col("_order") == 0, header).otherwise(csv_line(columns)).alias("value"))
     ordered = lines.sortWithinPartitions("project", "bucket", "_order").drop("_order")

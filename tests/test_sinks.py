@@ -87,10 +87,25 @@ def test_ingest_stories_drops_copies_and_keeps_values(spark, scratch, sf0001):
     assert any(name.startswith("project_id=") for name in os.listdir(target))
 
 
-def test_spread_by_project_plans_one_shuffle_for_dedupe(spark, sf0001):
+def test_spread_by_project_drops_copies_before_the_layout_shuffle(spark, sf0001):
     stories = jobs._stories(spark, sf0001)
-    plan = sinks.spread_by_project(stories, "stories_id", rows_per_bucket=100)._jdf.queryExecution().executedPlan().toString()
-    # One exchange for the per-project size count, one for the repartition;
-    # the dedupe reuses the repartition's partitioning.
-    assert plan.count("Exchange hashpartitioning(") == 2
-    assert "_bucket" in plan.split("Exchange hashpartitioning(")[1].split(")")[0]
+    plan = sinks.spread_by_project(stories, "stories_id", rows_per_bucket=100)._jdf.queryExecution() \
+        .executedPlan().toString()
+    exchanges = [part.split(")")[0] for part in plan.split("Exchange hashpartitioning(")[1:]]
+    # Layout shuffle on (project_id, bucket) above the dedupe shuffle on (project_id, stories_id),
+    # and the dedupe has a partial aggregate below its exchange.
+    assert len(exchanges) == 2
+    assert "_bucket" in exchanges[0] and "stories_id" in exchanges[1]
+    assert "partial_first" in plan.split("Exchange hashpartitioning(")[2]
+
+
+def test_writer_survives_a_hot_group_of_copies(spark, scratch):
+    from newsfunnel import schemas
+    # Made-up rows: one story repeated many times next to a few others.
+    hot = [(1, 7, "media-cloud", "u", 0.5, True, None, None, None)] * 3000
+    rest = [(i, 7 + i % 2, "newscatcher", "v", 0.1, False, None, None, None) for i in range(2, 50)]
+    df = spark.createDataFrame(hot + rest, schemas.STORIES).repartition(8)
+    target = os.path.join(scratch, "layout")
+    sinks.write_by_project(df, target, key="stories_id", rows_per_bucket=10)
+    back = spark.read.parquet(target)
+    assert back.count() == 49 and back.select("stories_id").distinct().count() == 49
