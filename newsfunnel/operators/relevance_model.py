@@ -88,7 +88,12 @@ def relevance_title_model(events: DataFrame, articles: DataFrame, holdout_modulu
     training so that the scores on them measure the model; NULL verdicts are
     never used as labels.
     """
-    features = event_features(articles, n_features)
+    # Features feed training, the class totals and scoring: materialise them
+    # once in the shared checkpoint folder instead of recomputing them.
+    from newsfunnel.session import shared_dir
+
+    shared_dir(articles.sparkSession)
+    features = event_features(articles, n_features).checkpoint(eager=True)
     labels = events.where(F.col("is_relevant").isNotNull() & (F.col("id") % holdout_modulus != 0)).select(
         F.col("id").alias("event_id"), F.col("is_relevant").alias("label"))
     weights, prior = train_weights(features, labels)
