@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes (spark, tables_dir) and returns a DataFrame.
 
 `tables_dir` holds one `<name>.parquet` per table (stories, articles,
-article_events, catalog_fetches).  The jobs apply the reporting defaults of
-the dashboard: look-back windows of 85 days for stories, 45 for articles and
+article_events, catalog_fetches).  The jobs apply the monitoring page
+defaults: look-back windows of 85 days for stories, 45 for articles and
 events, 80 for story samples and 30 days before `now` for the newest
 articles.  The reporting date defaults to the date the bundled snapshot was
 taken (DEFAULT_AS_OF); live runs pass `as_of` and `now`.
@@ -346,14 +346,19 @@ def project_scorecard(spark, tables_dir):
 
 
 def project_report(spark, tables_dir, project_id=None, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW, out_dir=None):
-    """The panels of one project page; the side outputs are written when out_dir is given."""
+    """The report of one current catalog project: writes every table of it and returns the daily panels.
+
+    The side outputs (scorecard row, labelled histogram, listings of the two
+    recent samples and of the newest articles, relevance share, top outlets)
+    are written under `out_dir`, by default a new folder in the shared
+    checkpoint folder.
+    """
     stories = _stories(spark, tables_dir)
     catalog = cat.current_catalog(_fetches(spark, tables_dir))
     pid = busiest_project(stories, among=catalog) if project_id is None else project_id
     report = project.project_report(stories, _articles(spark, tables_dir), _events(spark, tables_dir), catalog,
                                     pid, as_of, now)
-    if out_dir is not None:
-        project.write_project_report(report, out_dir)
+    project.write_project_report(report, out_dir or run_dir(spark, f"project_report_{pid}"))
     return report.panels
 
 
