@@ -11,8 +11,13 @@ from newsfunnel.operators.common import distinct_count, project_filter, top_dist
 LISTING_COLUMNS = ("id", "title", "source", "url", "publish_date")
 
 
-def article_count(articles: DataFrame, project_id: int | None = None) -> DataFrame:
-    """One row: distinct articles of a project (or overall), 0 when none."""
+def article_count(articles: DataFrame, project_id: int | None = None, by_project: bool = False) -> DataFrame:
+    """One row: distinct articles of a project (or overall), 0 when none.
+
+    With by_project, (project_id, articles) for every project with articles.
+    """
+    if by_project:
+        return distinct_count(project_filter(articles, project_id), ["project_id"], "id", "articles")
     return project_filter(articles, project_id).agg(F.count_distinct("id").alias("articles"))
 
 
@@ -29,12 +34,16 @@ def _outlet_counts(articles: DataFrame, by_project: bool) -> DataFrame:
     return distinct_count(articles, keys, "id", "story_count")
 
 
-def top_media_sources(articles: DataFrame, project_id: int | None = None, k: int = 10) -> DataFrame:
+def top_media_sources(articles: DataFrame, project_id: int | None = None, k: int = 10,
+                      by_project: bool = False) -> DataFrame:
     """(media_name, story_count): the k largest outlets, largest first.
 
     Outlet names are grouped exactly as stored and NULL is its own group.
-    Ties at the cut are broken by name, NULL last.
+    Ties at the cut are broken by name, NULL last.  With by_project, the k
+    largest of every project, with project_id added.
     """
+    if by_project:
+        return top_media_sources_by_project(project_filter(articles, project_id), k)
     counts = _outlet_counts(project_filter(articles, project_id), False)
     return counts.orderBy(F.desc("story_count"), F.asc_nulls_last("media_name")).limit(int(k))
 

@@ -32,11 +32,16 @@ def known_platform(col: str = "source") -> Column:
 
 def stories_by_day(stories: DataFrame, date_col: str, as_of=None, days: int = 85,
                    project_id: int | None = None, platform: str | None = None,
-                   above_threshold: bool | None = None, is_posted: bool | None = None) -> DataFrame:
-    """(day, stories): distinct stories per day of `date_col`, newest day first."""
+                   above_threshold: bool | None = None, is_posted: bool | None = None,
+                   by_project: bool = False) -> DataFrame:
+    """(day, stories): distinct stories per day of `date_col`, newest day first.
+
+    With by_project, (project_id, day, stories) for every project in one job.
+    """
     pred = story_predicate(date_col, as_of, days, project_id, platform, above_threshold, is_posted)
-    counts = distinct_count(stories.where(pred), [day_of(date_col).alias("day")], "stories_id", "stories")
-    return counts.orderBy(F.desc("day"))
+    keys = (["project_id"] if by_project else []) + [day_of(date_col).alias("day")]
+    counts = distinct_count(stories.where(pred), keys, "stories_id", "stories")
+    return counts if by_project else counts.orderBy(F.desc("day"))
 
 
 def stories_by_posted_day(stories: DataFrame, as_of=None, days: int = 85, **filters) -> DataFrame:
@@ -84,10 +89,15 @@ def platform_threshold_daily(stories: DataFrame, as_of=None, days: int = 85,
 
 
 def articles_by_day(articles: DataFrame, date_col: str, as_of=None, days: int = 45,
-                    project_id: int | None = None) -> DataFrame:
-    """(day, stories): distinct articles per day of `date_col`, newest day first."""
+                    project_id: int | None = None, by_project: bool = False) -> DataFrame:
+    """(day, stories): distinct articles per day of `date_col`, newest day first.
+
+    With by_project, (project_id, day, stories) for every project in one job.
+    """
     scoped = articles.where(article_predicate(date_col, as_of, days, project_id))
-    return distinct_count(scoped, [day_of(date_col).alias("day")], "id", "stories").orderBy(F.desc("day"))
+    keys = (["project_id"] if by_project else []) + [day_of(date_col).alias("day")]
+    counts = distinct_count(scoped, keys, "id", "stories")
+    return counts if by_project else counts.orderBy(F.desc("day"))
 
 
 def articles_by_publish_day(articles: DataFrame, as_of=None, days: int = 45,
@@ -105,8 +115,7 @@ def articles_by_creation_day(articles: DataFrame, as_of=None, days: int = 45,
 def articles_by_project_day(articles: DataFrame, date_col: str = "publish_date", as_of=None,
                             days: int = 45) -> DataFrame:
     """(project_id, day, stories): per-project daily article series."""
-    scoped = articles.where(article_predicate(date_col, as_of, days))
-    return distinct_count(scoped, ["project_id", day_of(date_col).alias("day")], "id", "stories")
+    return articles_by_day(articles, date_col, as_of, days, by_project=True)
 
 
 def daily_rollup(series: DataFrame) -> DataFrame:

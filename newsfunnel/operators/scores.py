@@ -36,8 +36,13 @@ def _binned(stories: DataFrame, project_id: int | None, by_project: bool) -> Dat
     return distinct_count(scored, keys, "stories_id", "frequency")
 
 
-def score_histogram(stories: DataFrame, project_id: int | None = None) -> DataFrame:
-    """(value, frequency): stories per one-decimal score bin, ascending; empty bins absent."""
+def score_histogram(stories: DataFrame, project_id: int | None = None, by_project: bool = False) -> DataFrame:
+    """(value, frequency): stories per one-decimal score bin, ascending; empty bins absent.
+
+    With by_project, (project_id, value, frequency) for every project.
+    """
+    if by_project:
+        return score_histogram_by_project(project_filter(stories, project_id))
     binned = _binned(stories, project_id, False)
     return binned.select(F.col("bin").cast("double").alias("value"), "frequency").orderBy("value")
 

@@ -90,3 +90,19 @@ def test_daily_rollup_equals_unfiltered_daily_count(spark, sf001):
     rolled = daily.daily_rollup(daily.articles_by_project_day(articles, "publish_date", jobs.DEFAULT_AS_OF))
     direct = daily.articles_by_publish_day(articles, jobs.DEFAULT_AS_OF)
     assert sorted(map(tuple, rolled.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_by_project_daily_forms_match_single_project(spark, sf001):
+    stories = jobs._stories(spark, sf001)
+    articles = jobs._articles(spark, sf001)
+    pid = jobs.busiest_project(stories)
+    by = daily.stories_by_day(stories, "posted_date", jobs.DEFAULT_AS_OF, by_project=True).where(
+        F.col("project_id") == pid).drop("project_id")
+    one = daily.stories_by_posted_day(stories, jobs.DEFAULT_AS_OF, project_id=pid)
+    assert sorted(map(tuple, by.collect())) == sorted(map(tuple, one.collect()))
+    by_a = daily.articles_by_day(articles, "created_at", jobs.DEFAULT_AS_OF, by_project=True).where(
+        F.col("project_id") == pid).drop("project_id")
+    one_a = daily.articles_by_creation_day(articles, jobs.DEFAULT_AS_OF, project_id=pid)
+    assert sorted(map(tuple, by_a.collect())) == sorted(map(tuple, one_a.collect()))
+    counts = {r.project_id: r.articles for r in art.article_count(articles, by_project=True).collect()}
+    assert counts[pid] == art.article_count(articles, pid).first()[0]
