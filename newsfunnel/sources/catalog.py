@@ -142,9 +142,10 @@ def load_catalog_file(spark, path: str) -> DataFrame:
         F.lit(200).alias("status"),
         "body",
     )
-    verdicts = audit_fetches(doc).select("accepted", "object_count").collect()
-    if not verdicts or not all(v["accepted"] for v in verdicts):
-        raise CatalogError(f"catalog document {path} rejected: {[tuple(v) for v in verdicts]}")
+    verdict = audit_fetches(doc).agg(
+        F.count(F.lit(1)).alias("documents"), F.bool_and("accepted").alias("accepted")).first()
+    if not verdict["documents"] or not verdict["accepted"]:
+        raise CatalogError(f"catalog document {path} rejected")
     return _explode_projects(doc)
 
 

@@ -70,3 +70,30 @@ def test_top_media_sources_stream_counts(spark, sf0001, scratch):
             per.setdefault(p, []).append(n)
         return {p: sorted(v, reverse=True) for p, v in per.items()}
     assert ranks([tuple(r) for r in result.collect()]) == ranks(expected)
+
+
+def test_failed_micro_batch_is_redone_exactly(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    folder = os.path.join(tables, "stories.parquet")
+    rest = split_table(os.path.join(sf0001, "stories.parquet"), folder, parts=4, first=4)
+    assert rest == []
+    out = os.path.join(scratch, "out")
+    calls = {"n": 0}
+
+    def fail_on_second_batch(df):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated failure while writing a micro-batch")
+        return df
+
+    stream = streams.table_stream(spark, tables, "stories", streams.schemas.STORIES, max_files_per_trigger=1)
+    query = streams.run_complete(streams.daily_by_platform_counts(stream), out, finish=fail_on_second_batch)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    # Restart on the same checkpoint: the failed batch is planned again and the
+    # result table ends equal to the batch count.
+    stream = streams.table_stream(spark, tables, "stories", streams.schemas.STORIES, max_files_per_trigger=1)
+    streams.run_complete(streams.daily_by_platform_counts(stream), out).awaitTermination()
+    result = spark.read.parquet(os.path.join(out, "result"))
+    sql = reference_sql()["stream_daily_by_platform"]
+    assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "restart after failure")
