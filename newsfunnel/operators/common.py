@@ -36,7 +36,7 @@ def unique_rows(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def top_distinct(
+def top_keys(
     df: DataFrame,
     k: int,
     order: Sequence[Column],
@@ -44,15 +44,13 @@ def top_distinct(
     partition_by: Sequence[str] = (),
     order_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """All columns of the first k distinct keys by `order`, per group of `partition_by`.
+    """(partition_by..., key) of the first k distinct keys by `order` per group.
 
     The ranking runs on the narrow (group, key, `order_columns`) rows after
     repeated copies are dropped by an aggregate, whose map-side partial step
     collapses copies before they are shuffled, however many there are.  Spark
     applies the row-number limit per input partition before the window's
-    shuffle, so at most k keys per group and partition travel.  The chosen
-    keys then pick their full rows with a semi-join, and the surviving copies
-    collapse map-side again.
+    shuffle, so at most k keys per group and partition travel.
     """
     from pyspark.sql import Window
 
@@ -60,7 +58,25 @@ def top_distinct(
     narrow = df.select(*groups, key, *order_columns).dropDuplicates([*groups, key])
     window = (Window.partitionBy(*groups) if groups else Window).orderBy(*order, F.col(key))
     ranked = narrow.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= F.lit(int(k)))
-    chosen = ranked.select(*groups, key)
+    return ranked.select(*groups, key)
+
+
+def top_distinct(
+    df: DataFrame,
+    k: int,
+    order: Sequence[Column],
+    key: str,
+    partition_by: Sequence[str] = (),
+    order_columns: Sequence[str] = (),
+) -> DataFrame:
+    """All columns of the first k distinct keys by `order`, per group of `partition_by`.
+
+    The keys come from top_keys; they pick their full rows with a semi-join
+    against a size-checked broadcast, and the surviving copies collapse
+    map-side again.
+    """
+    groups = list(partition_by)
+    chosen = top_keys(df, k, order, key, groups, order_columns)
     return df.join(bounded_broadcast(chosen), [*groups, key], "left_semi").dropDuplicates([*groups, key])
 
 

@@ -60,5 +60,19 @@ def test_no_python_udf(spark, sf0001, name):
 
 
 def test_per_project_top_k_limits_before_the_shuffle(spark, sf0001):
-    text = plan(jobs.recent_articles_by_project(spark, sf0001))
-    assert "WindowGroupLimit" in text and "Partial" in text
+    from pyspark.sql import functions as F
+
+    from newsfunnel.operators.common import top_keys
+
+    articles = jobs._articles(spark, sf0001)
+    keys = top_keys(articles, 100, [F.desc("publish_date")], "id", ["project_id"], ["publish_date"])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        keys.explain()
+    lines = out.getvalue().splitlines()
+    window_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(project_id" in line
+                           and "id#" not in line.split("hashpartitioning(")[1].split(",")[1])
+    # The partial group limit sits right below the window's exchange ...
+    assert "WindowGroupLimit" in lines[window_exchange + 1] and "Partial" in lines[window_exchange + 1]
+    # ... and copies are collapsed by a partial aggregate below the dedupe exchange.
+    assert any("partial_first" in line for line in lines[window_exchange:])
