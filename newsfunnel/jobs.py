@@ -122,6 +122,13 @@ def daily_by_platform(spark, tables_dir, date_col="posted_date", as_of=DEFAULT_A
     return daily.daily_by_platform(_stories(spark, tables_dir), date_col, as_of, days, project_id, above_threshold)
 
 
+def daily_by_platform_by_project(spark, tables_dir, date_col="posted_date", as_of=DEFAULT_AS_OF, days=85,
+                                 above_threshold=None):
+    """Distinct stories per project, day and known platform on a chosen date column, for every project at once."""
+    return daily.daily_by_platform(_stories(spark, tables_dir), date_col, as_of, days, None, above_threshold,
+                                   by_project=True)
+
+
 def daily_by_threshold(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, project_id=None):
     """Distinct processed stories per day above and below their project threshold."""
     return daily.daily_by_threshold(_stories(spark, tables_dir), as_of, days, project_id)

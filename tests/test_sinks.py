@@ -109,3 +109,13 @@ def test_writer_survives_a_hot_group_of_copies(spark, scratch):
     sinks.write_by_project(df, target, key="stories_id", rows_per_bucket=10)
     back = spark.read.parquet(target)
     assert back.count() == 49 and back.select("stories_id").distinct().count() == 49
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from newsfunnel.__main__ import available_jobs, main
+
+    assert "overview_report" in available_jobs() and "busiest_project" not in available_jobs()
+    target = os.path.join(scratch, "cli")
+    main(["daily_by_threshold", sf0001, target, "--as-of", "2024-01-31"])
+    written = spark.read.parquet(target)
+    assert written.columns == ["day", "threshold", "stories"] and written.count() > 0
