@@ -410,14 +410,15 @@ def ingest_stories(spark, tables_dir, target=None):
     """Write the deduplicated stories table, partitioned by project_id, and return it."""
     target = target or run_dir(spark, "stories")
     sinks.write_by_project(read_stories(spark, table_path(tables_dir, "stories"), keep_extra=True), target,
-                           key="stories_id")
+                           key="stories_id", sort_by="processed_date")
     return _ordered(spark.read.parquet(target), schemas.STORIES)
 
 
 def ingest_articles(spark, tables_dir, target=None):
     """Write the deduplicated articles table, partitioned by project_id, and return it."""
     target = target or run_dir(spark, "articles")
-    sinks.write_by_project(read_articles(spark, table_path(tables_dir, "articles"), keep_extra=True), target, key="id")
+    sinks.write_by_project(read_articles(spark, table_path(tables_dir, "articles"), keep_extra=True), target, key="id",
+                           sort_by="created_at")
     return _ordered(spark.read.parquet(target), schemas.ARTICLES)
 
 

@@ -119,3 +119,20 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     main(["daily_by_threshold", sf0001, target, "--as-of", "2024-01-31"])
     written = spark.read.parquet(target)
     assert written.columns == ["day", "threshold", "stories"] and written.count() > 0
+
+
+def test_jobs_prune_partitions_of_an_ingested_table(spark, sf0001, scratch):
+    import contextlib
+    import io
+
+    tables = os.path.join(scratch, "tables")
+    jobs.ingest_stories(spark, sf0001, target=os.path.join(tables, "stories.parquet"))
+    got = jobs.project_stories(spark, tables, project_id=35)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain()
+    assert "PartitionFilters: [isnotnull(project_id" in out.getvalue() and "= 35" in out.getvalue()
+    expected = duck(sf0001).execute(
+        "SELECT DISTINCT * FROM stories WHERE project_id = 35").fetchall()
+    assert got.columns == list(schemas.STORY_COLUMNS)
+    assert_same(got.collect(), expected, "project_stories over the ingested table")
