@@ -82,3 +82,40 @@ def test_story_listing_one_row_per_story(spark):
 def test_normalize_titles(spark):
     got = {r.id: r.clean_title for r in listing.normalize_titles(fx.articles(spark)).collect()}
     assert got == {1: "City Council Votes", 2: "Doubled Spaces", 3: None, 4: "", 5: "Él País"}
+
+
+def python_headline(url):
+    """The headline rule written plainly in Python, for comparison."""
+    if url is None:
+        return None
+    parts = url.split("/")
+    part = parts[-1] if parts[-1] != "" else (parts[-2] if len(parts) > 1 else "")
+    return python_clean(part)
+
+
+# Characters for generated titles and URLs: letters with and without accents,
+# digits, separators (ASCII and Unicode white space, a zero-width space that is
+# not white space), slashes and punctuation.
+ALPHABET = list("abcXYZ019áéíóúñçãõÁÉÑÇ") + [" ", "  ", "-", "_", "\t", "\n", "\xa0", "　", "​", "\x1f",
+                                              "/", "//", ".", ",", "'", "%20", "?", "="]
+
+
+def generated(n: int, seed: int) -> list[str]:
+    import random
+
+    rng = random.Random(seed)
+    return ["".join(rng.choice(ALPHABET) for _ in range(rng.randint(0, 12))) for _ in range(n)]
+
+
+def test_clean_title_matches_plain_rule_on_generated_text(spark):
+    texts = generated(600, 11)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(clean_title("t")).collect()]
+    assert got == [python_clean(t) for t in texts]
+
+
+def test_url_headline_matches_plain_rule_on_generated_urls(spark):
+    urls = ["https://x.example/" + t for t in generated(300, 12)] + generated(300, 13)
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    got = [r[0] for r in df.select(url_headline("u")).collect()]
+    assert got == [python_headline(u) for u in urls]
