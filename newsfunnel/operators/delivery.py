@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsfunnel.functions.ratio import half_even_percent
+from newsfunnel.functions.time import in_window
 from newsfunnel.operators.common import distinct_count, project_filter
 
 CATEGORIES = ("unposted_above", "posted_above", "below")
@@ -55,14 +56,24 @@ def with_above_threshold_pct(counts: DataFrame) -> DataFrame:
     )
 
 
-def delivery_counts(stories: DataFrame, project_id: int | None = None) -> DataFrame:
-    """One row (unposted_above, posted_above, below), 0s on empty input."""
-    return _pivot(_category_counts(project_filter(stories, project_id), []), [])
+def delivery_counts(stories: DataFrame, project_id: int | None = None, days: int | None = None,
+                    as_of=None, window_col: str = "processed_date") -> DataFrame:
+    """One row (unposted_above, posted_above, below), 0s on empty input.
+
+    All time by default; with `days`, only stories whose `window_col` is in
+    the look-back window.  Windowing on posted_date leaves no unposted story,
+    so that backlog is always 0; processed_date is the useful column.
+    """
+    scoped = project_filter(stories, project_id)
+    if days is not None:
+        scoped = scoped.where(in_window(window_col, as_of, days))
+    return _pivot(_category_counts(scoped, []), [])
 
 
-def unposted_above_count(stories: DataFrame, project_id: int | None = None) -> DataFrame:
-    """Delivery backlog: above-threshold stories never posted."""
-    return delivery_counts(stories, project_id).select("unposted_above")
+def unposted_above_count(stories: DataFrame, project_id: int | None = None, days: int | None = None,
+                         as_of=None, window_col: str = "processed_date") -> DataFrame:
+    """Delivery backlog: above-threshold stories never posted (optionally within a look-back window)."""
+    return delivery_counts(stories, project_id, days, as_of, window_col).select("unposted_above")
 
 
 def posted_above_count(stories: DataFrame, project_id: int | None = None) -> DataFrame:

@@ -160,3 +160,9 @@ def test_story_scope_filters(spark):
     assert sorted(r.stories_id for r in got.collect()) == [3, 5]
     got = scope.story_scope(s, "posted_date", fx.AS_OF, 85, platform="media-cloud")
     assert sorted(r.stories_id for r in got.collect()) == [1, 7]
+
+
+def test_windowed_backlog(spark):
+    s = fx.stories(spark)
+    assert pairs(delivery.unposted_above_count(s, 1, days=85, as_of=fx.AS_OF)) == [(1,)]
+    assert pairs(delivery.unposted_above_count(s, 1, days=85, as_of=fx.AS_OF, window_col="posted_date")) == [(0,)]
