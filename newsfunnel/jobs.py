@@ -4,8 +4,9 @@
 article_events, catalog_fetches).  The jobs apply the monitoring page
 defaults: look-back windows of 85 days for stories, 45 for articles and
 events, 80 for story samples and 30 days before `now` for the newest
-articles.  The reporting date defaults to the date the bundled snapshot was
-taken (DEFAULT_AS_OF); live runs pass `as_of` and `now`.
+articles.  The reporting date and instant default to DEFAULT_AS_OF and
+DEFAULT_NOW (2024-01-31 and its noon); scheduled runs pass `as_of` and `now`,
+for example today's date.
 
 Jobs that need one project and are not given one report on the busiest
 project (most story rows, or article rows for article jobs; ties to the
