@@ -486,6 +486,12 @@ def stream_relevance_counts(spark, tables_dir, out_dir=None):
     return streams.relevance_counts_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_relevance_counts"))
 
 
+def stream_overview_report(spark, tables_dir, out_dir=None):
+    """The overview panels (stories by platform and threshold side, daily distinct events) kept current over
+    the story and article streams, all days."""
+    return streams.overview_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_overview_report"))
+
+
 def stream_story_dedupe(spark, tables_dir, out_dir=None):
     """Appends each story once to a clean stories table as exports stream in; returns that table."""
     return streams.story_dedupe_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_story_dedupe"))

@@ -50,34 +50,48 @@ def _count_unique_rows(df: DataFrame, entries: list[Column], by_project: bool) -
     return exploded.groupBy(*keys).agg(F.count(F.lit(1)).alias("value"))
 
 
-def story_panels(stories: DataFrame, as_of=None, days: int = STORY_DAYS, posted_above_only: bool = False,
-                 by_project: bool = False) -> DataFrame:
-    """'posted', 'published', 'processed' per platform and 'threshold' per side.
+def story_panel_entries(as_of=None, days: int | None = STORY_DAYS, posted_above_only: bool = False) -> list[Column]:
+    """The panel keys a story row contributes to (NULL where it does not).
 
-    With posted_above_only the posted panel keeps above-threshold stories
-    only (the overview's delivery chart); a project page shows all of them.
+    'posted', 'published', 'processed' per platform and 'threshold' per side.
+    With `days=None` there is no window: any non-NULL time counts.
     """
-    lo = window_start(as_of, days)
+    def recent(col: str) -> Column:
+        c = F.col(col)
+        return c.isNotNull() if days is None else c >= window_start(as_of, days)
+
     platform = known_platform()
-    posted = F.col("posted_date") >= lo
+    posted = recent("posted_date")
     if posted_above_only:
         posted = posted & F.col("above_threshold")
-    processed = F.col("processed_date") >= lo
-    entries = [
+    processed = recent("processed_date")
+    return [
         _entry(posted & platform, "posted", "posted_date", F.col("source"), "stories_id"),
-        _entry((F.col("published_date") >= lo) & platform, "published", "published_date", F.col("source"),
-               "stories_id"),
+        _entry(recent("published_date") & platform, "published", "published_date", F.col("source"), "stories_id"),
         _entry(processed & platform, "processed", "processed_date", F.col("source"), "stories_id"),
         _entry(processed & F.col("above_threshold").isNotNull(), "threshold", "processed_date",
                threshold_label(), "stories_id"),
     ]
-    any_recent = (F.col("posted_date") >= lo) | (F.col("published_date") >= lo) | processed
+
+
+STORY_PANEL_COLUMNS = ("stories_id", "source", "above_threshold", "posted_date", "published_date", "processed_date")
+
+
+def story_panels(stories: DataFrame, as_of=None, days: int = STORY_DAYS, posted_above_only: bool = False,
+                 by_project: bool = False) -> DataFrame:
+    """'posted', 'published', 'processed' per platform and 'threshold' per side.
+
+    With posted_above_only the posted panel keeps above-threshold stories
+    only (the overview's delivery chart); a project page shows all of them.
+    """
+    lo = window_start(as_of, days)
+    entries = story_panel_entries(as_of, days, posted_above_only)
+    any_recent = (F.col("posted_date") >= lo) | (F.col("published_date") >= lo) | (F.col("processed_date") >= lo)
     # Repeated rows are exact copies: dropping them on the narrow projection
     # shuffles one row per story, instead of one row per story and panel key
     # that a distinct count after the explode would shuffle.
     narrow = stories.where(any_recent).select(
-        *(["project_id"] if by_project else []), "stories_id", "source", "above_threshold",
-        "posted_date", "published_date", "processed_date").distinct()
+        *(["project_id"] if by_project else []), *STORY_PANEL_COLUMNS).distinct()
     return _count_unique_rows(narrow, entries, by_project)
 
 

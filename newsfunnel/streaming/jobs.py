@@ -139,6 +139,17 @@ def top_outlets(counts: DataFrame, k: int = 10) -> DataFrame:
     return counts.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= k).drop("_rank")
 
 
+def story_panel_counts(stories: DataFrame) -> DataFrame:
+    """(panel, day, series, value) of the overview's story panels, all days, each story once."""
+    from newsfunnel.plans.panels import STORY_PANEL_COLUMNS, story_panel_entries
+
+    unique = stories.select(*STORY_PANEL_COLUMNS).dropDuplicates(["stories_id"])
+    entries = story_panel_entries(days=None, posted_above_only=True)
+    exploded = unique.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return exploded.groupBy(F.col("e.panel").alias("panel"), F.col("e.day").alias("day"),
+                            F.col("e.series").alias("series")).agg(F.count(F.lit(1)).alias("value"))
+
+
 def relevance_counts(events: DataFrame) -> DataFrame:
     """(project_id, yes_count, no_count, null_count), each event once."""
     unique = events.select("id", "project_id", "is_relevant").dropDuplicates(["id"])
@@ -188,6 +199,26 @@ def relevance_counts_stream(spark, tables_dir, out_dir, max_files_per_trigger=No
     return _finish(spark, run_complete(relevance_counts(stream), out_dir), out_dir)
 
 
+def overview_stream(spark, tables_dir, out_dir, max_files_per_trigger=None):
+    """The overview panels kept current: one stream over stories, one over articles.
+
+    Each maintains its own result table (`stories/result`, `events/result`);
+    the returned DataFrame reads both.  Days are not windowed: a reader
+    filters the days it shows.
+    """
+    stories = table_stream(spark, tables_dir, "stories", schemas.STORIES, max_files_per_trigger)
+    articles = table_stream(spark, tables_dir, "articles", schemas.ARTICLES, max_files_per_trigger)
+    story_out, event_out = os.path.join(out_dir, "stories"), os.path.join(out_dir, "events")
+    events = events_by_creation_day_counts(articles).select(
+        F.lit("events").alias("panel"), "day", F.lit("events").alias("series"),
+        F.col("unique_event_count").alias("value"))
+    queries = [run_complete(story_panel_counts(stories), story_out), run_complete(events, event_out)]
+    for query in queries:
+        query.awaitTermination()
+    return spark.read.parquet(os.path.join(story_out, "result")).unionByName(
+        spark.read.parquet(os.path.join(event_out, "result")))
+
+
 def story_dedupe_stream(spark, tables_dir, out_dir, max_files_per_trigger=None, available_now=True):
     """Append each story once to `out_dir/stories` (exactly once through the file sink's log)."""
     stream = table_stream(spark, tables_dir, "stories", schemas.STORIES, max_files_per_trigger)

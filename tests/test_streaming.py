@@ -58,6 +58,19 @@ def test_stream_survives_restart(spark, sf0001, scratch, name):
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), name)
 
 
+def test_overview_stream_survives_restart(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    rest_s = split_table(os.path.join(sf0001, "stories.parquet"), os.path.join(tables, "stories.parquet"), 3, 1)
+    rest_a = split_table(os.path.join(sf0001, "articles.parquet"), os.path.join(tables, "articles.parquet"), 3, 1)
+    out = os.path.join(scratch, "out")
+    streams.overview_stream(spark, tables, out, max_files_per_trigger=1)
+    write_rest(os.path.join(tables, "stories.parquet"), rest_s)
+    write_rest(os.path.join(tables, "articles.parquet"), rest_a)
+    result = streams.overview_stream(spark, tables, out, max_files_per_trigger=1)
+    sql = reference_sql()["stream_overview_report"]
+    assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "stream_overview_report")
+
+
 def test_top_media_sources_stream_counts(spark, sf0001, scratch):
     out = os.path.join(scratch, "out")
     result = jobs.stream_top_media_sources(spark, sf0001, out_dir=out)
