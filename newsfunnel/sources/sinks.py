@@ -48,13 +48,23 @@ def csv_header(columns: list[str]) -> str:
     return ",".join(columns)
 
 
-def project_buckets(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """(project_id, _buckets): write buckets per project, from a count of its rows."""
+def project_buckets(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET,
+                    partitions: int | None = None) -> DataFrame:
+    """(project_id, _buckets): write buckets per project, from a count of its rows.
+
+    A project gets one bucket per `rows_per_bucket` rows, and at least its
+    share of `partitions` (the shuffle partitions): a project holding a third
+    of all rows is spread over a third of the tasks, however large the table.
+    The total comes from a window over the per-project counts, one row each.
+    """
+    from pyspark.sql import Window
+
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = df.groupBy("project_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return sizes.select(
-        "project_id",
-        F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_bucket))).cast("long").alias("_buckets"),
-    )
+    share = F.ceil(F.col("_rows") * F.lit(int(partitions)) / F.sum("_rows").over(Window.partitionBy()))
+    by_size = F.ceil(F.col("_rows") / F.lit(rows_per_bucket))
+    return sizes.select("project_id", F.greatest(F.lit(1), by_size, share).cast("long").alias("_buckets"))
 
 
 def _bucket_table(df: DataFrame, rows_per_bucket: int) -> DataFrame:
