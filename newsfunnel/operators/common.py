@@ -32,8 +32,14 @@ def project_filter(df: DataFrame, project_id: int | None) -> DataFrame:
 
 
 def unique_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row per key.  Repeated rows are exact copies, so any copy will do."""
-    return df.dropDuplicates([key])
+    """One row per key.
+
+    Rows that share a key are exact copies of each other, so a distinct over
+    the (schema-conformed) columns keeps one row per key.  It runs as a hash
+    aggregate on the columns, which also collapses copies map-side, where a
+    keyed dedupe would sort to keep the first of each string column.
+    """
+    return df.distinct()
 
 
 def top_keys(
