@@ -1,9 +1,10 @@
 """Daily panels in one long table (panel, day, series, value).
 
-Each story is turned into the panel keys it contributes to (at most four),
-and one aggregate counts distinct stories per key, so a story table is
-scanned once for all story panels.  Articles likewise feed their volume and
-event panels from one scan.
+Stories are first reduced to one narrow row each (repeated copies dropped),
+then every story is turned into the panel keys it contributes to (at most
+four) and one aggregate counts them, so the story table is scanned once for
+all story panels.  Articles feed their volume panels (distinct articles) and
+the event panel (distinct events) from one scan and one distinct aggregate.
 """
 
 from __future__ import annotations
