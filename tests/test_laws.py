@@ -106,3 +106,35 @@ def test_by_project_daily_forms_match_single_project(spark, sf001):
     assert sorted(map(tuple, by_a.collect())) == sorted(map(tuple, one_a.collect()))
     counts = {r.project_id: r.articles for r in art.article_count(articles, by_project=True).collect()}
     assert counts[pid] == art.article_count(articles, pid).first()[0]
+
+
+def test_project_report_writes_side_outputs(spark, sf001, scratch):
+    import os
+
+    import pytest
+
+    from newsfunnel.plans.project import UnknownProject
+
+    out = os.path.join(scratch, "report")
+    panels = jobs.project_report(spark, sf001, out_dir=out)
+    assert panels.columns == ["panel", "day", "series", "value"]
+    expected = {
+        "panels": ["panel", "day", "series", "value"],
+        "scorecard": ["id", "label", "title", "language_model_id", "language_model", "min_confidence", "language",
+                      "country", "newscatcher_country", "media_collections", "search_terms", "rss_url",
+                      "unposted_above", "posted_above", "below", "above_threshold_pct", "article_count"],
+        "histogram": ["score_label", "frequency"],
+        "above_sample": ["id", "headline", "model_score", "url", "source", "published_date"],
+        "below_sample": ["id", "headline", "model_score", "url", "source", "published_date"],
+        "recent_articles": ["id", "title", "source", "url", "publish_date"],
+        "relevance": ["category", "count", "percentage"],
+        "top_outlets": ["media_name", "story_count"],
+    }
+    for name, columns in expected.items():
+        table = spark.read.parquet(os.path.join(out, name))
+        assert table.columns == columns, name
+    assert spark.read.parquet(os.path.join(out, "scorecard")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "relevance")).count() == 3
+    assert spark.read.parquet(os.path.join(out, "above_sample")).count() <= 5
+    with pytest.raises(UnknownProject):
+        jobs.project_report(spark, sf001, project_id=999_999, out_dir=os.path.join(scratch, "none"))
