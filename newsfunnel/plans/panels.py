@@ -34,7 +34,9 @@ def _entry(cond: Column, panel: str, time_col: str, series: Column, counted: str
 
 def _explode(df: DataFrame, entries: list[Column], by_project: bool) -> tuple[DataFrame, list[Column]]:
     keep = ["project_id"] if by_project else []
-    exploded = df.select(*keep, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    # Explode then drop the NULL entries: a plain explode and filter stay in
+    # whole-stage code generation, where a lambda over the array would not.
+    exploded = df.select(*keep, F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     keys = keep + [F.col("e.panel").alias("panel"), F.col("e.day").alias("day"), F.col("e.series").alias("series")]
     return exploded, keys
 

@@ -145,7 +145,7 @@ def story_panel_counts(stories: DataFrame) -> DataFrame:
 
     unique = stories.select(*STORY_PANEL_COLUMNS).dropDuplicates(["stories_id"])
     entries = story_panel_entries(days=None, posted_above_only=True)
-    exploded = unique.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    exploded = unique.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     return exploded.groupBy(F.col("e.panel").alias("panel"), F.col("e.day").alias("day"),
                             F.col("e.series").alias("series")).agg(F.count(F.lit(1)).alias("value"))
 
