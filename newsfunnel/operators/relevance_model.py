@@ -2,9 +2,10 @@
 
 A Bernoulli naive Bayes model written as Spark aggregations and joins:
 
-1. Titles of the distinct articles are lower-cased and split into letter
-   and digit runs, and every token is hashed into one of 2**18 features.  The
-   feature space is therefore bounded, whatever the vocabulary.
+1. Titles of the distinct articles are lower-cased and split into words
+   (letter and digit runs) and pairs of neighbouring words, and every token
+   is hashed into one of 2**18 features.  The feature space is therefore
+   bounded, whatever the vocabulary.
 2. An event's features are the distinct (event, feature) pairs of its
    articles: a grouped aggregate, never a list of titles per event, so an
    event with very many articles costs no more than its distinct features.
@@ -29,25 +30,30 @@ FEATURES = 1 << 18
 SMOOTHING = 1.0
 
 
-def title_features(col: str | Column, n_features: int = FEATURES) -> Column:
-    """Array of hashed unigram and bigram features of a title."""
+def title_tokens(col: str | Column) -> Column:
+    """Array of a title's unigrams and bigrams.
+
+    Lower-cased runs of letters and digits longer than one character are the
+    words; each pair of neighbouring words is a bigram.  Built from regular
+    expressions and split, so the expression stays in generated code.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    words = F.filter(F.split(F.lower(c), r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
-    bigrams = F.transform(
-        F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.lit(1 << 30))),
-        lambda p: F.concat_ws(" ", p["0"], p["1"]),
-    )
-    tokens = F.concat(words, bigrams)
-    return F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(n_features)))
+    spaced = F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]+", " "))
+    # Drop one-character words, then tidy the spaces they leave.
+    words_only = F.trim(F.regexp_replace(F.regexp_replace(spaced, r"(?<=^| )[\p{L}\p{N}](?= |$)", ""), " +", " "))
+    unigrams = F.split(words_only, " ")
+    bigrams = F.regexp_extract_all(words_only, F.lit(r"(?<=^| )(?=(\S+ \S+))"), 1)
+    return F.concat(unigrams, bigrams)
 
 
 def event_features(articles: DataFrame, n_features: int = FEATURES) -> DataFrame:
     """Distinct (event_id, feature) pairs over the titled articles of each event."""
     titled = articles.where(F.col("article_event_id").isNotNull() & F.col("title").isNotNull())
     unique = titled.select("id", "article_event_id", "title").dropDuplicates(["id"])
-    exploded = unique.select(F.col("article_event_id").alias("event_id"),
-                             F.explode(title_features("title", n_features)).alias("feature"))
-    return exploded.distinct()
+    tokens = unique.select(F.col("article_event_id").alias("event_id"), F.explode(title_tokens("title")).alias("t"))
+    hashed = tokens.where(F.col("t") != "").select(
+        "event_id", F.pmod(F.xxhash64("t"), F.lit(n_features)).alias("feature"))
+    return hashed.distinct()
 
 
 def train_weights(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
