@@ -228,3 +228,29 @@ def story_dedupe_stream(spark, tables_dir, out_dir, max_files_per_trigger=None,
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     writer.start().awaitTermination()
     return spark.read.parquet(target).select(*schemas.STORIES.fieldNames())
+
+
+# Counters that can run continuously: name -> (table, schema, counts builder, finish step).
+COUNTERS = {
+    "daily_by_platform": ("stories", schemas.STORIES, daily_by_platform_counts, None),
+    "daily_by_threshold": ("stories", schemas.STORIES, daily_by_threshold_counts, None),
+    "backlog_counts": ("stories", schemas.STORIES, backlog_counts, None),
+    "story_panels": ("stories", schemas.STORIES, story_panel_counts, None),
+    "events_by_creation_day": ("articles", schemas.ARTICLES, events_by_creation_day_counts, None),
+    "articles_by_creation_day": ("articles", schemas.ARTICLES, articles_by_creation_day_counts, None),
+    "top_media_sources": ("articles", schemas.ARTICLES, outlet_counts, top_outlets),
+    "relevance_counts": ("article_events", schemas.ARTICLE_EVENTS, relevance_counts, None),
+}
+
+
+def start_stream(spark: SparkSession, counter: str, tables_dir: str, out_dir: str,
+                 processing_time: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start one counter as a long-running query that checks for new files every `processing_time`.
+
+    The result table `out_dir/result` is replaced after every micro-batch;
+    stop the returned query to end it, and start it again with the same
+    `out_dir` to resume where it stopped.
+    """
+    table, schema, build, finish = COUNTERS[counter]
+    stream = table_stream(spark, tables_dir, table, schema, max_files_per_trigger)
+    return run_complete(build(stream), out_dir, finish=finish, available_now=False, processing_time=processing_time)

@@ -110,3 +110,20 @@ def test_failed_micro_batch_is_redone_exactly(spark, sf0001, scratch):
     result = spark.read.parquet(os.path.join(out, "result"))
     sql = reference_sql()["stream_daily_by_platform"]
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "restart after failure")
+
+
+def test_continuous_counter_picks_up_new_files(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    folder = os.path.join(tables, "article_events.parquet")
+    rest = split_table(os.path.join(sf0001, "article_events.parquet"), folder, parts=2, first=1)
+    out = os.path.join(scratch, "out")
+    query = streams.start_stream(spark, "relevance_counts", tables, out, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        write_rest(folder, rest)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = spark.read.parquet(os.path.join(out, "result"))
+    sql = reference_sql()["stream_relevance_counts"]
+    assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "continuous relevance counts")
