@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from newsfunnel import jobs
 from newsfunnel.operators import sampling
 from tests import fixtures as fx
 from tests.compare import duck
+from tests.conftest import data_root
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def test_sample_is_distinct_eligible_and_sized(spark, sf001):
@@ -46,12 +59,12 @@ def test_sample_is_roughly_uniform(spark):
     assert min(counts.values()) >= 3 and max(counts.values()) <= 30
 
 
-def test_samples_by_project_respect_k_per_side(spark, sf001):
-    got = jobs.sample_recent_stories_by_project(spark, sf001, k=5, seed=1)
+def test_samples_by_project_respect_k_per_side(spark, tables):
+    got = jobs.sample_recent_stories_by_project(spark, tables, k=5, seed=1)
     per = {}
     for r in got.collect():
         per.setdefault((r.project_id, r.above_threshold), []).append(r.stories_id)
-    eligible = dict(((p, a), n) for p, a, n in duck(sf001).execute(
+    eligible = dict(((p, a), n) for p, a, n in duck(tables).execute(
         "SELECT project_id, above_threshold, count(DISTINCT stories_id) FROM stories "
         "WHERE above_threshold IS NOT NULL AND published_date >= TIMESTAMP '2023-11-12 00:00:00' "
         "GROUP BY 1, 2").fetchall())
@@ -60,9 +73,9 @@ def test_samples_by_project_respect_k_per_side(spark, sf001):
         assert len(ids) == len(set(ids)) == min(5, eligible[key])
 
 
-def test_approx_events_within_bounds(spark, sf001):
-    approx = {r.day: r.unique_event_count for r in jobs.approx_events_by_creation_day(spark, sf001).collect()}
-    exact = dict(duck(sf001).execute(
+def test_approx_events_within_bounds(spark, tables):
+    approx = {r.day: r.unique_event_count for r in jobs.approx_events_by_creation_day(spark, tables).collect()}
+    exact = dict(duck(tables).execute(
         "SELECT CAST(created_at AS DATE), count(DISTINCT article_event_id) FROM articles "
         "WHERE created_at >= TIMESTAMP '2023-12-17 00:00:00' GROUP BY 1").fetchall())
     assert set(approx) == set(exact)
@@ -71,9 +84,9 @@ def test_approx_events_within_bounds(spark, sf001):
     assert all((approx[d] == 0) == (n == 0) for d, n in exact.items())
 
 
-def test_approx_quantiles_rank_bounds(spark, sf001):
-    got = jobs.approx_score_quantiles(spark, sf001).collect()
-    con = duck(sf001)
+def test_approx_quantiles_rank_bounds(spark, tables):
+    got = jobs.approx_score_quantiles(spark, tables).collect()
+    con = duck(tables)
     scores = {}
     for p, _, s in con.execute("SELECT DISTINCT project_id, stories_id, model_score FROM stories "
                             "WHERE model_score IS NOT NULL").fetchall():
@@ -90,10 +103,10 @@ def test_approx_quantiles_rank_bounds(spark, sf001):
             assert below <= q * n + 0.01 * n and at_or_below >= q * n - 0.01 * n
 
 
-def test_relevance_model_beats_chance_on_held_out_events(spark, sf001):
-    scored = jobs.relevance_title_model(spark, sf001)
+def test_relevance_model_beats_chance_on_held_out_events(spark, tables):
+    scored = jobs.relevance_title_model(spark, tables)
     rows = scored.collect()
-    titled = {r[0] for r in duck(sf001).execute(
+    titled = {r[0] for r in duck(tables).execute(
         "SELECT DISTINCT e.id FROM article_events e JOIN articles a ON a.article_event_id = e.id "
         "WHERE a.title IS NOT NULL").fetchall()}
     assert {r.id for r in rows} == titled
@@ -106,10 +119,10 @@ def test_relevance_model_beats_chance_on_held_out_events(spark, sf001):
     assert auc >= 0.70, auc
 
 
-def test_delivery_lag_against_brute_force(spark, sf001):
-    got = {r.project_id: r for r in jobs.delivery_lag_by_project(spark, sf001).collect()}
+def test_delivery_lag_against_brute_force(spark, tables):
+    got = {r.project_id: r for r in jobs.delivery_lag_by_project(spark, tables).collect()}
     lags = {}
-    for p, _, lag in duck(sf001).execute(
+    for p, _, lag in duck(tables).execute(
             "SELECT DISTINCT project_id, stories_id, "
             "epoch_us(posted_date) - epoch_us(processed_date) FROM stories "
             "WHERE posted_date IS NOT NULL AND processed_date IS NOT NULL").fetchall():
