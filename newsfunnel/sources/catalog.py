@@ -38,15 +38,8 @@ def _has_required_keys(objects: Column) -> Column:
     )
 
 
-def audit_fetches(fetches: DataFrame) -> DataFrame:
-    """One row per fetch: does the body parse, how many objects, would it be accepted.
-
-    `parses` is true for valid JSON whose top level is an array; `object_count`
-    is its length.  A projects.json fetch is accepted with status 200 and a
-    non-empty array of objects that all have the keys id, language_model_id
-    and rss_url (null values pass).  A language_models.json fetch is accepted
-    with status 200 and an array of objects.
-    """
+def _verdict_columns() -> list[Column]:
+    """parses, object_count and accepted, computed from the fetch's own columns."""
     length = F.json_array_length("body")
     objects = F.from_json("body", _OBJECTS)
     all_objects = objects.isNotNull()
@@ -54,20 +47,27 @@ def audit_fetches(fetches: DataFrame) -> DataFrame:
     accepted = (F.col("status") == 200) & length.isNotNull() & F.when(
         F.col("endpoint") == schemas.PROJECTS_ENDPOINT, projects_ok
     ).when(F.col("endpoint") == schemas.LANGUAGE_MODELS_ENDPOINT, all_objects).otherwise(F.lit(False))
-    return fetches.select(
-        "fetch_id",
-        "fetched_at",
-        "endpoint",
-        "status",
+    return [
         length.isNotNull().alias("parses"),
         length.cast("long").alias("object_count"),
         F.coalesce(accepted, F.lit(False)).alias("accepted"),
-    )
+    ]
+
+
+def audit_fetches(fetches: DataFrame) -> DataFrame:
+    """One row per fetch: does the body parse, how many objects, would it be accepted.
+
+    `parses` is true for valid JSON whose top level is an array; `object_count`
+    is its length.  A projects.json fetch is accepted with status 200 and a
+    non-empty array of objects that all have the keys id, language_model_id
+    and rss_url (null values pass).  A language_models.json fetch is accepted
+    with status 200 and an array of objects.
+    """
+    return fetches.select("fetch_id", "fetched_at", "endpoint", "status", *_verdict_columns())
 
 
 def _with_verdict(fetches: DataFrame) -> DataFrame:
-    audit = audit_fetches(fetches).select("fetch_id", "parses", "accepted")
-    return fetches.join(audit, "fetch_id")
+    return fetches.select("*", *_verdict_columns())
 
 
 def _latest(df: DataFrame) -> DataFrame:
