@@ -235,6 +235,13 @@ def score_histogram_by_project(spark, tables_dir):
     return scores.score_histogram_by_project(_stories(spark, tables_dir))
 
 
+def threshold_disagreement_by_project(spark, tables_dir):
+    """Per current catalog project, stories whose stored above-threshold verdict disagrees with the current
+    threshold."""
+    return scores.threshold_disagreement_by_project(_stories(spark, tables_dir),
+                                                    cat.current_catalog(_fetches(spark, tables_dir)))
+
+
 def approx_score_quantiles(spark, tables_dir):
     """Approximate median, 90th and 99th percentile of classifier scores per project."""
     return scores.approx_score_quantiles(_stories(spark, tables_dir))

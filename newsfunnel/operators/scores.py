@@ -74,3 +74,29 @@ def approx_score_quantiles(stories: DataFrame, accuracy: int = 10_000) -> DataFr
     agg = unique.groupBy("project_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("project_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
+
+
+def threshold_disagreement_by_project(stories: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog project: stories whose stored verdict disagrees with the current threshold.
+
+    (project_id, min_confidence, judged, disagreeing, disagreeing_share):
+    over distinct stories with a score and a stored verdict, `disagreeing`
+    counts those where above_threshold differs from model_score >=
+    min_confidence.  The stored verdict is never changed; this only reports
+    how far it has drifted, for example after a threshold was edited.
+    Projects without a threshold in the catalog are left out.  The catalog
+    (one row per project) is broadcast after its row count is checked.
+    """
+    from newsfunnel.operators.common import bounded_broadcast
+
+    thresholds = catalog.where(F.col("id").isNotNull() & F.col("min_confidence").isNotNull()).select(
+        F.col("id").alias("project_id"), "min_confidence").dropDuplicates(["project_id"])
+    judged = stories.where(F.col("model_score").isNotNull() & F.col("above_threshold").isNotNull())
+    flagged = judged.join(bounded_broadcast(thresholds), "project_id").select(
+        "project_id", "min_confidence", "stories_id",
+        (F.col("above_threshold") != (F.col("model_score") >= F.col("min_confidence"))).alias("_disagrees"))
+    counts = distinct_count(flagged, ["project_id", "min_confidence", "_disagrees"], "stories_id", "n")
+    per_project = counts.groupBy("project_id", "min_confidence").agg(
+        F.sum("n").cast("long").alias("judged"),
+        F.coalesce(F.sum(F.when(F.col("_disagrees"), F.col("n"))), F.lit(0)).cast("long").alias("disagreeing"))
+    return per_project.select("*", (F.col("disagreeing") / F.col("judged")).alias("disagreeing_share"))
