@@ -8,10 +8,13 @@ the table is always whole.  Progress and state live in the checkpoint
 folder, so a stopped or failed job resumes where it left off without losing
 or double counting rows; a re-run micro-batch rewrites the same result.
 
-There is no watermark on purpose: rows that arrive days late still count in
-their own day, which a watermark would drop.  The state therefore keeps every
-key seen; RocksDB state (see newsfunnel.session) holds it on local disk of
-the executors with incremental checkpoints.
+By default there is no watermark: rows that arrive days late still count in
+their own day, which a watermark would drop, and the state keeps every key
+seen; RocksDB state (see newsfunnel.session) holds it on local disk of the
+executors with incremental checkpoints.  Counters keyed on a time column
+accept `max_lateness` (for example "30 days") to bound that state instead:
+repeats are then dropped only within the watermark, and rows whose time is
+older than the watermark when they arrive are no longer counted.
 """
 
 from __future__ import annotations
@@ -82,18 +85,32 @@ def _finish(spark: SparkSession, query: StreamingQuery, out_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- stream definitions
 
-def daily_by_platform_counts(stories: DataFrame) -> DataFrame:
+def unique_keys(df: DataFrame, keys: list[str], time_col: str, max_lateness: str | None = None) -> DataFrame:
+    """Drop repeated keys: for ever (exact), or within a watermark of `max_lateness` on `time_col`.
+
+    Watermarks need a zoned timestamp, so the wall-clock time is cast for the
+    watermark only; the counted day still comes from the original column.
+    """
+    if max_lateness is None:
+        return df.dropDuplicates(keys)
+    timed = df.withColumn("_event_time", F.col(time_col).cast("timestamp")).withWatermark("_event_time", max_lateness)
+    return timed.dropDuplicatesWithinWatermark(keys).drop("_event_time")
+
+
+def daily_by_platform_counts(stories: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """(day, platform, stories) by processing day for the known platforms, each story once."""
     kept = stories.where(F.col("processed_date").isNotNull() & known_platform())
-    unique = kept.select("stories_id", "processed_date", "source").dropDuplicates(["stories_id"])
+    unique = unique_keys(kept.select("stories_id", "processed_date", "source"), ["stories_id"], "processed_date",
+                         max_lateness)
     return unique.groupBy(F.to_date("processed_date").alias("day"), F.col("source").alias("platform")).agg(
         F.count(F.lit(1)).alias("stories"))
 
 
-def daily_by_threshold_counts(stories: DataFrame) -> DataFrame:
+def daily_by_threshold_counts(stories: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """(day, threshold, stories) by processing day; NULL verdicts are dropped."""
     kept = stories.where(F.col("processed_date").isNotNull() & F.col("above_threshold").isNotNull())
-    unique = kept.select("stories_id", "processed_date", "above_threshold").dropDuplicates(["stories_id"])
+    unique = unique_keys(kept.select("stories_id", "processed_date", "above_threshold"), ["stories_id"],
+                         "processed_date", max_lateness)
     return unique.groupBy(F.to_date("processed_date").alias("day"), threshold_label().alias("threshold")).agg(
         F.count(F.lit(1)).alias("stories"))
 
@@ -108,22 +125,22 @@ def backlog_counts(stories: DataFrame) -> DataFrame:
     )
 
 
-def events_by_creation_day_counts(articles: DataFrame) -> DataFrame:
+def events_by_creation_day_counts(articles: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """(day, unique_event_count): distinct non-NULL events among each day's articles.
 
     Deduplicating (day, event) keeps one (day, NULL) pair for days with
     event-less articles, so such a day still appears with a count of 0.
     """
     kept = articles.where(F.col("created_at").isNotNull()).select(
-        F.to_date("created_at").alias("day"), "article_event_id")
-    unique = kept.dropDuplicates(["day", "article_event_id"])
+        F.to_date("created_at").alias("day"), "article_event_id", "created_at")
+    unique = unique_keys(kept, ["day", "article_event_id"], "created_at", max_lateness).drop("created_at")
     return unique.groupBy("day").agg(F.count("article_event_id").alias("unique_event_count"))
 
 
-def articles_by_creation_day_counts(articles: DataFrame) -> DataFrame:
+def articles_by_creation_day_counts(articles: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """(project_id, day, stories): distinct articles per project and creation day."""
     kept = articles.where(F.col("created_at").isNotNull()).select("id", "project_id", "created_at")
-    unique = kept.dropDuplicates(["id"])
+    unique = unique_keys(kept, ["id"], "created_at", max_lateness)
     return unique.groupBy("project_id", F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("stories"))
 
 
@@ -244,13 +261,20 @@ COUNTERS = {
 
 
 def start_stream(spark: SparkSession, counter: str, tables_dir: str, out_dir: str,
-                 processing_time: str = "1 minute", max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 processing_time: str = "1 minute", max_files_per_trigger: int | None = None,
+                 max_lateness: str | None = None) -> StreamingQuery:
     """Start one counter as a long-running query that checks for new files every `processing_time`.
 
     The result table `out_dir/result` is replaced after every micro-batch;
     stop the returned query to end it, and start it again with the same
-    `out_dir` to resume where it stopped.
+    `out_dir` to resume where it stopped.  `max_lateness` bounds the
+    deduplication state of the counters keyed on a time column.
     """
+    import inspect
+
     table, schema, build, finish = COUNTERS[counter]
+    if max_lateness is not None and "max_lateness" not in inspect.signature(build).parameters:
+        raise ValueError(f"{counter} has no time key to bound its state; run it without max_lateness")
     stream = table_stream(spark, tables_dir, table, schema, max_files_per_trigger)
-    return run_complete(build(stream), out_dir, finish=finish, available_now=False, processing_time=processing_time)
+    counts = build(stream, max_lateness) if max_lateness is not None else build(stream)
+    return run_complete(counts, out_dir, finish=finish, available_now=False, processing_time=processing_time)

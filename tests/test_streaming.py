@@ -127,3 +127,20 @@ def test_continuous_counter_picks_up_new_files(spark, sf0001, scratch):
     result = spark.read.parquet(os.path.join(out, "result"))
     sql = reference_sql()["stream_relevance_counts"]
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "continuous relevance counts")
+
+
+def test_bounded_state_counter_is_exact_within_its_lateness(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    folder = os.path.join(tables, "stories.parquet")
+    rest = split_table(os.path.join(sf0001, "stories.parquet"), folder, parts=3, first=1)
+    out = os.path.join(scratch, "out")
+    stream = streams.table_stream(spark, tables, "stories", streams.schemas.STORIES, max_files_per_trigger=1)
+    # Generous bound: longer than the data's whole time span, so nothing is dropped.
+    counts = streams.daily_by_platform_counts(stream, max_lateness="3650 days")
+    streams.run_complete(counts, out).awaitTermination()
+    write_rest(folder, rest)
+    stream = streams.table_stream(spark, tables, "stories", streams.schemas.STORIES, max_files_per_trigger=1)
+    streams.run_complete(streams.daily_by_platform_counts(stream, max_lateness="3650 days"), out).awaitTermination()
+    result = spark.read.parquet(os.path.join(out, "result"))
+    sql = reference_sql()["stream_daily_by_platform"]
+    assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "bounded-state counter")
