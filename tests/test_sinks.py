@@ -89,8 +89,13 @@ def test_ingest_stories_drops_copies_and_keeps_values(spark, scratch, sf0001):
 
 def test_spread_by_project_drops_copies_before_the_layout_shuffle(spark, sf0001):
     stories = jobs._stories(spark, sf0001)
-    plan = sinks.spread_by_project(stories, "stories_id", rows_per_bucket=100)._jdf.queryExecution() \
-        .executedPlan().toString()
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        sinks.spread_by_project(stories, "stories_id", rows_per_bucket=100).explain()
+    plan = out.getvalue()
     exchanges = [part.split(")")[0] for part in plan.split("Exchange hashpartitioning(")[1:]]
     # Layout shuffle on (project_id, bucket) above the dedupe shuffle on (project_id, stories_id),
     # and the dedupe has a partial aggregate below its exchange.
