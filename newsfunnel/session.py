@@ -42,7 +42,14 @@ def shared_dir(spark: SparkSession) -> str:
     Only a local session without the setting gets a fresh folder of its own
     under the system temporary directory; a cluster must name a shared one.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read the setting.
+        current = spark.conf.get("spark.checkpoint.dir", None)
+        if not current:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from None
+        return current
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         return current
