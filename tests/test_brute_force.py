@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
@@ -87,3 +88,69 @@ def test_top_distinct_matches_brute_force_with_hot_copies(spark):
         unique = sorted({(k, v) for gg, k, v in rows if gg == g}, key=lambda kv: (-kv[1], kv[0]))
         expected |= {(g, k, v) for k, v in unique[:5]}
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def random_stories(rng: random.Random, n: int):
+    """Made-up stories with NULLs, exact copies, unlisted sources, future and old dates."""
+    sources = ["media-cloud", "newscatcher", "wayback-machine", "newsdata.io", "google-alerts", "newsdata", None]
+    base = dt.datetime(2024, 1, 31)
+    rows = []
+    for i in range(n):
+        def when():
+            r = rng.random()
+            if r < 0.1:
+                return None
+            return base + dt.timedelta(days=rng.randint(-120, 10), seconds=rng.randint(0, 86399))
+        score = None if rng.random() < 0.1 else rng.choice([round(rng.random(), 4), rng.randint(0, 20) * 0.05])
+        above = None if score is None or rng.random() < 0.05 else score >= 0.5
+        rows.append((i, rng.randint(1, 4), rng.choice(sources), f"https://x.example/{i}", score, above,
+                     when(), when(), when() if above else None))
+    rows += rng.sample(rows, n // 10)
+    return rows
+
+
+AS_OF = dt.date(2024, 1, 31)
+LO = dt.datetime(2023, 11, 7)
+PLATFORMS = set(schemas.PLATFORMS)
+
+
+def test_story_counters_match_brute_force(spark):
+    from newsfunnel.operators import daily, delivery
+
+    rows = random_stories(random.Random(21), 600)
+    df = spark.createDataFrame(rows, schemas.STORIES).repartition(5)
+    unique = {r[0]: r for r in rows}.values()
+
+    got = sorted(map(tuple, daily.daily_by_platform(df, "posted_date", AS_OF).collect()))
+    counts = {}
+    for r in unique:
+        if r[8] is not None and r[8] >= LO and r[2] in PLATFORMS:
+            counts[(r[8].date(), r[2])] = counts.get((r[8].date(), r[2]), 0) + 1
+    assert got == sorted((d, p, n) for (d, p), n in counts.items())
+
+    got = sorted(map(tuple, daily.daily_by_threshold(df, AS_OF).collect()))
+    counts = {}
+    for r in unique:
+        if r[7] is not None and r[7] >= LO and r[5] is not None:
+            key = (r[7].date(), "Above" if r[5] else "Below")
+            counts[key] = counts.get(key, 0) + 1
+    assert got == sorted((d, t, n) for (d, t), n in counts.items())
+
+    got = {r.project_id: tuple(r)[1:] for r in delivery.backlog_by_project(df).collect()}
+    for pid in {r[1] for r in unique}:
+        mine = [r for r in unique if r[1] == pid]
+        a = sum(1 for r in mine if r[5] is True and r[8] is None)
+        b = sum(1 for r in mine if r[5] is True and r[8] is not None)
+        c = sum(1 for r in mine if r[5] is False)
+        pct = 100.0 if c == 0 else float(
+            (Decimal(100 * (a + b)) / Decimal(c)).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+        assert got[pid] == (a, b, c, pct)
+
+    dense = daily.extend_to_today(df, AS_OF).collect()
+    per_day = {}
+    for r in unique:
+        if r[7] is not None and r[7] >= LO:
+            per_day[r[7].date()] = per_day.get(r[7].date(), 0) + 1
+    first, last = min(per_day), max(max(per_day), AS_OF)
+    calendar = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    assert [tuple(r) for r in dense] == [(d, per_day.get(d, 0)) for d in calendar]
