@@ -154,3 +154,70 @@ def test_story_counters_match_brute_force(spark):
     first, last = min(per_day), max(max(per_day), AS_OF)
     calendar = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     assert [tuple(r) for r in dense] == [(d, per_day.get(d, 0)) for d in calendar]
+
+
+def random_articles(rng: random.Random, n: int):
+    """Made-up articles: skewed outlets with spacing and case variants, NULL events and dates, copies."""
+    outlets = ["Diario", "Diario ", "diario", "Eco", "Voz", None]
+    base = dt.datetime(2024, 1, 31, 12)
+    rows = []
+    for i in range(n):
+        def when():
+            return None if rng.random() < 0.08 else base - dt.timedelta(days=rng.randint(-3, 70), hours=rng.randint(0, 23))
+        event = None if rng.random() < 0.1 else rng.randint(1, 40)
+        outlet = outlets[0] if rng.random() < 0.4 else rng.choice(outlets)
+        rows.append((i, rng.randint(1, 3), f"T{i}", "media-cloud", f"u{i}", outlet, event, when(), when()))
+    rows += rng.sample(rows, n // 8)
+    return rows
+
+
+def test_article_operators_match_brute_force(spark):
+    from newsfunnel.operators import articles as art
+    from newsfunnel.operators import daily
+
+    rows = random_articles(random.Random(33), 500)
+    df = spark.createDataFrame(rows, schemas.ARTICLES).repartition(4)
+    unique = list({r[0]: r for r in rows}.values())
+    lo45 = dt.datetime(2023, 12, 17)
+
+    got = sorted(map(tuple, daily.events_by_creation_day(df, AS_OF).collect()))
+    days = {}
+    for r in unique:
+        if r[8] is not None and r[8] >= lo45:
+            days.setdefault(r[8].date(), set())
+            if r[6] is not None:
+                days[r[8].date()].add(r[6])
+    assert got == sorted((d, len(e)) for d, e in days.items())
+
+    got = {(r.project_id, r.media_name): r.story_count for r in art.top_media_sources_by_project(df, 3).collect()}
+    for pid in {r[1] for r in unique}:
+        counts = {}
+        for r in unique:
+            if r[1] == pid:
+                counts[r[5]] = counts.get(r[5], 0) + 1
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:3]
+        assert {m: n for (p, m), n in got.items() if p == pid} == dict(ranked)
+
+    now = dt.datetime(2024, 1, 31, 12)
+    got = [r.id for r in art.recent_articles(df, 2, now=now, k=7).collect()]
+    eligible = sorted((r for r in unique if r[1] == 2 and r[7] is not None and r[7] >= now - dt.timedelta(days=30)),
+                      key=lambda r: (-r[7].timestamp(), r[0]))
+    assert got == [r[0] for r in eligible[:7]]
+
+
+def test_relevance_share_matches_brute_force(spark):
+    from newsfunnel.operators import relevance
+
+    rng = random.Random(44)
+    rows = [(i, rng.randint(1, 3), rng.choice([True, False, None]),
+             None if rng.random() < 0.1 else dt.datetime(2024, 1, 31) - dt.timedelta(days=rng.randint(0, 90)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, schemas.ARTICLE_EVENTS)
+    for pid in (None, 1, 2, 3):
+        kept = [r for r in rows if r[3] is not None and r[3] >= dt.datetime(2023, 12, 17) and pid in (None, r[1])]
+        counts = {"TRUE": sum(r[2] is True for r in kept), "FALSE": sum(r[2] is False for r in kept),
+                  "NULL": sum(r[2] is None for r in kept)}
+        total = sum(counts.values())
+        got = {r.category: (r["count"], r.percentage)
+               for r in relevance.relevance_share(df, AS_OF, project_id=pid).collect()}
+        assert got == {c: (n, 100.0 * n / total if total else None) for c, n in counts.items()}
