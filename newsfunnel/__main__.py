@@ -1,7 +1,8 @@
 """Run one job from the command line and write its result.
 
     python -m newsfunnel daily_by_platform /data/monitoring /data/reports/daily_by_platform
-    spark-submit --py-files newsfunnel.zip newsfunnel/__main__.py overview_report /data/monitoring /data/reports/overview
+    spark-submit --py-files newsfunnel.zip newsfunnel/__main__.py \
+        overview_report /data/monitoring /data/reports/overview
 
 The job reads the tables under TABLES_DIR (one `<table>.parquet` per table)
 and its result is written under OUTPUT (Parquet by default).  `--as-of`

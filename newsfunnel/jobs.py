@@ -72,12 +72,16 @@ def busiest_project(df: DataFrame, among: DataFrame | None = None) -> int:
 # ---------------------------------------------------------------- scopes
 
 def story_scope(spark, tables_dir, date_col="processed_date", as_of=DEFAULT_AS_OF, days=85, **filters):
-    """Stories whose date column is in the look-back window, with optional project, platform, threshold and posted filters; each story once."""
+    """Stories whose date column is in the look-back window, with optional project, platform, threshold and
+    posted filters; each story once.
+    """
     return scope.story_scope(_stories(spark, tables_dir), date_col, as_of, days, **filters)
 
 
 def article_scope(spark, tables_dir, date_col="created_at", as_of=DEFAULT_AS_OF, days=45, project_id=None):
-    """Articles whose publish or creation time is in the look-back window, optionally of one project; each article once."""
+    """Articles whose publish or creation time is in the look-back window, optionally of one project; each
+    article once.
+    """
     return scope.article_scope(_articles(spark, tables_dir), date_col, as_of, days, project_id)
 
 
@@ -216,7 +220,9 @@ def backlog_by_project(spark, tables_dir):
 
 
 def delivery_lag_by_project(spark, tables_dir):
-    """Hours between classification and posting per project: median, 90th percentile, maximum and share over a day."""
+    """Hours between classification and posting per project: median, 90th percentile, maximum and share over a
+    day.
+    """
     return delivery.delivery_lag_by_project(_stories(spark, tables_dir))
 
 
@@ -345,7 +351,9 @@ def url_headlines(spark, tables_dir):
 # ---------------------------------------------------------------- reports
 
 def overview_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    """The overview of all projects: daily story panels by platform and threshold side, and daily distinct events."""
+    """The overview of all projects: daily story panels by platform and threshold side, and daily distinct
+    events.
+    """
     return overview.overview_report(_stories(spark, tables_dir), _articles(spark, tables_dir), as_of)
 
 

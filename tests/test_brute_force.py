@@ -163,7 +163,9 @@ def random_articles(rng: random.Random, n: int):
     rows = []
     for i in range(n):
         def when():
-            return None if rng.random() < 0.08 else base - dt.timedelta(days=rng.randint(-3, 70), hours=rng.randint(0, 23))
+            if rng.random() < 0.08:
+                return None
+            return base - dt.timedelta(days=rng.randint(-3, 70), hours=rng.randint(0, 23))
         event = None if rng.random() < 0.1 else rng.randint(1, 40)
         outlet = outlets[0] if rng.random() < 0.4 else rng.choice(outlets)
         rows.append((i, rng.randint(1, 3), f"T{i}", "media-cloud", f"u{i}", outlet, event, when(), when()))
