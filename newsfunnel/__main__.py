@@ -1,4 +1,4 @@
-"""Run one job from the command line and write its result.
+r"""Run one job from the command line and write its result.
 
     python -m newsfunnel daily_by_platform /data/monitoring /data/reports/daily_by_platform
     spark-submit --py-files newsfunnel.zip newsfunnel/__main__.py \
