@@ -419,7 +419,10 @@ def merge_catalog_history(spark, tables_dir):
 # ---------------------------------------------------------------- ingest and export
 
 def _ordered(df: DataFrame, schema) -> DataFrame:
-    return df.select(*schema.fieldNames())
+    """The schema's columns with their declared types (partition folders read back as int)."""
+    from newsfunnel.sources.tables import conform
+
+    return conform(df, schema, keep_extra=False)
 
 
 def ingest_stories(spark, tables_dir, target=None):

@@ -83,7 +83,8 @@ def top_distinct(
     """
     groups = list(partition_by)
     chosen = top_keys(df, k, order, key, groups, order_columns)
-    return df.join(bounded_broadcast(chosen), [*groups, key], "left_semi").dropDuplicates([*groups, key])
+    picked = df.join(bounded_broadcast(chosen), [*groups, key], "left_semi").dropDuplicates([*groups, key])
+    return picked.select(*df.columns)
 
 
 # Largest small table (in rows) that operators broadcast after measuring it.

@@ -81,7 +81,7 @@ def test_export_all_projects_one_folder_each(spark, scratch, sf0001):
 def test_ingest_stories_drops_copies_and_keeps_values(spark, scratch, sf0001):
     target = os.path.join(scratch, "stories")
     got = jobs.ingest_stories(spark, sf0001, target=target)
-    assert got.columns == list(schemas.STORY_COLUMNS)
+    assert got.dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.STORIES.fields]
     sql = "SELECT DISTINCT * FROM stories"
     assert_same(got.collect(), duck(sf0001).execute(sql).fetchall(), "ingest_stories")
     assert any(name.startswith("project_id=") for name in os.listdir(target))
