@@ -122,23 +122,22 @@ def load_language_models(fetches: DataFrame, at: dt.datetime | str | None = None
     Raises CatalogError if that fetch failed or is not an array of objects.
     An empty array gives no rows.
     """
-    fetch = _latest_fetch_checked(fetches, schemas.LANGUAGE_MODELS_ENDPOINT, at)
-    models = fetch.select(F.explode(F.from_json("body", _LANGUAGE_MODELS)).alias("m"))
-    return models.select(*[F.col(f"m.{f.name}").alias(f.name) for f in schemas.LANGUAGE_MODEL.fields])
+    return _explode_models(_latest_fetch_checked(fetches, schemas.LANGUAGE_MODELS_ENDPOINT, at))
 
 
-def load_catalog_file(spark, path: str) -> DataFrame:
-    """Projects from a saved projects.json document (a JSON array, possibly pretty-printed).
+def load_catalog_file(spark, path: str, endpoint: str = schemas.PROJECTS_ENDPOINT) -> DataFrame:
+    """Projects (or, with the language-model endpoint, models) from a saved JSON document.
 
-    The document is read as text and validated with the same rules as a
-    fetch: CatalogError for an empty array, a non-array, or an object without
-    one of the required keys.
+    The document (a JSON array, possibly pretty-printed) is read whole and
+    validated with the same rules as a fetch of `endpoint`: CatalogError for
+    a non-array, for a projects document that is empty or has an object
+    without a required key, or for a models document with a non-object.
     """
     text = spark.read.text(path, wholetext=True).select(F.col("value").alias("body"))
     doc = text.select(
         F.lit(0).cast("long").alias("fetch_id"),
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-        F.lit(schemas.PROJECTS_ENDPOINT).alias("endpoint"),
+        F.lit(endpoint).alias("endpoint"),
         F.lit(200).alias("status"),
         "body",
     )
@@ -146,9 +145,16 @@ def load_catalog_file(spark, path: str) -> DataFrame:
         F.count(F.lit(1)).alias("documents"), F.bool_and("accepted").alias("accepted")).first()
     if not verdict["documents"] or not verdict["accepted"]:
         raise CatalogError(f"catalog document {path} rejected")
+    if endpoint == schemas.LANGUAGE_MODELS_ENDPOINT:
+        return _explode_models(doc)
     return _explode_projects(doc)
 
 
+def _explode_models(fetch: DataFrame) -> DataFrame:
+    models = fetch.select(F.explode(F.from_json("body", _LANGUAGE_MODELS)).alias("m"))
+    return models.select(*[F.col(f"m.{f.name}").alias(f.name) for f in schemas.LANGUAGE_MODEL.fields])
+
+
 def save_catalog_table(df: DataFrame, path: str) -> None:
     """Replace the saved copy of a catalog table.
 

@@ -134,3 +134,17 @@ def test_upserting_fetches_in_order_equals_merged_history(spark, sf001):
         history = spark.createDataFrame(history.collect(), history.schema)
     expected = cat.merge_catalog_history(all_fetches)
     assert sorted(map(tuple, history.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_language_model_file(spark, scratch):
+    import os
+    path = os.path.join(scratch, "language_models.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump([{"id": 1, "name": "m", "language": "pt", "kind": "logreg", "created": "2023-01-01"}], f)
+    got = cat.load_catalog_file(spark, path, endpoint=schemas.LANGUAGE_MODELS_ENDPOINT)
+    assert [tuple(r) for r in got.collect()] == [(1, "m", "pt", "logreg", "2023-01-01")]
+    bad = os.path.join(scratch, "bad.json")
+    with open(bad, "w", encoding="utf-8") as f:
+        f.write("[1, 2]")
+    with pytest.raises(cat.CatalogError):
+        cat.load_catalog_file(spark, bad, endpoint=schemas.LANGUAGE_MODELS_ENDPOINT)
