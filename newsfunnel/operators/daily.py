@@ -163,8 +163,14 @@ def fill_calendar(sparse: DataFrame, as_of=None, series_col: str | None = None,
     With `series_col`, every day gets a row for each of `series_values`.  The
     calendar is generated from the series' own bounds (one aggregate row), so
     an empty input gives an empty output.  The join sides are both the size of
-    the calendar, not of the scanned data.
+    the calendar, not of the scanned data.  The sparse series feeds both the
+    bounds and the join, so it is materialised once in the shared checkpoint
+    folder instead of scanning and aggregating the source twice.
     """
+    from newsfunnel.session import shared_dir
+
+    shared_dir(sparse.sparkSession)
+    sparse = sparse.checkpoint(eager=True)
     today = F.lit(as_date(as_of).isoformat()).cast("date")
     bounds = sparse.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
     calendar = bounds.select(F.explode(F.sequence("first", F.greatest("last", today))).alias("day"))
