@@ -12,6 +12,7 @@ from newsfunnel.sources import catalog as cat
 
 
 def fetches(spark, rows):
+    """Catalog fetch rows made up for the tests, one hour apart."""
     fixed = [(i, dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), e, s, b) for i, (e, s, b) in enumerate(rows, 1)]
     return spark.createDataFrame(fixed, schemas.CATALOG_FETCHES)
 
@@ -23,6 +24,7 @@ def project(pid, title="T", **extra):
 
 
 def test_audit_verdicts(spark):
+    # Made-up bodies, some deliberately broken: empty, missing key, error page, truncated JSON.
     rows = [
         ("projects.json", 200, json.dumps([project(1)])),
         ("projects.json", 200, "[]"),
