@@ -95,23 +95,19 @@ def write_by_project(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    folder_column: str = "project_id",
     sort_by: str | None = None,
 ) -> None:
-    """Write one sub-folder `<folder_column>=<id>` per project, each row key once.
+    """Write one sub-folder `project_id=<id>` per project, each row key once.
 
-    With the default folder column the files omit project_id, which readers
-    recover from the folder names; with another name the files keep all
-    columns and the folder column is a copy of project_id.  With `sort_by`,
-    rows are sorted by that column inside each file, so that the Parquet
-    row-group statistics let time-window filters skip most of a file.
+    The files omit project_id, which readers recover from the folder names.
+    With `sort_by`, rows are sorted by that column inside each file, so that
+    the Parquet row-group statistics let time-window filters skip most of a
+    file.
     """
-    if folder_column != "project_id":
-        df = df.withColumn(folder_column, F.col("project_id"))
     spread = spread_by_project(df, key, rows_per_bucket)
     if sort_by is not None:
-        spread = spread.sortWithinPartitions(folder_column, sort_by)
-    writer = spread.write.mode("overwrite").partitionBy(folder_column).option("maxRecordsPerFile", rows_per_bucket)
+        spread = spread.sortWithinPartitions("project_id", sort_by)
+    writer = spread.write.mode("overwrite").partitionBy("project_id").option("maxRecordsPerFile", rows_per_bucket)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
