@@ -385,6 +385,21 @@ def project_report(spark, tables_dir, project_id=None, as_of=DEFAULT_AS_OF, now=
     return report.panels
 
 
+def all_project_reports(spark, tables_dir, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW, out_dir=None):
+    """Every table of the project page for every project in one run: writes them all and returns the panels.
+
+    The tables (panels, scorecard, labelled histograms, listings of both
+    samples, newest articles, relevance shares, top outlets), each with
+    project_id, are written under `out_dir`, by default a new folder in the
+    shared checkpoint folder.
+    """
+    report = project.all_project_reports(_stories(spark, tables_dir), _articles(spark, tables_dir),
+                                         _events(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)),
+                                         as_of, now)
+    project.write_project_report(report, out_dir or run_dir(spark, "all_project_reports"))
+    return report.panels
+
+
 # ---------------------------------------------------------------- catalog
 
 def load_project_catalog(spark, tables_dir, at=DEFAULT_NOW, target=None):

@@ -91,3 +91,42 @@ def write_project_report(report: ProjectReport, path: str) -> None:
     """Write every table of a report as Parquet under `path/<name>`."""
     for name, df in report.tables().items():
         df.write.mode("overwrite").parquet(f"{path}/{name}")
+
+
+def all_project_reports(stories: DataFrame, articles: DataFrame, events: DataFrame, catalog: DataFrame,
+                        as_of=None, now=None, seed: int | None = None) -> ProjectReport:
+    """Every table of the project page for every project at once, each with project_id.
+
+    The same tables as project_report, computed by the all-projects operators
+    (one grouped job per table instead of one job per project): panels of
+    every project, the scorecard of every catalog project, per-project
+    labelled score histograms, story listings of both samples of every project, the newest
+    articles of every project, relevance shares of every catalog project and
+    the largest outlets of every project.
+    """
+    from newsfunnel.operators.articles import top_media_sources_by_project
+    from newsfunnel.operators.relevance import relevance_by_project
+    from newsfunnel.operators.sampling import sample_recent_stories_by_project
+    from newsfunnel.operators.scores import score_histogram_by_project
+
+    samples = sample_recent_stories_by_project(stories, as_of=as_of, seed=seed)
+
+    def listing(side: bool) -> DataFrame:
+        chosen = samples.where(F.col("above_threshold") == F.lit(side))
+        listed = story_listing(chosen)
+        return listed.join(chosen.select(F.col("stories_id").alias("id"), "project_id"), "id").select(
+            "project_id", *listed.columns)
+
+    newest = recent_articles(articles, None, now=now, by_project=True)
+    return ProjectReport(
+        panels=project_daily_panels(stories, articles, as_of),
+        scorecard=project_scorecard(stories, articles, catalog),
+        histogram=score_histogram_by_project(stories).select(
+            "project_id", F.col("value").cast("string").alias("score_label"), "frequency"),
+        above_sample=listing(True),
+        below_sample=listing(False),
+        recent_articles=article_listing(newest).join(newest.select("id", "project_id"), "id").select(
+            "project_id", "id", "title", "source", "url", "publish_date"),
+        relevance=relevance_by_project(events, catalog, as_of=as_of),
+        top_outlets=top_media_sources_by_project(articles),
+    )

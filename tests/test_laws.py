@@ -138,3 +138,30 @@ def test_project_report_writes_side_outputs(spark, sf001, scratch):
     assert spark.read.parquet(os.path.join(out, "above_sample")).count() <= 5
     with pytest.raises(UnknownProject):
         jobs.project_report(spark, sf001, project_id=999_999, out_dir=os.path.join(scratch, "none"))
+
+
+def test_all_project_reports_filtered_equal_the_single_report(spark, sf001):
+    from newsfunnel.plans.project import all_project_reports, project_report
+
+    stories, articles, events = jobs._stories(spark, sf001), jobs._articles(spark, sf001), jobs._events(spark, sf001)
+    catalog = jobs.cat.current_catalog(jobs._fetches(spark, sf001))
+    pid = jobs.busiest_project(stories, among=catalog)
+    every = all_project_reports(stories, articles, events, catalog, jobs.DEFAULT_AS_OF, jobs.DEFAULT_NOW, seed=5)
+    one = project_report(stories, articles, events, catalog, pid, jobs.DEFAULT_AS_OF, jobs.DEFAULT_NOW, seed=5)
+    for name in ("panels", "histogram", "recent_articles", "above_sample", "below_sample"):
+        mine = every.tables()[name].where(F.col("project_id") == pid).drop("project_id")
+        assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, one.tables()[name].collect())), name
+    card = every.scorecard.where(F.col("id") == pid).collect()
+    assert [tuple(r) for r in card] == [tuple(r) for r in one.scorecard.collect()]
+
+
+def test_all_project_reports_job_writes_every_table(spark, sf0001, scratch):
+    import os
+
+    out = os.path.join(scratch, "all")
+    panels = jobs.all_project_reports(spark, sf0001, out_dir=out)
+    assert panels.columns == ["project_id", "panel", "day", "series", "value"]
+    for name in ("panels", "scorecard", "histogram", "above_sample", "below_sample", "recent_articles",
+                 "relevance", "top_outlets"):
+        table = spark.read.parquet(os.path.join(out, name))
+        assert "project_id" in table.columns or name == "scorecard", name
