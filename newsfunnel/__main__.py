@@ -51,6 +51,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     result = fn(spark, args.tables_dir, **kwargs)
     if args.output:
+        if args.format == "csv":
+            # CSV has no nested types: arrays and structs are written as JSON text.
+            from pyspark.sql import functions as F
+
+            result = result.select(*[
+                F.to_json(f.name).alias(f.name) if f.dataType.typeName() in ("array", "struct", "map") else F.col(f.name)
+                for f in result.schema.fields])
         writer = result.write.mode("overwrite")
         if args.format == "csv":
             writer = writer.option("header", "true")

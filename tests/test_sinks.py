@@ -141,3 +141,13 @@ def test_jobs_prune_partitions_of_an_ingested_table(spark, sf0001, scratch):
         "SELECT DISTINCT * FROM stories WHERE project_id = 35").fetchall()
     assert got.columns == list(schemas.STORY_COLUMNS)
     assert_same(got.collect(), expected, "project_stories over the ingested table")
+
+
+def test_command_line_csv_with_arrays(spark, sf0001, scratch):
+    from newsfunnel.__main__ import main
+
+    target = os.path.join(scratch, "scorecard")
+    main(["project_scorecard", sf0001, target, "--format", "csv"])
+    back = spark.read.option("header", True).csv(target)
+    assert "media_collections" in back.columns and back.count() > 0
+    assert back.first().media_collections.startswith("[")
