@@ -55,8 +55,9 @@ def main(argv: list[str] | None = None) -> None:
             # CSV has no nested types: arrays and structs are written as JSON text.
             from pyspark.sql import functions as F
 
+            nested = ("array", "struct", "map")
             result = result.select(*[
-                F.to_json(f.name).alias(f.name) if f.dataType.typeName() in ("array", "struct", "map") else F.col(f.name)
+                F.to_json(f.name).alias(f.name) if f.dataType.typeName() in nested else F.col(f.name)
                 for f in result.schema.fields])
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -71,304 +71,326 @@ def busiest_project(df: DataFrame, among: DataFrame | None = None) -> int:
 
 # ---------------------------------------------------------------- scopes
 
-def story_scope(spark, tables_dir, date_col="processed_date", as_of=DEFAULT_AS_OF, days=85, **filters):
+def story_scope(spark: SparkSession, tables_dir: str, date_col="processed_date", as_of=DEFAULT_AS_OF, days=85,
+                **filters) -> DataFrame:
     """Stories whose date column is in the look-back window, with optional project, platform, threshold and
     posted filters; each story once.
     """
     return scope.story_scope(_stories(spark, tables_dir), date_col, as_of, days, **filters)
 
 
-def article_scope(spark, tables_dir, date_col="created_at", as_of=DEFAULT_AS_OF, days=45, project_id=None):
+def article_scope(spark: SparkSession, tables_dir: str, date_col="created_at", as_of=DEFAULT_AS_OF, days=45,
+                  project_id=None) -> DataFrame:
     """Articles whose publish or creation time is in the look-back window, optionally of one project; each
     article once.
     """
     return scope.article_scope(_articles(spark, tables_dir), date_col, as_of, days, project_id)
 
 
-def project_stories(spark, tables_dir, project_id=None):
+def project_stories(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Every story of one project, all columns, no date limit; each story once."""
     stories = _stories(spark, tables_dir)
     pid = busiest_project(stories) if project_id is None else project_id
     return scope.project_stories(stories, pid)
 
 
-def unposted_stories(spark, tables_dir, project_id=None, as_of=DEFAULT_AS_OF, days=85):
+def unposted_stories(spark: SparkSession, tables_dir: str, project_id=None, as_of=DEFAULT_AS_OF,
+                     days=85) -> DataFrame:
     """Above-threshold stories of one project that were processed in the window but never posted."""
     stories = _stories(spark, tables_dir)
     pid = busiest_project(stories) if project_id is None else project_id
     return scope.unposted_stories(stories, pid, as_of, days)
 
 
-def unposted_stories_by_project(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85):
+def unposted_stories_by_project(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85) -> DataFrame:
     """Above-threshold stories processed in the window but never posted, for every project."""
     return scope.unposted_stories(_stories(spark, tables_dir), None, as_of, days)
 
 
 # ---------------------------------------------------------------- daily series
 
-def stories_by_posted_day(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, **filters):
+def stories_by_posted_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85,
+                          **filters) -> DataFrame:
     """Distinct stories per posting day in the look-back window, newest day first."""
     return daily.stories_by_posted_day(_stories(spark, tables_dir), as_of, days, **filters)
 
 
-def stories_by_processed_day(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, **filters):
+def stories_by_processed_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85,
+                             **filters) -> DataFrame:
     """Distinct stories per processing day in the look-back window, newest day first."""
     return daily.stories_by_processed_day(_stories(spark, tables_dir), as_of, days, **filters)
 
 
-def stories_by_published_day(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, **filters):
+def stories_by_published_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85,
+                             **filters) -> DataFrame:
     """Distinct stories per guessed publication day in the look-back window, newest day first."""
     return daily.stories_by_published_day(_stories(spark, tables_dir), as_of, days, **filters)
 
 
-def daily_by_platform(spark, tables_dir, date_col="posted_date", as_of=DEFAULT_AS_OF, days=85,
-                      project_id=None, above_threshold=None):
+def daily_by_platform(spark: SparkSession, tables_dir: str, date_col="posted_date", as_of=DEFAULT_AS_OF, days=85,
+                      project_id=None, above_threshold=None) -> DataFrame:
     """Distinct stories per day and known platform on a chosen date column (posting day by default)."""
     return daily.daily_by_platform(_stories(spark, tables_dir), date_col, as_of, days, project_id, above_threshold)
 
 
-def daily_by_platform_by_project(spark, tables_dir, date_col="posted_date", as_of=DEFAULT_AS_OF, days=85,
-                                 above_threshold=None):
-    """Distinct stories per project, day and known platform on a chosen date column, for every project at once."""
+def daily_by_platform_by_project(spark: SparkSession, tables_dir: str, date_col="posted_date",
+                                 as_of=DEFAULT_AS_OF, days=85, above_threshold=None) -> DataFrame:
+    """Distinct stories per project, day and known platform on a chosen date column, for every project at
+    once.
+    """
     return daily.daily_by_platform(_stories(spark, tables_dir), date_col, as_of, days, None, above_threshold,
                                    by_project=True)
 
 
-def daily_by_threshold(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, project_id=None):
+def daily_by_threshold(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85,
+                       project_id=None) -> DataFrame:
     """Distinct processed stories per day above and below their project threshold."""
     return daily.daily_by_threshold(_stories(spark, tables_dir), as_of, days, project_id)
 
 
-def platform_threshold_daily(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, project_id=None):
+def platform_threshold_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85,
+                             project_id=None) -> DataFrame:
     """Distinct processed stories per day, platform and threshold side, in one pass."""
     return daily.platform_threshold_daily(_stories(spark, tables_dir), as_of, days, project_id)
 
 
-def extend_to_today(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, project_id=None):
+def extend_to_today(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85,
+                    project_id=None) -> DataFrame:
     """Daily processed-story counts on a gap-free calendar up to the reporting date, zeros included."""
     return daily.extend_to_today(_stories(spark, tables_dir), as_of, days, project_id)
 
 
-def daily_by_platform_dense(spark, tables_dir, date_col="posted_date", as_of=DEFAULT_AS_OF, days=85,
-                            project_id=None, above_threshold=None):
+def daily_by_platform_dense(spark: SparkSession, tables_dir: str, date_col="posted_date", as_of=DEFAULT_AS_OF, days=85,
+                            project_id=None, above_threshold=None) -> DataFrame:
     """Daily platform counts on a gap-free calendar, every platform every day, zeros included."""
     return daily.daily_by_platform_dense(_stories(spark, tables_dir), date_col, as_of, days, project_id,
                                          above_threshold)
 
 
-def daily_by_threshold_dense(spark, tables_dir, as_of=DEFAULT_AS_OF, days=85, project_id=None):
+def daily_by_threshold_dense(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=85,
+                             project_id=None) -> DataFrame:
     """Daily threshold-side counts on a gap-free calendar, both sides every day, zeros included."""
     return daily.daily_by_threshold_dense(_stories(spark, tables_dir), as_of, days, project_id)
 
 
-def articles_by_publish_day(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45, project_id=None):
+def articles_by_publish_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=45,
+                            project_id=None) -> DataFrame:
     """Distinct articles per publication day in the look-back window, newest day first."""
     return daily.articles_by_publish_day(_articles(spark, tables_dir), as_of, days, project_id)
 
 
-def articles_by_creation_day(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45, project_id=None):
+def articles_by_creation_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=45,
+                             project_id=None) -> DataFrame:
     """Distinct articles per creation day in the look-back window, newest day first."""
     return daily.articles_by_creation_day(_articles(spark, tables_dir), as_of, days, project_id)
 
 
-def daily_rollup(spark, tables_dir, date_col="publish_date", as_of=DEFAULT_AS_OF, days=45):
+def daily_rollup(spark: SparkSession, tables_dir: str, date_col="publish_date", as_of=DEFAULT_AS_OF,
+                 days=45) -> DataFrame:
     """Per-project daily article counts summed into one total per day, oldest day first."""
     per_project = daily.articles_by_project_day(_articles(spark, tables_dir), date_col, as_of, days)
     return daily.daily_rollup(per_project)
 
 
-def events_by_creation_day(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45, project_id=None):
+def events_by_creation_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=45,
+                           project_id=None) -> DataFrame:
     """Distinct article events among each day's new articles, newest day first; 0 for days without events."""
     return daily.events_by_creation_day(_articles(spark, tables_dir), as_of, days, project_id)
 
 
-def events_by_creation_day_by_project(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45):
+def events_by_creation_day_by_project(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                                      days=45) -> DataFrame:
     """Distinct article events per project and creation day."""
     return daily.events_by_creation_day(_articles(spark, tables_dir), as_of, days, by_project=True)
 
 
-def approx_events_by_creation_day(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45, project_id=None):
+def approx_events_by_creation_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=45,
+                                  project_id=None) -> DataFrame:
     """Daily distinct article events estimated with HyperLogLog++ sketches, for large volumes."""
     return daily.approx_events_by_creation_day(_articles(spark, tables_dir), as_of, days, project_id)
 
 
 # ---------------------------------------------------------------- delivery and scores
 
-def unposted_above_count(spark, tables_dir, project_id=None):
+def unposted_above_count(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Delivery backlog: above-threshold stories never posted (one row)."""
     return delivery.unposted_above_count(_stories(spark, tables_dir), project_id)
 
 
-def posted_above_count(spark, tables_dir, project_id=None):
+def posted_above_count(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Above-threshold stories that were posted (one row)."""
     return delivery.posted_above_count(_stories(spark, tables_dir), project_id)
 
 
-def below_count(spark, tables_dir, project_id=None):
+def below_count(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Stories below their project threshold, posted or not (one row)."""
     return delivery.below_count(_stories(spark, tables_dir), project_id)
 
 
-def above_threshold_pct(spark, tables_dir, project_id=None):
+def above_threshold_pct(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Above-threshold stories as a percentage of below-threshold ones, two decimals (one row)."""
     return delivery.above_threshold_pct(_stories(spark, tables_dir), project_id)
 
 
-def backlog_by_project(spark, tables_dir):
+def backlog_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery counts and above-to-below ratio for every project with stories."""
     return delivery.backlog_by_project(_stories(spark, tables_dir))
 
 
-def delivery_lag_by_project(spark, tables_dir):
+def delivery_lag_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours between classification and posting per project: median, 90th percentile, maximum and share over a
     day.
     """
     return delivery.delivery_lag_by_project(_stories(spark, tables_dir))
 
 
-def score_histogram(spark, tables_dir, project_id=None):
+def score_histogram(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Stories per one-decimal score bin, ascending."""
     return scores.score_histogram(_stories(spark, tables_dir), project_id)
 
 
-def score_histogram_labeled(spark, tables_dir, project_id=None):
+def score_histogram_labeled(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Score histogram with the bins as text labels, sorted descending as text, for charts."""
     return scores.score_histogram_labeled(_stories(spark, tables_dir), project_id)
 
 
-def score_histogram_by_project(spark, tables_dir):
+def score_histogram_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-decimal score histograms of every project in one aggregate."""
     return scores.score_histogram_by_project(_stories(spark, tables_dir))
 
 
-def threshold_disagreement_by_project(spark, tables_dir):
+def threshold_disagreement_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per current catalog project, stories whose stored above-threshold verdict disagrees with the current
     threshold."""
     return scores.threshold_disagreement_by_project(_stories(spark, tables_dir),
                                                     cat.current_catalog(_fetches(spark, tables_dir)))
 
 
-def approx_score_quantiles(spark, tables_dir):
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of classifier scores per project."""
     return scores.approx_score_quantiles(_stories(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- articles and relevance
 
-def article_count(spark, tables_dir, project_id=None):
+def article_count(spark: SparkSession, tables_dir: str, project_id=None) -> DataFrame:
     """Distinct alert-service articles, for one project or overall (one row)."""
     return art.article_count(_articles(spark, tables_dir), project_id)
 
 
-def article_counts_by_project(spark, tables_dir):
+def article_counts_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct articles for every current catalog project and every project with articles, zeros included."""
     return art.article_counts_by_project(_articles(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)))
 
 
-def top_media_sources(spark, tables_dir, project_id=None, k=10):
+def top_media_sources(spark: SparkSession, tables_dir: str, project_id=None, k=10) -> DataFrame:
     """The largest outlets by distinct articles, largest first."""
     return art.top_media_sources(_articles(spark, tables_dir), project_id, k)
 
 
-def top_media_sources_by_project(spark, tables_dir, k=10):
+def top_media_sources_by_project(spark: SparkSession, tables_dir: str, k=10) -> DataFrame:
     """The largest outlets by distinct articles of every project."""
     return art.top_media_sources_by_project(_articles(spark, tables_dir), k)
 
 
-def approx_top_media_sources(spark, tables_dir, min_share=0.02):
+def approx_top_media_sources(spark: SparkSession, tables_dir: str, min_share=0.02) -> DataFrame:
     """Outlets holding at least 2% of their project's articles, per project."""
     return art.approx_top_media_sources(_articles(spark, tables_dir), min_share)
 
 
-def recent_articles(spark, tables_dir, project_id=None, now=DEFAULT_NOW, k=100):
+def recent_articles(spark: SparkSession, tables_dir: str, project_id=None, now=DEFAULT_NOW, k=100) -> DataFrame:
     """The newest articles of one project published within 30 days of now, newest first."""
     articles = _articles(spark, tables_dir)
     pid = busiest_project(articles) if project_id is None else project_id
     return art.recent_articles(articles, pid, now=now, k=k)
 
 
-def recent_articles_by_project(spark, tables_dir, now=DEFAULT_NOW, k=100):
+def recent_articles_by_project(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, k=100) -> DataFrame:
     """The newest articles within 30 days of now of every project."""
     return art.recent_articles(_articles(spark, tables_dir), None, now=now, k=k, by_project=True)
 
 
-def relevance_counts(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45, project_id=None):
+def relevance_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=45,
+                     project_id=None) -> DataFrame:
     """Reviewed article events updated in the window: relevant, not relevant, not yet judged (one row)."""
     return relevance.relevance_counts(_events(spark, tables_dir), as_of, days, project_id)
 
 
-def relevance_share(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45, project_id=None):
+def relevance_share(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=45,
+                    project_id=None) -> DataFrame:
     """The relevance counts as three labelled rows with unrounded percentages."""
     return relevance.relevance_share(_events(spark, tables_dir), as_of, days, project_id)
 
 
-def relevance_by_project(spark, tables_dir, as_of=DEFAULT_AS_OF, days=45):
+def relevance_by_project(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days=45) -> DataFrame:
     """Relevance counts and shares per project, for every current catalog project and every project with events."""
     return relevance.relevance_by_project(_events(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)),
                                           as_of, days)
 
 
-def relevance_title_model(spark, tables_dir):
+def relevance_title_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every article event by how likely it is to be judged relevant, learned from its articles' titles."""
     return _relevance_model(_events(spark, tables_dir), _articles(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- samples and listings
 
-def sample_recent_stories(spark, tables_dir, project_id=None, above_threshold=True, k=5, as_of=DEFAULT_AS_OF,
-                          seed=None):
+def sample_recent_stories(spark: SparkSession, tables_dir: str, project_id=None, above_threshold=True, k=5,
+                          as_of=DEFAULT_AS_OF, seed=None) -> DataFrame:
     """A uniform random sample of one project's recently published stories on one side of the threshold."""
     stories = _stories(spark, tables_dir)
     pid = busiest_project(stories) if project_id is None else project_id
     return sampling.sample_recent_stories(stories, pid, above_threshold, k, as_of, seed=seed)
 
 
-def sample_recent_stories_by_project(spark, tables_dir, k=5, as_of=DEFAULT_AS_OF, seed=None):
+def sample_recent_stories_by_project(spark: SparkSession, tables_dir: str, k=5, as_of=DEFAULT_AS_OF,
+                                     seed=None) -> DataFrame:
     """Independent random samples of recent stories for every project and both threshold sides."""
     return sampling.sample_recent_stories_by_project(_stories(spark, tables_dir), k, as_of, seed=seed)
 
 
-def story_listing(spark, tables_dir):
+def story_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stories for display: id, headline derived from the URL, score, URL, source, published date as text."""
     return listing.story_listing(_stories(spark, tables_dir))
 
 
-def article_listing(spark, tables_dir):
+def article_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles for display: id, title, source, URL, publish date as text."""
     return listing.article_listing(_articles(spark, tables_dir))
 
 
-def normalize_titles(spark, tables_dir):
+def normalize_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article titles cleaned: separators to spaces, white space collapsed, each word capitalised."""
     return listing.normalize_titles(_articles(spark, tables_dir))
 
 
-def url_headlines(spark, tables_dir):
+def url_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A readable headline derived from every story URL."""
     return listing.url_headlines(_stories(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reports
 
-def overview_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
+def overview_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The overview of all projects: daily story panels by platform and threshold side, and daily distinct
     events.
     """
     return overview.overview_report(_stories(spark, tables_dir), _articles(spark, tables_dir), as_of)
 
 
-def project_daily_panels(spark, tables_dir, as_of=DEFAULT_AS_OF):
+def project_daily_panels(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The seven daily panels of the project page for every project in one job."""
     return project.project_daily_panels(_stories(spark, tables_dir), _articles(spark, tables_dir), as_of)
 
 
-def project_scorecard(spark, tables_dir):
+def project_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per current catalog project: label, attributes, delivery counts, ratio and article count."""
     return project.project_scorecard(_stories(spark, tables_dir), _articles(spark, tables_dir),
                                      cat.current_catalog(_fetches(spark, tables_dir)))
 
 
-def project_report(spark, tables_dir, project_id=None, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW, out_dir=None):
+def project_report(spark: SparkSession, tables_dir: str, project_id=None, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW,
+                   out_dir=None) -> DataFrame:
     """The report of one current catalog project: writes every table of it and returns the daily panels.
 
     The side outputs (scorecard row, labelled histogram, listings of the two
@@ -385,7 +407,8 @@ def project_report(spark, tables_dir, project_id=None, as_of=DEFAULT_AS_OF, now=
     return report.panels
 
 
-def all_project_reports(spark, tables_dir, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW, out_dir=None):
+def all_project_reports(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW,
+                        out_dir=None) -> DataFrame:
     """Every table of the project page for every project in one run: writes them all and returns the panels.
 
     The tables (panels, scorecard, labelled histograms, listings of both
@@ -402,7 +425,7 @@ def all_project_reports(spark, tables_dir, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW,
 
 # ---------------------------------------------------------------- catalog
 
-def load_project_catalog(spark, tables_dir, at=DEFAULT_NOW, target=None):
+def load_project_catalog(spark: SparkSession, tables_dir: str, at=DEFAULT_NOW, target=None) -> DataFrame:
     """Validate the latest projects.json fetch, then replace the saved catalog table and return it.
 
     A rejected fetch raises CatalogError before anything is written.
@@ -413,7 +436,7 @@ def load_project_catalog(spark, tables_dir, at=DEFAULT_NOW, target=None):
     return spark.read.parquet(target).select(*schemas.PROJECT_COLUMNS)
 
 
-def load_language_models(spark, tables_dir, at=DEFAULT_NOW, target=None):
+def load_language_models(spark: SparkSession, tables_dir: str, at=DEFAULT_NOW, target=None) -> DataFrame:
     """Validate the latest language_models.json fetch, then write the language-model table and return it."""
     models = cat.load_language_models(_fetches(spark, tables_dir), at)
     target = target or run_dir(spark, "language_models")
@@ -421,12 +444,12 @@ def load_language_models(spark, tables_dir, at=DEFAULT_NOW, target=None):
     return spark.read.parquet(target).select(*schemas.LANGUAGE_MODEL.fieldNames())
 
 
-def catalog_fetch_audit(spark, tables_dir):
+def catalog_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog fetch with whether it parses, how many objects it holds and whether it would be accepted."""
     return cat.audit_fetches(_fetches(spark, tables_dir))
 
 
-def merge_catalog_history(spark, tables_dir):
+def merge_catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The versioned project table, with validity intervals, from all accepted catalog fetches."""
     return cat.merge_catalog_history(_fetches(spark, tables_dir))
 
@@ -440,7 +463,7 @@ def _ordered(df: DataFrame, schema) -> DataFrame:
     return conform(df, schema, keep_extra=False)
 
 
-def ingest_stories(spark, tables_dir, target=None):
+def ingest_stories(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Write the deduplicated stories table, partitioned by project_id, and return it."""
     target = target or run_dir(spark, "stories")
     sinks.write_by_project(read_stories(spark, table_path(tables_dir, "stories"), keep_extra=True), target,
@@ -448,7 +471,7 @@ def ingest_stories(spark, tables_dir, target=None):
     return _ordered(spark.read.parquet(target), schemas.STORIES)
 
 
-def ingest_articles(spark, tables_dir, target=None):
+def ingest_articles(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Write the deduplicated articles table, partitioned by project_id, and return it."""
     target = target or run_dir(spark, "articles")
     sinks.write_by_project(read_articles(spark, table_path(tables_dir, "articles"), keep_extra=True), target, key="id",
@@ -456,14 +479,14 @@ def ingest_articles(spark, tables_dir, target=None):
     return _ordered(spark.read.parquet(target), schemas.ARTICLES)
 
 
-def ingest_article_events(spark, tables_dir, target=None):
+def ingest_article_events(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Write the article_events table with its schema enforced and return it."""
     target = target or run_dir(spark, "article_events")
     _events(spark, tables_dir).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-def export_project_csv(spark, tables_dir, project_id=None, target=None):
+def export_project_csv(spark: SparkSession, tables_dir: str, project_id=None, target=None) -> DataFrame:
     """Export one project's stories as CSV; returns the exported rows (empty for a project without stories)."""
     stories = _stories(spark, tables_dir)
     pid = busiest_project(stories) if project_id is None else project_id
@@ -472,7 +495,7 @@ def export_project_csv(spark, tables_dir, project_id=None, target=None):
     return written if written is not None else stories.limit(0)
 
 
-def export_all_projects_csv(spark, tables_dir, target=None):
+def export_all_projects_csv(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Export every project's stories as CSV, one folder per project; returns the exported rows."""
     stories = _stories(spark, tables_dir)
     target = target or run_dir(spark, "export_all_projects")
@@ -482,49 +505,49 @@ def export_all_projects_csv(spark, tables_dir, target=None):
 
 # ---------------------------------------------------------------- streams
 
-def stream_daily_by_platform(spark, tables_dir, out_dir=None):
+def stream_daily_by_platform(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Running distinct stories per processing day and platform over the story stream; returns the result table."""
     return streams.daily_by_platform_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_daily_by_platform"))
 
 
-def stream_daily_by_threshold(spark, tables_dir, out_dir=None):
+def stream_daily_by_threshold(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Running distinct stories per processing day and threshold side over the story stream."""
     return streams.daily_by_threshold_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_daily_by_threshold"))
 
 
-def stream_backlog_counts(spark, tables_dir, out_dir=None):
+def stream_backlog_counts(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Running per-project delivery counts over the story stream."""
     return streams.backlog_counts_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_backlog_counts"))
 
 
-def stream_events_by_creation_day(spark, tables_dir, out_dir=None):
+def stream_events_by_creation_day(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Running distinct article events per creation day over the article stream."""
     return streams.events_by_creation_day_stream(spark, tables_dir,
                                                  out_dir or run_dir(spark, "stream_events_by_creation_day"))
 
 
-def stream_articles_by_creation_day(spark, tables_dir, out_dir=None):
+def stream_articles_by_creation_day(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Running distinct articles per project and creation day over the article stream."""
     return streams.articles_by_creation_day_stream(spark, tables_dir,
                                                    out_dir or run_dir(spark, "stream_articles_by_creation_day"))
 
 
-def stream_top_media_sources(spark, tables_dir, out_dir=None):
+def stream_top_media_sources(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Continuously maintained ten largest outlets per project over the article stream."""
     return streams.top_media_sources_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_top_media_sources"))
 
 
-def stream_relevance_counts(spark, tables_dir, out_dir=None):
+def stream_relevance_counts(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Running relevance counts per project over the article-event stream."""
     return streams.relevance_counts_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_relevance_counts"))
 
 
-def stream_overview_report(spark, tables_dir, out_dir=None):
+def stream_overview_report(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """The overview panels (stories by platform and threshold side, daily distinct events) kept current over
     the story and article streams, all days."""
     return streams.overview_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_overview_report"))
 
 
-def stream_story_dedupe(spark, tables_dir, out_dir=None):
+def stream_story_dedupe(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Appends each story once to a clean stories table as exports stream in; returns that table."""
     return streams.story_dedupe_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_story_dedupe"))
