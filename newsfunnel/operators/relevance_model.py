@@ -49,7 +49,8 @@ def title_tokens(col: str | Column) -> Column:
 def event_features(articles: DataFrame, n_features: int = FEATURES) -> DataFrame:
     """Distinct (event_id, feature) pairs over the titled articles of each event."""
     titled = articles.where(F.col("article_event_id").isNotNull() & F.col("title").isNotNull())
-    unique = titled.select("id", "article_event_id", "title").dropDuplicates(["id"])
+    # Copies of an article are identical, so a distinct over these columns keeps one of each.
+    unique = titled.select("id", "article_event_id", "title").distinct()
     tokens = unique.select(F.col("article_event_id").alias("event_id"), F.explode(title_tokens("title")).alias("t"))
     hashed = tokens.where(F.col("t") != "").select(
         "event_id", F.pmod(F.xxhash64("t"), F.lit(n_features)).alias("feature"))
