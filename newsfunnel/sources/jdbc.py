@@ -14,37 +14,34 @@ from newsfunnel import schemas
 from newsfunnel.sources.tables import conform
 
 
-def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    *,
-    partition_column: str,
-    lower_bound: int,
-    upper_bound: int,
-    num_partitions: int,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read `table` in `num_partitions` range slices of `partition_column`.
+def jdbc_options(url: str, table: str, *, partition_column: str, lower_bound: int, upper_bound: int,
+                 num_partitions: int, properties: dict[str, str] | None = None) -> dict[str, str]:
+    """Reader options for a table read in `num_partitions` range slices of `partition_column`.
 
     Timestamps are read as `timestamp_ntz` so that wall-clock values do not
     shift with the session time zone.  `num_partitions` also caps the number
-    of concurrent database connections.
+    of concurrent database connections.  `properties` (user, password,
+    driver, ...) are added as they are and may override the defaults.
     """
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("partitionColumn", partition_column)
-        .option("lowerBound", str(lower_bound))
-        .option("upperBound", str(upper_bound))
-        .option("numPartitions", str(num_partitions))
-        .option("preferTimestampNTZ", "true")
-        .option("fetchsize", "10000")
-    )
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+    if num_partitions < 1 or upper_bound < lower_bound:
+        raise ValueError("need num_partitions >= 1 and lower_bound <= upper_bound")
+    options = {
+        "url": url,
+        "dbtable": table,
+        "partitionColumn": partition_column,
+        "lowerBound": str(lower_bound),
+        "upperBound": str(upper_bound),
+        "numPartitions": str(num_partitions),
+        "preferTimestampNTZ": "true",
+        "fetchsize": "10000",
+    }
+    options.update(properties or {})
+    return options
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
+    """Read `table` over JDBC in parallel range slices (see jdbc_options for the arguments)."""
+    return spark.read.format("jdbc").options(**jdbc_options(url, table, **kwargs)).load()
 
 
 def read_stories_jdbc(spark: SparkSession, url: str, **kwargs) -> DataFrame:
