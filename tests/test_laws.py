@@ -165,3 +165,21 @@ def test_all_project_reports_job_writes_every_table(spark, sf0001, scratch):
                  "relevance", "top_outlets"):
         table = spark.read.parquet(os.path.join(out, name))
         assert "project_id" in table.columns or name == "scorecard", name
+
+
+def test_project_report_for_a_project_without_stories(spark, sf001, scratch):
+    import os
+
+    stories = jobs._stories(spark, sf001)
+    catalog = jobs.cat.current_catalog(jobs._fetches(spark, sf001))
+    idle = catalog.select("id").join(stories.select(F.col("project_id").alias("id")), "id", "left_anti").first()
+    if idle is None:
+        import pytest
+        pytest.skip("every catalog project has stories here")
+    out = os.path.join(scratch, "idle")
+    panels = jobs.project_report(spark, sf001, project_id=idle.id, out_dir=out)
+    assert panels.where(F.col("panel").isin("posted", "published", "processed", "threshold")).count() == 0
+    card = spark.read.parquet(os.path.join(out, "scorecard")).first()
+    assert (card.unposted_above, card.posted_above, card.below, card.above_threshold_pct) == (0, 0, 0, 100.0)
+    assert spark.read.parquet(os.path.join(out, "above_sample")).count() == 0
+    assert spark.read.parquet(os.path.join(out, "histogram")).count() == 0
