@@ -141,7 +141,8 @@ def events_by_creation_day(articles: DataFrame, as_of=None, days: int = 45, proj
 
 
 def approx_events_by_creation_day(articles: DataFrame, as_of=None, days: int = 45,
-                                  project_id: int | None = None, rsd: float = 0.01) -> DataFrame:
+                                  project_id: int | None = None, rsd: float = 0.01,
+                                  by_project: bool = False) -> DataFrame:
     """events_by_creation_day with a HyperLogLog++ estimate per day.
 
     Each group keeps a fixed-size sketch instead of shuffling every
@@ -150,10 +151,9 @@ def approx_events_by_creation_day(articles: DataFrame, as_of=None, days: int = 4
     articles all lack an event is exactly 0.
     """
     scoped = articles.where(article_predicate("created_at", as_of, days, project_id))
-    counts = scoped.groupBy(day_of("created_at").alias("day")).agg(
-        F.approx_count_distinct("article_event_id", rsd).alias("unique_event_count")
-    )
-    return counts.orderBy(F.desc("day"))
+    keys = (["project_id"] if by_project else []) + [day_of("created_at").alias("day")]
+    counts = scoped.groupBy(*keys).agg(F.approx_count_distinct("article_event_id", rsd).alias("unique_event_count"))
+    return counts if by_project else counts.orderBy(F.desc("day"))
 
 
 def fill_calendar(sparse: DataFrame, as_of=None, series_col: str | None = None,

@@ -25,9 +25,18 @@ def _recent(events: DataFrame, as_of, days: int, project_id: int | None) -> Data
     return events.where(in_window("updated_at", as_of, days) & equals_if_given("project_id", project_id))
 
 
-def relevance_counts(events: DataFrame, as_of=None, days: int = 45, project_id: int | None = None) -> DataFrame:
-    """One row (yes_count, no_count, null_count) over events updated in the window; zeros when none."""
-    counts = _recent(events, as_of, days, project_id).agg(*_verdict_counts())
+def relevance_counts(events: DataFrame, as_of=None, days: int = 45, project_id: int | None = None,
+                     by_project: bool = False) -> DataFrame:
+    """One row (yes_count, no_count, null_count) over events updated in the window; zeros when none.
+
+    With by_project, one row per project that has kept events (see
+    relevance_by_project for every catalog project, zeros included).
+    """
+    recent = _recent(events, as_of, days, project_id)
+    if by_project:
+        counts = recent.groupBy("project_id").agg(*_verdict_counts())
+        return counts.select("project_id", *[F.col(c).cast("long").alias(c) for c in _COUNTS])
+    counts = recent.agg(*_verdict_counts())
     return counts.select(*[F.col(c).cast("long").alias(c) for c in _COUNTS])
 
 

@@ -183,3 +183,18 @@ def test_project_report_for_a_project_without_stories(spark, sf001, scratch):
     assert (card.unposted_above, card.posted_above, card.below, card.above_threshold_pct) == (0, 0, 0, 100.0)
     assert spark.read.parquet(os.path.join(out, "above_sample")).count() == 0
     assert spark.read.parquet(os.path.join(out, "histogram")).count() == 0
+
+
+def test_more_by_project_forms(spark, sf001):
+    from newsfunnel.operators import relevance
+
+    events = jobs._events(spark, sf001)
+    by = {r.project_id: tuple(r)[1:] for r in relevance.relevance_counts(events, jobs.DEFAULT_AS_OF, by_project=True)
+          .collect()}
+    for pid in list(by)[:3]:
+        assert by[pid] == tuple(relevance.relevance_counts(events, jobs.DEFAULT_AS_OF, project_id=pid).first())
+    articles = jobs._articles(spark, sf001)
+    approx = daily.approx_events_by_creation_day(articles, jobs.DEFAULT_AS_OF, by_project=True)
+    exact = daily.events_by_creation_day(articles, jobs.DEFAULT_AS_OF, by_project=True)
+    assert approx.select("project_id", "day").subtract(exact.select("project_id", "day")).count() == 0
+    assert approx.count() == exact.count()
