@@ -236,15 +236,24 @@ def overview_stream(spark, tables_dir, out_dir, max_files_per_trigger=None):
         spark.read.parquet(os.path.join(event_out, "result")))
 
 
-def story_dedupe_stream(spark, tables_dir, out_dir, max_files_per_trigger=None, available_now=True):
-    """Append each story once to `out_dir/stories` (exactly once through the file sink's log)."""
+def start_story_dedupe(spark, tables_dir, out_dir, max_files_per_trigger=None, available_now=True,
+                       processing_time: str = "1 minute") -> StreamingQuery:
+    """Start appending each story once to `out_dir/stories` (exactly once through the file sink's log).
+
+    With available_now the query stops when the files present are done;
+    otherwise it keeps checking for new files every `processing_time`.
+    """
     stream = table_stream(spark, tables_dir, "stories", schemas.STORIES, max_files_per_trigger)
-    target = os.path.join(out_dir, "stories")
     writer = stream.dropDuplicates(["stories_id"]).writeStream.outputMode("append").format("parquet").option(
-        "path", target).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    writer.start().awaitTermination()
-    return spark.read.parquet(target).select(*schemas.STORIES.fieldNames())
+        "path", os.path.join(out_dir, "stories")).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def story_dedupe_stream(spark, tables_dir, out_dir, max_files_per_trigger=None):
+    """Append the stories present now to the clean table and return the table."""
+    start_story_dedupe(spark, tables_dir, out_dir, max_files_per_trigger).awaitTermination()
+    return spark.read.parquet(os.path.join(out_dir, "stories")).select(*schemas.STORIES.fieldNames())
 
 
 # Counters that can run continuously: name -> (table, schema, counts builder, finish step).
