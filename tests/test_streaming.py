@@ -144,3 +144,21 @@ def test_bounded_state_counter_is_exact_within_its_lateness(spark, sf0001, scrat
     result = spark.read.parquet(os.path.join(out, "result"))
     sql = reference_sql()["stream_daily_by_platform"]
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "bounded-state counter")
+
+
+def test_long_running_story_dedupe_appends_each_story_once(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    folder = os.path.join(tables, "stories.parquet")
+    rest = split_table(os.path.join(sf0001, "stories.parquet"), folder, parts=3, first=1)
+    out = os.path.join(scratch, "out")
+    query = streams.start_story_dedupe(spark, tables, out, max_files_per_trigger=1, available_now=False,
+                                       processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        write_rest(folder, rest)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = spark.read.parquet(os.path.join(out, "stories")).select(*streams.schemas.STORIES.fieldNames())
+    sql = reference_sql()["stream_story_dedupe"]
+    assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "long-running dedupe")
