@@ -223,3 +223,27 @@ def test_relevance_share_matches_brute_force(spark):
         got = {r.category: (r["count"], r.percentage)
                for r in relevance.relevance_share(df, AS_OF, project_id=pid).collect()}
         assert got == {c: (n, 100.0 * n / total if total else None) for c, n in counts.items()}
+
+
+def test_score_histograms_match_brute_force(spark):
+    from decimal import ROUND_HALF_UP
+
+    from newsfunnel.operators import scores
+
+    rows = random_stories(random.Random(55), 500)
+    df = spark.createDataFrame(rows, schemas.STORIES).repartition(3)
+    unique = {r[0]: r for r in rows}.values()
+
+    def bin_of(x: float) -> float:
+        d = Decimal(repr(x))
+        if d != 0:
+            d = d.quantize(Decimal(1).scaleb(d.adjusted() - 14), rounding=ROUND_HALF_UP)
+        return float(d.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+    expected = {}
+    for r in unique:
+        if r[4] is not None:
+            key = (r[1], bin_of(r[4]))
+            expected[key] = expected.get(key, 0) + 1
+    got = {(r.project_id, r.value): r.frequency for r in scores.score_histogram_by_project(df).collect()}
+    assert got == expected
