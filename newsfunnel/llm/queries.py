@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsfunnel.llm import bpe, fingerprints, language, neighbours, packing, sharding, toxicity, warc
+from newsfunnel.llm import bpe, fingerprints, language, neighbours, packing, repeats, sharding, toxicity, warc
 from newsfunnel.llm.common import fold, stored
 from newsfunnel.session import run_dir
 
@@ -92,3 +92,9 @@ def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = Non
     pages = stored(warc.mark_revisits(read(spark, tables_dir, "pages")), "pages")
     return warc.read_archives(warc.write_archives(pages, folder), folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the 13-word passages that a document with a smaller id holds too."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
