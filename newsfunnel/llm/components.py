@@ -1,0 +1,41 @@
+"""Connected components of a table of links, without gathering them anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsfunnel.llm.common import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node in `links` (columns a and b, longs); root is the smallest node of its component.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours to its smallest one, then does the same with its smaller
+    neighbours.  Each turn the components become flatter, so a few turns do
+    for long chains too.
+    """
+    links = stored(_pointed(links), "links")
+    state = _state(links)
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        wide = _pointed(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        least = wide.groupBy("a").agg(F.min("b").alias("least"))
+        narrow = wide.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = stored(_pointed(narrow.unionByName(least.select("a", F.col("least").alias("b")))), "links")
+        now = _state(links)
+        if now == state:
+            roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
+        state = now
+
+
+def _pointed(links: DataFrame) -> DataFrame:
+    """Distinct links from the larger node (a) to the smaller (b)."""
+    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsfunnel.llm import bpe, fingerprints, language, neighbours, packing, repeats, sharding, toxicity, warc
+from newsfunnel.llm import bpe, copies, fingerprints, language, neighbours, packing, repeats, sharding, toxicity, warc
 from newsfunnel.llm.common import fold, stored
 from newsfunnel.session import run_dir
 
@@ -98,3 +98,8 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the 13-word passages that a document with a smaller id holds too."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to: sets of 4-word runs that overlap by 85 percent."""
+    return copies.link_near_copies(read(spark, tables_dir, "documents"), shingle_words=4, percent=85)

@@ -18,17 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from newsfunnel.llm.common import stored
-from newsfunnel.llm.words import HashedWords, mixed, packed_text, unpacked
-
-SLICE_CELLS = 1 << 22
-TEXTS_AT_ONCE = 1000
-_ROWS_HELD = 4_000_000
+from newsfunnel.llm.sketch import TEXTS_AT_ONCE, Levels, cells_for, count_hashes
+from newsfunnel.llm.words import HashedWords, packed_text, unpacked
 
 
 def leaders(words: HashedWords, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,68 +38,15 @@ def leaders(words: HashedWords, window: int) -> tuple[np.ndarray, np.ndarray, np
     return text, place, least
 
 
-def cells_of(leader: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two cells that count a leader."""
-    return leader % np.uint64(cells), mixed(leader) % np.uint64(cells)
-
+def leader_hashes(texts: list[str | None], window: int) -> np.ndarray:
+    """The leaders in some texts; windows in a row that share theirs count it once."""
+    _, place, leader = leaders(HashedWords(texts), window)
+    return leader[(np.append(True, leader[1:] != leader[:-1]) | (place == 0))[:len(leader)]]
 
-def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
-    """Bitmap of the cells whose count over all documents is two or more.
-
-    Partitions send the cells they hit in slices of the sketch; every slice is
-    merged by one task, and the driver joins the slices: cells / 8 bytes.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                words = HashedWords(batch.column(0).slice(start, TEXTS_AT_ONCE).to_pylist())
-                text, place, leader = leaders(words, window)
-                if len(leader):
-                    new = np.append(True, leader[1:] != leader[:-1]) | (place == 0)
-                    held += cells_of(leader[new], cells)
-                    rows += 2 * int(new.sum())
-                if rows >= _ROWS_HELD:
-                    yield _slices(held)
-                    held, rows = [], 0
-        if held:
-            yield _slices(held)
-
-    def merge(table: pa.Table) -> pa.Table:
-        once, twice = np.zeros(SLICE_CELLS, bool), np.zeros(SLICE_CELLS, bool)
-        for data in table["hits"]:
-            hits = np.cumsum(np.frombuffer(zstandard.decompress(data.as_py()), np.uint32), dtype=np.uint32)
-            cell, again = hits >> 1, (hits & 1).astype(bool)
-            twice[cell[again | once[cell]]] = True
-            once[cell] = True
-        return pa.table({"slice": table["slice"].slice(0, 1), "bits": pa.array([np.packbits(twice, bitorder="little").tobytes()])})
-
-    merged = (docs.select("text").mapInArrow(count, "slice int, hits binary")
-              .groupBy("slice").applyInArrow(merge, "slice int, bits binary").collect())
-    found = np.zeros((-(-cells // SLICE_CELLS), SLICE_CELLS // 8), np.uint8)
-    for row in merged:
-        found[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
-    return found.reshape(-1)
-
-
-def _slices(held: list[np.ndarray]) -> pa.RecordBatch:
-    """Sorted cells with a mark for those hit more than once, as compressed differences per slice."""
-    cell, times = np.unique(np.concatenate(held), return_counts=True)
-    which = (cell // np.uint64(SLICE_CELLS)).astype(np.int32)
-    hits = ((cell % np.uint64(SLICE_CELLS)).astype(np.uint32) << 1) | (times > 1)
-    slices, first = np.unique(which, return_index=True)
-    tool = zstandard.ZstdCompressor(level=1)
-    packed = [tool.compress(np.diff(own, prepend=np.uint32(0)).astype(np.uint32).tobytes()) for own in np.split(hits, first[1:])]
-    return pa.RecordBatch.from_arrays([pa.array(slices, pa.int32()), pa.array(packed, pa.binary())], names=["slice", "hits"])
-
-
-def likely_repeated(docs: DataFrame, window: int, cells: int, bitmap: np.ndarray) -> DataFrame:
+def likely_repeated(docs: DataFrame, window: int, counts: Levels) -> DataFrame:
     """(window, doc_id, version, place) of every window that the sketch counts twice or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def hit(cell: np.ndarray) -> np.ndarray:
-        return (shared.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,8 +54,7 @@ def likely_repeated(docs: DataFrame, window: int, cells: int, bitmap: np.ndarray
                 part = batch.slice(start, TEXTS_AT_ONCE)
                 words = HashedWords(part.column(2).to_pylist())
                 text, place, leader = leaders(words, window)
-                first, second = cells_of(leader, cells)
-                kept = np.flatnonzero(hit(first) & hit(second))
+                kept = np.flatnonzero(shared.value.of(leader))
                 text, place = text[kept], place[kept]
                 rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
@@ -139,9 +81,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, m
     """
     kept = [c for c in docs.columns if c not in ("text", "kept_text", "n_words", "n_removed")]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    cells = int(min(max_cells, max(SLICE_CELLS, size // bytes_per_cell)))
-    windows = stored(likely_repeated(rows, window, cells, repeated_cells(rows, window, cells)), "windows")
+    counts = count_hashes(rows, lambda texts: leader_hashes(texts, window), cells_for(rows, bytes_per_cell, max_cells))
+    windows = stored(likely_repeated(rows, window, counts), "windows")
     first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("last > first").select("window", "first"))
     places = (windows.join(first, "window").where("doc_id > first")

@@ -15,11 +15,13 @@ _STEP = 0x9E3779B97F4A7C15
 class HashedWords:
     """The words of several texts as one array of 64-bit hashes.
 
-    Words are separated by the ASCII blanks (space and U+0009 to U+000D).
+    Words are separated by the ASCII blanks (space and U+0009 to U+000D).  With
+    `fold_case` the letters A to Z count as a to z.
     """
 
-    def __init__(self, texts: list[str | None]):
-        words = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts]
+    def __init__(self, texts: list[str | None], fold_case: bool = False):
+        data = [(t or "").encode("utf-8") for t in texts]
+        words = [(d.lower() if fold_case else d).split() for d in data]
         self.counts = np.array([len(w) for w in words], np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.counts)[:-1]]).astype(np.int64) if len(words) else self.counts
         self.hashes = np.fromiter((h for own in words for h in map(xxhash.xxh3_64_intdigest, own)),
