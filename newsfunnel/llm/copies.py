@@ -47,7 +47,7 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
 
 
 def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFrame:
-    """(doc_id, node, n, matchable, place, prefix, shingles) per document.
+    """(doc_id, version, node, n, matchable, place, prefix, shingles) per document.
 
     `node` identifies the set, `n` is its size, `matchable` how many of its
     shingles may occur elsewhere.  `prefix` holds those of them that lie in the
@@ -62,7 +62,7 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFr
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
                 rows = []
-                for own in shingle_sets(part.column(1).to_pylist(), size):
+                for own in shingle_sets(part.column(2).to_pylist(), size):
                     level = rarity.of(own)
                     length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                     order = np.lexsort((own, level))[:length]
@@ -73,11 +73,11 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFr
                 columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                    names=["doc_id", "node", "n", "matchable", "place", "prefix", "shingles"])
+                    [part.column(0), part.column(1), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                    names=["doc_id", "version", "node", "n", "matchable", "place", "prefix", "shingles"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id long, node long, n long, matchable long, place long, prefix array<long>, shingles binary"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
+            .mapInArrow(run, "doc_id long, version int, node long, n long, matchable long, place long, prefix array<long>, shingles binary"))
 
 
 def may_link(percent: int, a: str, b: str) -> Column:
@@ -108,13 +108,15 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bytes_per_cell: float = 4,
                      max_cells: int = 1 << 31) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of `docs`.
+    """(doc_id, n_shingles, component_id, version, component) for every row of `docs`.
 
     Documents link when `percent` of the union of their shingle sets is common
     to both; component_id is the smallest doc_id reachable by links, the
     document's own included.  NULL and blank texts link with nothing.  Rows
     that share a doc_id are separate documents; a NULL doc_id links others but
     is never a component_id, unless there is no other: then that is NULL.
+    `version` is a hash of the text, which tells rows with one doc_id apart, and
+    `component` names the group, also where doc_ids repeat (NULL: no words).
     """
     texts = docs.select("doc_id", "text")
 
@@ -141,9 +143,10 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     held = found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
     grouped = (held.join(components(links), "node", "left").where("docs > 1 or root is not null")
                .select("node", "first", F.coalesce("root", "node").alias("root")))
-    names = grouped.groupBy("root").agg(F.min("first").alias("component"))
-    return (found.select("doc_id", "node", "n").join(grouped.join(names, "root").select("node", "component"), "node", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
+    names = grouped.groupBy("root").agg(F.min("first").alias("least"))
+    return (found.select("doc_id", "version", "node", "n").join(grouped.join(names, "root"), "node", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"),
+                    "version", F.coalesce("root", "node").alias("component")))
 
 
 def _pairs(met: DataFrame, percent: int) -> DataFrame:

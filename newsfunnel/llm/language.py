@@ -11,17 +11,25 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 UNDETERMINED = "und"
 CHUNK_BYTES = 4096
-LEVEL = 3
-_LETTER = re.compile(r"[^\W\d_]")
+DICTIONARY_BYTES = 128 << 10
+LEVEL = 5
+#: Texts that compress to fewer bytes are too short for a margin to mean anything.
+SHORT_BYTES = 200
+_OTHERS = re.compile(r"[\W\d_]+")
+
+
+def letters_of(text: str) -> str:
+    """The lower-case words of a text, without digits and signs, each after one space."""
+    return _OTHERS.sub(" ", text.lower())
 
 
 def sample_texts(labelled: DataFrame, per_language: int = 300, excerpt: int = 1000) -> dict[str, list[str]]:
@@ -70,54 +78,54 @@ class CompressionClassifier:
     @classmethod
     def _of(cls, texts: dict[str, list[str]]) -> CompressionClassifier:
         # All dictionaries get the same length, or longer ones would win by size alone.
-        joined = {lang: "\n".join(own).lower().encode() for lang, own in sorted(texts.items())}
-        size = min((len(b) for b in joined.values()), default=0)
+        joined = {lang: letters_of("\n".join(own)).encode() for lang, own in sorted(texts.items())}
+        size = min([DICTIONARY_BYTES, *map(len, joined.values())])
         return cls({lang: b[:max(size, 8)] for lang, b in joined.items()})
 
-    def sizes(self, text: str) -> dict[str, int]:
-        """Compressed bytes of the whole text with each language's dictionary."""
+    def _compile(self) -> dict[str, zstandard.ZstdCompressor]:
+        found = {}
+        for lang, content in self.dictionaries.items():
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(level=LEVEL)
+            found[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
+        return found
+
+    def sizes(self, letters: str) -> dict[str, int]:
+        """Compressed bytes of a whole text, reduced to its letters, with each language's dictionary."""
         if self._compressors is None:
-            self._compressors = {
-                lang: zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-                    content, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-                for lang, content in self.dictionaries.items()}
-        data = text.lower().encode("utf-8", "surrogatepass")
+            self._compressors = self._compile()
+        data = letters.encode()
         chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
         return {lang: sum(len(c.compress(chunk)) for chunk in chunks) for lang, c in self._compressors.items()}
 
-    def classify(self, text: str | None) -> tuple[str, float, float]:
-        """(language, score, margin): score in [0, 1], margin as a share of the smallest size.
+    def classify(self, text: str | None, min_margin: float = 0.0) -> tuple[str, float, float, bool]:
+        """(language, score, margin, accepted).
 
-        Ties go to the first language in alphabetical order.  NULL, or a text
-        without letters, is `und` with score 0.
+        The score lies in [0, 1].  The margin is how much larger the runner-up
+        is, as a share of the smallest size; ties go to the first language in
+        alphabetical order.  A guess is accepted if its margin reaches
+        `min_margin` or the text is short.  NULL, or a text without letters, is
+        `und`: score 0, not accepted.
         """
-        if not text or not self.dictionaries or not _LETTER.search(text):
-            return UNDETERMINED, 0.0, 0.0
-        sizes = sorted((size, lang) for lang, size in self.sizes(text).items())
+        letters = letters_of(text or "")
+        if not letters.strip() or not self.dictionaries:
+            return UNDETERMINED, 0.0, 0.0, False
+        sizes = sorted((size, lang) for lang, size in self.sizes(letters).items())
         best, lang = sizes[0]
         margin = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
-        return lang, 1.0 / sum(math.exp(min(0.0, 0.25 * (best - size))) for size, _ in sizes), margin
+        score = 1.0 / sum(math.exp(0.25 * max(best - size, -1000)) for size, _ in sizes)
+        return lang, score, margin, margin >= min_margin or best < SHORT_BYTES
 
 
-def identify(docs: DataFrame, model: CompressionClassifier, min_margin: float = 0.0) -> DataFrame:
-    """(doc_id, lang_pred, score, margin, accepted) for every row of `docs`.
+def guesses(spark: SparkSession, model: CompressionClassifier, text: str | Column = "text", min_margin: float = 0.0005) -> Column:
+    """A struct column for each text: lang_pred, score, margin, accepted."""
+    shared = spark.sparkContext.broadcast(model)
+    fields = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("margin", pa.float64()), ("accepted", pa.bool_())])
 
-    A guess is accepted when the runner-up's size exceeds the smallest by
-    more than `min_margin` of it, or when a text is too short to tell
-    languages apart at all (all sizes equal).  `und` is never accepted.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classifier = shared.value
-        for batch in batches:
-            found = [classifier.classify(t.as_py()) for t in batch.column(1)]
-            langs, scores, margins = map(list, zip(*found, strict=True)) if found else ([], [], [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(margins, pa.float64())],
-                names=["doc_id", "lang_pred", "score", "margin"])
-
-    known = F.col("lang_pred") != UNDETERMINED
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(guess, "doc_id long, lang_pred string, score double, margin double")
-            .withColumn("accepted", known & ((F.col("margin") >= min_margin) | (F.col("margin") == 0))))
+    @arrow_udf("struct<lang_pred:string,score:double,margin:double,accepted:boolean>")
+    def guess(texts: pa.Array) -> pa.Array:
+        found = [shared.value.classify(t.as_py(), min_margin) for t in texts]
+        columns = list(zip(*found, strict=True)) if found else [[]] * 4
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields, strict=True)], fields=list(fields))
+
+    return guess(text)

@@ -46,8 +46,8 @@ def score_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.7)
     docs = read(spark, tables_dir, "documents")
     held_out = fold("doc_id", 3) == 1
     index = toxicity.fit(docs.where(~held_out), read(spark, tables_dir, "labels").where(~held_out))
-    return toxicity.score_texts(docs, index).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence")
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.scores(spark, index).alias("found")).select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= threshold).cast("int").alias("predicted"), "found.evidence")
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -76,8 +76,8 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     held_out = fold("doc_id", 4) == 2
     model = language.CompressionClassifier.train(language.sample_texts(docs.where(~held_out)))
-    return language.identify(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin", "accepted")
+    return docs.select("doc_id", held_out.alias("held_out"), language.guesses(spark, model).alias("guess")).select(
+        "doc_id", "held_out", "guess.*")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:

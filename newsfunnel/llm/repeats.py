@@ -66,14 +66,16 @@ def likely_repeated(docs: DataFrame, window: int, counts: Levels) -> DataFrame:
             .mapInArrow(run, "window long, doc_id long, version int, place int"))
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, max_cells: int = 1 << 31) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, max_cells: int = 1 << 31,
+                   keep_layout: bool = False) -> DataFrame:
     """`docs` without `text`, plus kept_text, n_words and n_removed.
 
     A word goes when a window over it also starts in a document with a smaller
     doc_id; windows are judged on the input.  kept_text joins the other words
     by one space.  NULL texts have no words; a row without a doc_id keeps all
     its words and takes none from others; rows that share a doc_id do not
-    affect each other.
+    affect each other.  With `keep_layout` a text that loses nothing stays as it
+    is, line breaks included.
 
     The sketch has one cell per `bytes_per_cell` bytes of text and at most
     `max_cells`.  Beyond that its counts get looser, which sends more windows to
@@ -100,7 +102,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, m
                 covered[at + window] -= 1
             gone = np.cumsum(covered)[:-1] > 0
             left = [w for w, g in zip(words, gone.tolist(), strict=True) if not g] if own.is_valid else words
-            out.append({"kept_text": b" ".join(left).decode(), "n_words": len(words), "n_removed": len(words) - len(left)})
+            whole = keep_layout and len(left) == len(words)
+            out.append({"kept_text": text if whole else b" ".join(left).decode(), "n_words": len(words), "n_removed": len(words) - len(left)})
         return pa.array(out, pa.struct([("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
     whole = docs.select(*kept, F.col("doc_id").cast("long").alias("_id"), F.hash("text").alias("_version"),

@@ -18,8 +18,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+
+from newsfunnel.llm.common import stored
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 STEM = 5
@@ -178,8 +181,6 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
     Examples without any telling term share one score: their toxic share.
     Without toxic (or without other) examples every text scores the plain share.
     """
-    from newsfunnel.llm.common import stored
-
     counts = stored(term_counts(labelled_sample(docs, labels, max_examples)), "toxicity_examples")
     held = telling_terms(counts, max_terms, min_z, min_lift)
     totals = counts.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
@@ -203,20 +204,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_term
     return index
 
 
-def score_texts(docs: DataFrame, index: ToxicityIndex) -> DataFrame:
-    """(doc_id, score, evidence) for every row; NULL and empty texts get the score of texts without telling terms.
+def scores(spark: SparkSession, index: ToxicityIndex, text: str | Column = "text") -> Column:
+    """A struct column for each text: score, the chance that it is toxic, and evidence.
 
-    `evidence` holds the ids of the labelled examples that voted, nearest first.
+    `evidence` holds the ids of the labelled examples that voted, nearest
+    first.  NULL and empty texts score like texts without telling terms.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = spark.sparkContext.broadcast(index)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            found = [model.score(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.float64()),
-                 pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"])
+    @arrow_udf("struct<score:double,evidence:array<long>>")
+    def score(texts: pa.Array) -> pa.Array:
+        found = [shared.value.score(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()),
+                                           pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["score", "evidence"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, score double, evidence array<long>"))
+    return score(text)
