@@ -25,14 +25,26 @@ from pyspark.sql.functions import arrow_udf
 from newsfunnel.llm.common import stored
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-STEM = 5
+STEMS = (5, 7)
 BLOCK = 64
 _MEMO_ENTRIES = 200_000
 
 
-def stems(text: str | None) -> list[str]:
-    """The terms of a whole text: its lower-case words, cut to their first letters so that endings don't matter."""
-    return [word[:STEM] for word in _LETTERS.findall((text or "").lower())]
+def words_of(text: str | None) -> list[str]:
+    return _LETTERS.findall((text or "").lower())
+
+
+def terms_of(word: str) -> list[str]:
+    """The terms that a word stands for: itself, and its starts, which outlast its endings."""
+    return [word, *(word[:n] + "-" for n in STEMS if len(word) > n)]
+
+
+def _counted(words: list[str]) -> Counter[str]:
+    counts: Counter[str] = Counter()
+    for word, times in Counter(words).items():
+        for term in terms_of(word):
+            counts[term] += times
+    return counts
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -51,7 +63,7 @@ def term_counts(sample: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [list(Counter(stems(t.as_py())).items()) for t in batch.column(1)]
+            counts = [list(_counted(words_of(t.as_py())).items()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(counts, pa.map_(pa.string(), pa.int32()))],
                 names=["doc_id", "toxic", "terms"])
@@ -81,6 +93,23 @@ def telling_terms(counts: DataFrame, max_terms: int, min_z: float, min_lift: flo
     return {r["term"]: r["held"] for r in rows}
 
 
+class TellingTerms(dict):
+    """word -> those of its terms that are in the index."""
+
+    def __init__(self, idf: dict[str, float]):
+        super().__init__()
+        self.idf = idf
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        if len(self) >= 5 * _MEMO_ENTRIES:
+            self.clear()
+        found = self[word] = tuple(t for t in terms_of(word) if t in self.idf)
+        return found
+
+    def __reduce__(self):
+        return TellingTerms, (self.idf,)
+
+
 @dataclass
 class ToxicityIndex:
     """Labelled examples in a block-max inverted index, with the fitted score curve."""
@@ -106,6 +135,7 @@ class ToxicityIndex:
                 slots.append(row % BLOCK)
                 weights.append(weight)
                 self.block_max[t, b] = max(self.block_max[t, b], weight)
+        self._telling = TellingTerms(self.idf)
         self.postings = {key: (np.array(s), np.array(w)) for key, (s, w) in held.items()}
 
     def vector(self, counts: dict[str, int]) -> dict[str, float]:
@@ -159,7 +189,7 @@ class ToxicityIndex:
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """(probability of being toxic, ids of the examples that voted) for a whole text."""
-        counts = Counter(w for w in stems(text) if w in self.idf)
+        counts = Counter(t for found in filter(None, map(self._telling.__getitem__, words_of(text))) for t in found)
         if not counts:
             return self.empty_score, []
         key = tuple(sorted(counts.items()))
@@ -171,11 +201,11 @@ class ToxicityIndex:
         return self._memo[key]
 
     def __getstate__(self):
-        return {**self.__dict__, "_memo": {}}
+        return {**self.__dict__, "_memo": {}, "_telling": TellingTerms(self.idf)}
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000,
-        min_z: float = 6.0, min_lift: float = 3.0, k: int = 15) -> ToxicityIndex:
+        min_z: float = 6.0, min_lift: float = 8.0, k: int = 15) -> ToxicityIndex:
     """Learn from at most `max_examples` labelled rows of `docs`.
 
     Examples without any telling term share one score: their toxic share.
