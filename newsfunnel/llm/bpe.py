@@ -116,25 +116,44 @@ class TokenAutomaton:
         return sizes[0], sizes[1]
 
     def encode_word(self, word: bytes) -> list[int]:
-        """Token ids of one pre-split word: the accepted path over its bytes."""
-        end = len(word)
-        last: list[int] = [-1] * (end + 1)
-        ids, starts, label = self.ids, self.starts, self.label
-        for at in range(end):
-            row = self.allowed[self.state[last[at]]] if at else None
-            for to in range(at + 1, end + 1):
-                part = word[at:to]
-                if part not in starts:
+        """Token ids of one pre-split word: the only accepted path over its bytes.
+
+        Longer arcs are tried first.  A state from which a place leads nowhere
+        is remembered, so no place is tried twice from one state.
+        """
+        ids, state, label, allowed = self.ids, self.state, self.label, self.allowed
+        path, at, end, row, dead = [], 0, len(word), None, set()
+        to = self._reach(word, 0)
+        while at < end:
+            while to > at:
+                token = ids.get(word[at:to])
+                if token is not None and (row is None or row[label[token] >> 3] >> (label[token] & 7) & 1) and (
+                        not dead or (to, state[token]) not in dead):
                     break
-                token = ids.get(part)
-                if token is not None and last[to] < 0 and (
-                        row is None or row[label[token] >> 3] >> (label[token] & 7) & 1):
-                    last[to] = token
-        path = []
-        while end:
-            path.append(last[end])
-            end -= len(self.labels[last[end]])
-        return path[::-1]
+                to -= 1
+            else:
+                if not path:
+                    raise ValueError(f"the vocabulary has no tokens for {word!r}")
+                last = path.pop()
+                dead.add((at, state[last]))
+                to = at - 1
+                at -= len(self.labels[last])
+                row = allowed[state[path[-1]]] if path else None
+                continue
+            path.append(token)
+            row = allowed[state[token]]
+            at = to
+            to = self._reach(word, at)
+        return path
+
+    def _reach(self, word: bytes, at: int) -> int:
+        """An end that no token starting at `at` goes beyond."""
+        to = len(word)
+        if to - at > 16:
+            to = at + 1
+            while to < len(word) and word[at:to + 1] in self.starts:
+                to += 1
+        return to
 
     def _part(self, text: str) -> bytes:
         """Ids of a stretch that no token crosses, as 32-bit integers."""

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from newsfunnel.llm.common import scale, stored, text_or_empty, worker_object
 
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 1_000_000
+_SIGNS = ".,;:!?"
+_TEXTS_AT_ONCE = 500
 
 
 class RoomTree:
@@ -68,16 +70,22 @@ class WordMemo(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self})
-        if new:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text.  The tokenizer only sees the words that are new."""
+        # Lower-casing first is only safe without letters that combine.
+        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        new = {w for words in split for w in words if w not in self}
+        if new and len(self) + len(new) > _MEMO_ENTRIES:
+            self.clear()
+            new = {w for words in split for w in words}
+        # A word and the signs behind it are always separate tokens.
+        cut = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(_SIGNS)) != w and stem.isalpha()}
+        parts = list({p for pair in cut.values() for p in pair if p not in self} | new - cut.keys())
+        for word, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, signs) in cut.items():
+            self[word] = self[stem] + self[signs]
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
@@ -91,10 +99,10 @@ def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, capacity: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = worker_object(("words", zlib.crc32(shared.value.encode())), lambda: WordMemo(shared.value))
-        for batch in batches:
+        for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, _TEXTS_AT_ONCE)):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = memo.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), memo.encode(batch.column(1).to_pylist()), strict=True):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start:4 * (start + capacity)]
