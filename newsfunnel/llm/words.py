@@ -30,7 +30,7 @@ class HashedWords:
     def runs(self, length: int) -> np.ndarray:
         """Hash of the `length` words from each word on; runs that leave their text or the array are meaningless."""
         found = np.zeros(len(self.hashes), np.uint64)
-        for step in range(length):
+        for step in range(min(length, len(found))):
             found[:len(found) - step] += self.hashes[step:] * np.uint64(pow(_STEP, step + 1, 1 << 64))
         return mixed(found)
 
