@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from newsfunnel.llm.common import stored
 from newsfunnel.llm.sketch import TEXTS_AT_ONCE, Levels, cells_for, count_hashes
 from newsfunnel.llm.words import HashedWords, packed_text, unpacked
 
@@ -84,7 +83,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, m
     kept = [c for c in docs.columns if c not in ("text", "kept_text", "n_words", "n_removed")]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
     counts = count_hashes(rows, lambda texts: leader_hashes(texts, window), cells_for(rows, bytes_per_cell, max_cells))
-    windows = stored(likely_repeated(rows, window, counts), "windows")
+    # Read twice below: finding these rows again is cheaper than the disk to store them.
+    windows = likely_repeated(rows, window, counts)
     first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("last > first").select("window", "first"))
     places = (windows.join(first, "window").where("doc_id > first")
