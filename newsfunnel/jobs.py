@@ -457,10 +457,10 @@ def merge_catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest and export
 
 def _ordered(df: DataFrame, schema) -> DataFrame:
-    """The schema's columns with their declared types (partition folders read back as int)."""
+    """The schema's columns with their declared types (partition folders read back as int), then any others."""
     from newsfunnel.sources.tables import conform
 
-    return conform(df, schema, keep_extra=False)
+    return conform(df, schema, keep_extra=True)
 
 
 def ingest_stories(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:

@@ -73,17 +73,19 @@ def delivery_counts(stories: DataFrame, project_id: int | None = None, days: int
 def unposted_above_count(stories: DataFrame, project_id: int | None = None, days: int | None = None,
                          as_of=None, window_col: str = "processed_date") -> DataFrame:
     """Delivery backlog: above-threshold stories never posted (optionally within a look-back window)."""
-    return delivery_counts(stories, project_id, days, as_of, window_col).select("unposted_above")
+    waiting = stories.where(F.col("above_threshold") & F.col("posted_date").isNull())
+    return delivery_counts(waiting, project_id, days, as_of, window_col).select("unposted_above")
 
 
 def posted_above_count(stories: DataFrame, project_id: int | None = None) -> DataFrame:
     """Above-threshold stories that were posted."""
-    return delivery_counts(stories, project_id).select("posted_above")
+    posted = stories.where(F.col("above_threshold") & F.col("posted_date").isNotNull())
+    return delivery_counts(posted, project_id).select("posted_above")
 
 
 def below_count(stories: DataFrame, project_id: int | None = None) -> DataFrame:
     """Below-threshold stories, posted or not."""
-    return delivery_counts(stories, project_id).select("below")
+    return delivery_counts(stories.where(~F.col("above_threshold")), project_id).select("below")
 
 
 def above_threshold_pct(stories: DataFrame, project_id: int | None = None) -> DataFrame:

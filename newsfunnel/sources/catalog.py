@@ -38,11 +38,23 @@ def _has_required_keys(objects: Column) -> Column:
     )
 
 
+def _is_json_array(body: str) -> Column:
+    """Whether a text is one JSON array and nothing else.
+
+    The parser stops behind the first value it finds, so the text is parsed
+    inside an object and inside an array: what follows it breaks one of them.
+    """
+    options = {"allowSingleQuotes": "false"}
+    in_object = F.from_json(F.concat(F.lit('{"d":'), body, F.lit("}")), "struct<d:array<string>>", options)["d"]
+    in_array = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<string>>", options)
+    return F.coalesce(in_object.isNotNull() & (F.size(in_array) == 1) & in_array[0].isNotNull(), F.lit(False))
+
+
 def _verdict_columns() -> list[Column]:
     """parses, object_count and accepted, computed from the fetch's own columns."""
-    length = F.json_array_length("body")
+    length = F.when(_is_json_array("body"), F.json_array_length("body"))
     objects = F.from_json("body", _OBJECTS)
-    all_objects = objects.isNotNull()
+    all_objects = objects.isNotNull() & F.forall(objects, lambda m: m.isNotNull())
     projects_ok = (length > 0) & all_objects & _has_required_keys(objects)
     accepted = (F.col("status") == 200) & length.isNotNull() & F.when(
         F.col("endpoint") == schemas.PROJECTS_ENDPOINT, projects_ok

@@ -150,3 +150,23 @@ def test_language_model_file(spark, scratch):
         f.write("[1, 2]")
     with pytest.raises(cat.CatalogError):
         cat.load_catalog_file(spark, bad, endpoint=schemas.LANGUAGE_MODELS_ENDPOINT)
+
+
+# Bodies made up for the test: one good array, then texts that only look like one.
+@pytest.mark.parametrize("body,parses,accepted", [
+    ('[{"id": 1, "name": "a"}]', True, True),
+    ("[]", True, True),
+    ('[{"id": 1}] <html>error</html>', False, False),
+    ('[{"id": 1}] [{"id": 2}]', False, False),
+    ('[{"id": 1}], [{"id": 2}]', False, False),
+    ("[{'id': 1}]", False, False),
+    ('[{"id": 1}] }', False, False),
+    ('[{"id": 1}]]', False, False),
+    ("[null]", True, False),
+    ("[1, 2]", True, False),
+    (None, False, False),
+])
+def test_only_whole_json_arrays_of_objects_pass(spark, body, parses, accepted):
+    fetch = spark.createDataFrame([(1, "language_models.json", 200, body)], "fetch_id long, endpoint string, status int, body string")
+    row = cat.audit_fetches(fetch.selectExpr("*", "timestamp_ntz'2024-01-01' as fetched_at")).first()
+    assert (row.parses, row.accepted) == (parses, accepted)
