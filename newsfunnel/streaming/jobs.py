@@ -3,8 +3,8 @@
 Each job reads its table folder as a file stream (oldest files first), drops
 repeated row keys with streaming deduplication state (a repeat is ignored
 however late it arrives), and maintains a grouped count in complete mode.
-Every micro-batch replaces the result table with the full current counts, so
-the table is always whole.  Progress and state live in the checkpoint
+Every micro-batch replaces the result table with the full current counts; if
+that write fails, the table is empty until the batch is run again.  Progress and state live in the checkpoint
 folder, so a stopped or failed job resumes where it left off without losing
 or double counting rows; a re-run micro-batch rewrites the same result.
 
