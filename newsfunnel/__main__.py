@@ -5,7 +5,7 @@ r"""Run one job from the command line and write its result.
         overview_report /data/monitoring /data/reports/overview
 
 The job reads the tables under TABLES_DIR (one `<table>.parquet` per table)
-and its result is written under OUTPUT (Parquet by default).  `--as-of`
+and its result is written to the new folder OUTPUT (Parquet by default).  `--as-of`
 sets the reporting date of jobs that take one, `--project` the project of
 single-project jobs.  Without OUTPUT the first rows are printed.
 """
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
             result = result.select(*[
                 F.to_json(f.name).alias(f.name) if f.dataType.typeName() in nested else F.col(f.name)
                 for f in result.schema.fields])
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.output)

@@ -2,15 +2,20 @@
 
 All event times are wall-clock `timestamp_ntz` values.  Window bounds are
 built as `timestamp_ntz` literals so that they never pick up the session time
-zone and so that Catalyst folds them into constants that reach the Parquet
-scan as pushed filters.
+zone.
+
+Spark does not skip Parquet row groups by zone-less timestamps, but it does by
+dates.  Ingested tables therefore hold the date of each time in a column of
+their own, which window filters test as well and which no result shows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DateLike = "dt.date | str"
@@ -44,25 +49,54 @@ def ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def window_start(as_of: dt.date | str | None, days: int) -> Column:
+def window_start(as_of: dt.date | str | None, days: int) -> dt.datetime:
     """Midnight of `as_of - days`: the inclusive lower bound of a look-back window."""
-    start = as_date(as_of) - dt.timedelta(days=int(days))
-    return ntz_literal(dt.datetime.combine(start, dt.time()))
+    return dt.datetime.combine(as_date(as_of) - dt.timedelta(days=int(days)), dt.time())
 
 
-def instant_before(now: dt.datetime | str | None, days: int) -> Column:
+def instant_before(now: dt.datetime | str | None, days: int) -> dt.datetime:
     """The instant `now - days` (not rounded to midnight)."""
-    return ntz_literal(as_datetime(now) - dt.timedelta(days=int(days)))
+    return as_datetime(now) - dt.timedelta(days=int(days))
+
+
+def _day_column(time_col: str) -> str:
+    return f"_{time_col}_day"
+
+
+def day_columns(df: DataFrame) -> list[str]:
+    """The columns of `df` that hold the date of one of its times, for row-group skipping."""
+    return [d for d in map(_day_column, df.columns) if d in df.columns]
+
+
+def with_day_columns(df: DataFrame) -> DataFrame:
+    """Add the date of every zone-less time, for window filters to skip row groups by."""
+    times = [f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp_ntz"]
+    return df.withColumns({_day_column(c): F.to_date(c) for c in times})
 
 
-def in_window(col: str | Column, as_of: dt.date | str | None, days: int) -> Column:
+def without_day_columns(df: DataFrame) -> DataFrame:
+    return df.drop(*day_columns(df))
+
+
+def since(df: DataFrame, start: dt.datetime, *time_cols: str) -> Column:
+    """Rows of `df` with one of these times at or after `start`; NULL times never match.
+
+    Where the table holds the dates of these times, they are tested too.
+    """
+    late = reduce(or_, [F.col(c) >= ntz_literal(start) for c in time_cols])
+    days = [_day_column(c) for c in time_cols]
+    if set(days) <= set(df.columns):
+        late = late & reduce(or_, [F.col(d) >= F.lit(start.date()) for d in days])
+    return late
+
+
+def in_window(df: DataFrame, col: str, as_of: dt.date | str | None, days: int) -> Column:
     """Rows whose time is at or after the window start; there is no upper bound.
 
-    NULL times never match, and future-dated rows are kept on purpose: the
-    monitored systems guess publication dates and some guesses are ahead.
+    Future-dated rows are kept on purpose: the monitored systems guess
+    publication dates and some guesses are ahead.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNotNull() & (c >= window_start(as_of, days))
+    return since(df, window_start(as_of, days), col)
 
 
 def day_of(col: str | Column) -> Column:

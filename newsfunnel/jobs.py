@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsfunnel import schemas
+from newsfunnel.functions.time import with_day_columns, without_day_columns
 from newsfunnel.operators import articles as art
-from newsfunnel.operators import daily, delivery, listing, relevance, sampling, scope, scores
+from newsfunnel.operators import daily, delivery, listing, matching, monitoring, relevance, sampling, scope, scores
 from newsfunnel.operators.relevance_model import relevance_title_model as _relevance_model
 from newsfunnel.plans import overview, project
 from newsfunnel.session import run_dir
@@ -31,6 +32,7 @@ from newsfunnel.sources import catalog as cat
 from newsfunnel.sources import sinks
 from newsfunnel.sources.tables import (
     read_article_events,
+    read_article_stories,
     read_articles,
     read_catalog_fetches,
     read_stories,
@@ -54,6 +56,10 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_article_events(spark, table_path(tables_dir, "article_events"))
 
 
+def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_article_stories(spark, table_path(tables_dir, "article_stories"))
+
+
 def _fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_catalog_fetches(spark, table_path(tables_dir, "catalog_fetches"))
 
@@ -371,11 +377,12 @@ def url_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def overview_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The overview of all projects: daily story panels by platform and threshold side, and daily distinct
-    events.
+def overview_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, target=None) -> DataFrame:
+    """Write the overview of all projects as one table and return it: daily story panels by platform and
+    threshold side, and daily distinct events.
     """
-    return overview.overview_report(_stories(spark, tables_dir), _articles(spark, tables_dir), as_of)
+    panels = overview.overview_report(_stories(spark, tables_dir), _articles(spark, tables_dir), as_of)
+    return sinks.write_table(panels, target or run_dir(spark, "overview_report"))
 
 
 def project_daily_panels(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -396,31 +403,71 @@ def project_report(spark: SparkSession, tables_dir: str, project_id=None, as_of=
     The side outputs (scorecard row, labelled histogram, listings of the two
     recent samples and of the newest articles, relevance share, top outlets)
     are written under `out_dir`, by default a new folder in the shared
-    checkpoint folder.
+    checkpoint folder.  The project's stories and articles are stored first,
+    so that the source tables are read once.
     """
     stories = _stories(spark, tables_dir)
     catalog = cat.current_catalog(_fetches(spark, tables_dir))
     pid = busiest_project(stories, among=catalog) if project_id is None else project_id
-    report = project.project_report(stories, _articles(spark, tables_dir), _events(spark, tables_dir), catalog,
-                                    pid, as_of, now)
-    project.write_project_report(report, out_dir or run_dir(spark, f"project_report_{pid}"))
-    return report.panels
+    out_dir = out_dir or run_dir(spark, f"project_report_{pid}")
+    project.check_project(catalog, pid)
+    mine = sinks.write_table(scope.project_stories(stories, pid), f"{out_dir}/stories")
+    articles = sinks.write_table(scope.project_articles(_articles(spark, tables_dir), pid), f"{out_dir}/articles")
+    report = project.project_report(mine, articles, _events(spark, tables_dir), catalog, pid, as_of, now)
+    return project.write_project_report(report, out_dir).panels
 
 
 def all_project_reports(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, now=DEFAULT_NOW,
                         out_dir=None) -> DataFrame:
-    """Every table of the project page for every project in one run: writes them all and returns the panels.
+    """Every table of the project page for every project in one run: writes them all and returns the figures.
 
     The tables (panels, scorecard, labelled histograms, listings of both
     samples, newest articles, relevance shares, top outlets), each with
     project_id, are written under `out_dir`, by default a new folder in the
     shared checkpoint folder.
     """
+    catalog = cat.current_catalog(_fetches(spark, tables_dir))
     report = project.all_project_reports(_stories(spark, tables_dir), _articles(spark, tables_dir),
-                                         _events(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)),
-                                         as_of, now)
-    project.write_project_report(report, out_dir or run_dir(spark, "all_project_reports"))
-    return report.panels
+                                         _events(spark, tables_dir), catalog, as_of, now)
+    out_dir = out_dir or run_dir(spark, "all_project_reports")
+    written = project.write_project_report(report, out_dir)
+    return sinks.write_table(project.report_figures(written, catalog), f"{out_dir}/figures")
+
+
+# ---------------------------------------------------------------- stories followed to articles and verdicts
+
+def delivery_funnel_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project and week, how many stories were scored, above threshold, posted, stored and judged relevant."""
+    return matching.delivery_funnel_by_project(_stories(spark, tables_dir), _links(spark, tables_dir),
+                                               _articles(spark, tables_dir), _events(spark, tables_dir))
+
+
+def threshold_tradeoff_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of every possible threshold of a project, from the reviewers' verdicts."""
+    return matching.threshold_tradeoff_by_project(_stories(spark, tables_dir), _links(spark, tables_dir),
+                                                  _articles(spark, tables_dir), _events(spark, tables_dir))
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every mismatch between the stories posted and the articles stored."""
+    return matching.delivery_reconciliation(_stories(spark, tables_dir), _links(spark, tables_dir),
+                                            _articles(spark, tables_dir))
+
+
+def event_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per article event: its headline, articles, outlets, dates and verdict."""
+    return monitoring.event_digest(_events(spark, tables_dir), _articles(spark, tables_dir))
+
+
+def feed_health(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Per current catalog project and platform, the last week's stories against the weeks before."""
+    return monitoring.feed_health(_stories(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)), now)
+
+
+def catalog_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the stories processed under each version of a project's settings yielded."""
+    return monitoring.catalog_change_impact(_stories(spark, tables_dir),
+                                            cat.merge_catalog_history(_fetches(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- catalog
@@ -432,16 +479,14 @@ def load_project_catalog(spark: SparkSession, tables_dir: str, at=DEFAULT_NOW, t
     """
     projects = cat.load_project_catalog(_fetches(spark, tables_dir), at)
     target = target or run_dir(spark, "project_catalog")
-    cat.save_catalog_table(projects, target)
-    return spark.read.parquet(target).select(*schemas.PROJECT_COLUMNS)
+    return cat.save_catalog_table(projects, target).select(*schemas.PROJECT_COLUMNS)
 
 
 def load_language_models(spark: SparkSession, tables_dir: str, at=DEFAULT_NOW, target=None) -> DataFrame:
     """Validate the latest language_models.json fetch, then write the language-model table and return it."""
     models = cat.load_language_models(_fetches(spark, tables_dir), at)
     target = target or run_dir(spark, "language_models")
-    cat.save_catalog_table(models, target)
-    return spark.read.parquet(target).select(*schemas.LANGUAGE_MODEL.fieldNames())
+    return cat.save_catalog_table(models, target).select(*schemas.LANGUAGE_MODEL.fieldNames())
 
 
 def catalog_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,9 +494,12 @@ def catalog_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.audit_fetches(_fetches(spark, tables_dir))
 
 
-def merge_catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The versioned project table, with validity intervals, from all accepted catalog fetches."""
-    return cat.merge_catalog_history(_fetches(spark, tables_dir))
+def merge_catalog_history(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
+    """Apply the accepted catalog fetches to the versioned project table at `target` and return the table.
+
+    A table that exists only takes in the fetches it has not seen.
+    """
+    return cat.update_catalog_history(_fetches(spark, tables_dir), target or run_dir(spark, "catalog_history"))
 
 
 # ---------------------------------------------------------------- ingest and export
@@ -460,7 +508,7 @@ def _ordered(df: DataFrame, schema) -> DataFrame:
     """The schema's columns with their declared types (partition folders read back as int), then any others."""
     from newsfunnel.sources.tables import conform
 
-    return conform(df, schema, keep_extra=True)
+    return conform(without_day_columns(df), schema, keep_extra=True)
 
 
 def ingest_stories(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
@@ -482,8 +530,8 @@ def ingest_articles(spark: SparkSession, tables_dir: str, target=None) -> DataFr
 def ingest_article_events(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:
     """Write the article_events table with its schema enforced and return it."""
     target = target or run_dir(spark, "article_events")
-    _events(spark, tables_dir).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    events = with_day_columns(without_day_columns(_events(spark, tables_dir)))
+    return without_day_columns(sinks.write_table(events.sortWithinPartitions("updated_at"), target))
 
 
 def export_project_csv(spark: SparkSession, tables_dir: str, project_id=None, target=None) -> DataFrame:
@@ -492,7 +540,7 @@ def export_project_csv(spark: SparkSession, tables_dir: str, project_id=None, ta
     pid = busiest_project(stories) if project_id is None else project_id
     target = target or run_dir(spark, f"export_project_{pid}")
     written = sinks.export_project_csv(stories, pid, target)
-    return written if written is not None else stories.limit(0)
+    return written if written is not None else without_day_columns(stories).limit(0)
 
 
 def export_all_projects_csv(spark: SparkSession, tables_dir: str, target=None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsfunnel.functions.time import instant_before
+from newsfunnel.functions.time import instant_before, since
 from newsfunnel.operators.common import distinct_count, project_filter, top_distinct
 
 LISTING_COLUMNS = ("id", "title", "source", "url", "publish_date")
@@ -62,15 +62,13 @@ def approx_top_media_sources(articles: DataFrame, min_share: float = 0.02) -> Da
     """(project_id, media_name, story_count): outlets holding at least `min_share` of a project's articles.
 
     The per-outlet counts are exact, so every heavy hitter is returned and no
-    lighter outlet; the project totals come from the same aggregate (an
-    outlet's articles belong to one project), so no second scan is needed.
+    lighter outlet.  They are joined with the project totals rather than
+    ranked in a window, which would gather all outlets of a project in one task.
     """
-    from pyspark.sql import Window
-
     counts = _outlet_counts(articles, True)
-    total = F.sum("story_count").over(Window.partitionBy("project_id"))
-    shares = counts.withColumn("_total", total)
-    return shares.where(F.col("story_count") >= F.lit(float(min_share)) * F.col("_total")).drop("_total")
+    totals = counts.groupBy("project_id").agg(F.sum("story_count").alias("_total"))
+    return counts.join(totals, "project_id").where(
+        F.col("story_count") >= F.lit(float(min_share)) * F.col("_total")).drop("_total")
 
 
 def recent_articles(articles: DataFrame, project_id: int | None = None, now=None, days: int = 30,
@@ -81,8 +79,7 @@ def recent_articles(articles: DataFrame, project_id: int | None = None, now=None
     Future-dated articles are eligible.  Each article id appears once.
     """
     eligible = project_filter(articles, project_id).where(
-        F.col("publish_date").isNotNull() & (F.col("publish_date") >= instant_before(now, days))
-    )
+        since(articles, instant_before(now, days), "publish_date"))
     cols = (["project_id"] if by_project else []) + list(LISTING_COLUMNS)
     top = top_distinct(eligible.select(*cols), k, [F.desc("publish_date")], "id",
                        partition_by=["project_id"] if by_project else [], order_columns=["publish_date"])

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsfunnel.functions.time import without_day_columns
+
+# Hash slices of a group that are ranked on their own first.
+SLICES = 64
+
 
 def keys_of(keys: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
@@ -39,7 +44,7 @@ def unique_rows(df: DataFrame, key: str) -> DataFrame:
     aggregate on the columns, which also collapses copies map-side, where a
     keyed dedupe would sort to keep the first of each string column.
     """
-    return df.distinct()
+    return without_day_columns(df).distinct()
 
 
 def top_keys(
@@ -54,16 +59,21 @@ def top_keys(
 
     The ranking runs on the narrow (group, key, `order_columns`) rows after
     repeated copies are dropped by an aggregate, whose map-side partial step
-    collapses copies before they are shuffled, however many there are.  Spark
-    applies the row-number limit per input partition before the window's
-    shuffle, so at most k keys per group and partition travel.
+    collapses copies before they are shuffled, however many there are.
+    Without groups this is an ordered limit, which every partition applies
+    first.  With groups, hash slices of each group are ranked first and only
+    their first k keys meet in one task, however large the group is.
     """
     from pyspark.sql import Window
 
     groups = list(partition_by)
     narrow = df.select(*groups, key, *order_columns).dropDuplicates([*groups, key])
-    window = (Window.partitionBy(*groups) if groups else Window).orderBy(*order, F.col(key))
-    ranked = narrow.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= F.lit(int(k)))
+    if not groups:
+        return narrow.orderBy(*order, F.col(key)).limit(int(k)).select(key)
+    ranked = narrow.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(SLICES)))
+    for parts in ([*groups, "_slice"], groups):
+        window = Window.partitionBy(*parts).orderBy(*order, F.col(key))
+        ranked = ranked.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") <= F.lit(int(k)))
     return ranked.select(*groups, key)
 
 
@@ -84,7 +94,7 @@ def top_distinct(
     groups = list(partition_by)
     chosen = top_keys(df, k, order, key, groups, order_columns)
     picked = df.join(bounded_broadcast(chosen), [*groups, key], "left_semi").dropDuplicates([*groups, key])
-    return picked.select(*df.columns)
+    return without_day_columns(picked.select(*df.columns))
 
 
 # Largest small table (in rows) that operators broadcast after measuring it.

@@ -38,7 +38,7 @@ def stories_by_day(stories: DataFrame, date_col: str, as_of=None, days: int = 85
 
     With by_project, (project_id, day, stories) for every project in one job.
     """
-    pred = story_predicate(date_col, as_of, days, project_id, platform, above_threshold, is_posted)
+    pred = story_predicate(stories, date_col, as_of, days, project_id, platform, above_threshold, is_posted)
     keys = (["project_id"] if by_project else []) + [day_of(date_col).alias("day")]
     counts = distinct_count(stories.where(pred), keys, "stories_id", "stories")
     return counts if by_project else counts.orderBy(F.desc("day"))
@@ -63,7 +63,7 @@ def daily_by_platform(stories: DataFrame, date_col: str = "posted_date", as_of=N
                       project_id: int | None = None, above_threshold: bool | None = None,
                       by_project: bool = False) -> DataFrame:
     """(day, platform, stories) for the four known platforms; other sources are dropped."""
-    pred = story_predicate(date_col, as_of, days, project_id, None, above_threshold) & known_platform()
+    pred = story_predicate(stories, date_col, as_of, days, project_id, None, above_threshold) & known_platform()
     keys = (["project_id"] if by_project else []) + [day_of(date_col).alias("day"), F.col("source").alias("platform")]
     return distinct_count(stories.where(pred), keys, "stories_id", "stories")
 
@@ -71,7 +71,7 @@ def daily_by_platform(stories: DataFrame, date_col: str = "posted_date", as_of=N
 def daily_by_threshold(stories: DataFrame, as_of=None, days: int = 85, project_id: int | None = None,
                        by_project: bool = False) -> DataFrame:
     """(day, threshold, stories) by processing day; rows with NULL above_threshold count on neither side."""
-    pred = story_predicate("processed_date", as_of, days, project_id) & F.col("above_threshold").isNotNull()
+    pred = story_predicate(stories, "processed_date", as_of, days, project_id) & F.col("above_threshold").isNotNull()
     keys = (["project_id"] if by_project else []) + [
         day_of("processed_date").alias("day"), threshold_label().alias("threshold")
     ]
@@ -81,7 +81,7 @@ def daily_by_threshold(stories: DataFrame, as_of=None, days: int = 85, project_i
 def platform_threshold_daily(stories: DataFrame, as_of=None, days: int = 85,
                              project_id: int | None = None) -> DataFrame:
     """(day, platform, threshold, stories) by processing day, both splits in one pass."""
-    pred = (story_predicate("processed_date", as_of, days, project_id) & known_platform()
+    pred = (story_predicate(stories, "processed_date", as_of, days, project_id) & known_platform()
             & F.col("above_threshold").isNotNull())
     keys = [day_of("processed_date").alias("day"), F.col("source").alias("platform"),
             threshold_label().alias("threshold")]
@@ -94,7 +94,7 @@ def articles_by_day(articles: DataFrame, date_col: str, as_of=None, days: int =
 
     With by_project, (project_id, day, stories) for every project in one job.
     """
-    scoped = articles.where(article_predicate(date_col, as_of, days, project_id))
+    scoped = articles.where(article_predicate(articles, date_col, as_of, days, project_id))
     keys = (["project_id"] if by_project else []) + [day_of(date_col).alias("day")]
     counts = distinct_count(scoped, keys, "id", "stories")
     return counts if by_project else counts.orderBy(F.desc("day"))
@@ -134,7 +134,7 @@ def events_by_creation_day(articles: DataFrame, as_of=None, days: int = 45, proj
     A day whose articles all lack an event shows 0.  An event whose articles
     span several days counts on each, so the values do not add up across days.
     """
-    scoped = articles.where(article_predicate("created_at", as_of, days, project_id))
+    scoped = articles.where(article_predicate(articles, "created_at", as_of, days, project_id))
     keys = (["project_id"] if by_project else []) + [day_of("created_at").alias("day")]
     counts = distinct_count(scoped, keys, "article_event_id", "unique_event_count")
     return counts if by_project else counts.orderBy(F.desc("day"))
@@ -150,7 +150,7 @@ def approx_events_by_creation_day(articles: DataFrame, as_of=None, days: int = 4
     are estimated by linear counting and are close to exact, and a day whose
     articles all lack an event is exactly 0.
     """
-    scoped = articles.where(article_predicate("created_at", as_of, days, project_id))
+    scoped = articles.where(article_predicate(articles, "created_at", as_of, days, project_id))
     keys = (["project_id"] if by_project else []) + [day_of("created_at").alias("day")]
     counts = scoped.groupBy(*keys).agg(F.approx_count_distinct("article_event_id", rsd).alias("unique_event_count"))
     return counts if by_project else counts.orderBy(F.desc("day"))

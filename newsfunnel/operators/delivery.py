@@ -66,7 +66,7 @@ def delivery_counts(stories: DataFrame, project_id: int | None = None, days: int
     """
     scoped = project_filter(stories, project_id)
     if days is not None:
-        scoped = scoped.where(in_window(window_col, as_of, days))
+        scoped = scoped.where(in_window(scoped, window_col, as_of, days))
     return _pivot(_category_counts(scoped, []), [])
 
 
@@ -90,7 +90,8 @@ def below_count(stories: DataFrame, project_id: int | None = None) -> DataFrame:
 
 def above_threshold_pct(stories: DataFrame, project_id: int | None = None) -> DataFrame:
     """One row with the above-to-below ratio as a percentage."""
-    return with_above_threshold_pct(delivery_counts(stories, project_id)).select("above_threshold_pct")
+    judged = stories.where(F.col("above_threshold").isNotNull())
+    return with_above_threshold_pct(delivery_counts(judged, project_id)).select("above_threshold_pct")
 
 
 def backlog_by_project(stories: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _verdict_counts():
 
 
 def _recent(events: DataFrame, as_of, days: int, project_id: int | None) -> DataFrame:
-    return events.where(in_window("updated_at", as_of, days) & equals_if_given("project_id", project_id))
+    return events.where(in_window(events, "updated_at", as_of, days) & equals_if_given("project_id", project_id))
 
 
 def relevance_counts(events: DataFrame, as_of=None, days: int = 45, project_id: int | None = None,

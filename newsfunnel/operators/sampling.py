@@ -12,7 +12,7 @@ from newsfunnel.operators.common import top_distinct
 
 
 def _eligible(stories: DataFrame, as_of, days: int) -> DataFrame:
-    return stories.where(in_window("published_date", as_of, days) & F.col("above_threshold").isNotNull())
+    return stories.where(in_window(stories, "published_date", as_of, days) & F.col("above_threshold").isNotNull())
 
 
 def _draw_key(seed: int | None):

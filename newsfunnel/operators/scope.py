@@ -21,6 +21,7 @@ def _check(value: str, allowed: tuple[str, ...], what: str) -> str:
 
 
 def story_predicate(
+    stories: DataFrame,
     date_col: str = "processed_date",
     as_of: dt.date | str | None = None,
     days: int | None = 85,
@@ -35,7 +36,7 @@ def story_predicate(
     tests posted_date for NULL.  `days=None` drops the window.
     """
     _check(date_col, STORY_DATE_COLUMNS, "date_col")
-    cond = in_window(date_col, as_of, days) if days is not None else F.lit(True)
+    cond = in_window(stories, date_col, as_of, days) if days is not None else F.lit(True)
     cond = cond & equals_if_given("project_id", project_id) & equals_if_given("source", platform)
     cond = cond & equals_if_given("above_threshold", above_threshold)
     if is_posted is not None:
@@ -47,7 +48,7 @@ def story_scope(stories: DataFrame, date_col: str = "processed_date", as_of=None
                 project_id: int | None = None, platform: str | None = None,
                 above_threshold: bool | None = None, is_posted: bool | None = None) -> DataFrame:
     """Stories in the window with the requested filters, each stories_id once."""
-    pred = story_predicate(date_col, as_of, days, project_id, platform, above_threshold, is_posted)
+    pred = story_predicate(stories, date_col, as_of, days, project_id, platform, above_threshold, is_posted)
     return unique_rows(stories.where(pred), "stories_id")
 
 
@@ -56,6 +57,11 @@ def project_stories(stories: DataFrame, project_id: int) -> DataFrame:
     return unique_rows(project_filter(stories, project_id), "stories_id")
 
 
+def project_articles(articles: DataFrame, project_id: int) -> DataFrame:
+    """Every article of one project, all columns, no date limit, each id once."""
+    return unique_rows(project_filter(articles, project_id), "id")
+
+
 def unposted_stories(stories: DataFrame, project_id: int | None = None, as_of=None, days: int = 85,
                      window_col: str = "processed_date") -> DataFrame:
     """Above-threshold stories never posted, with `window_col` in the look-back window.
@@ -64,18 +70,18 @@ def unposted_stories(stories: DataFrame, project_id: int | None = None, as_of=No
     match (a story in that window was posted), which is why processed_date is
     the default.
     """
-    pred = story_predicate(window_col, as_of, days, project_id, None, True, False)
+    pred = story_predicate(stories, window_col, as_of, days, project_id, None, True, False)
     return unique_rows(stories.where(pred), "stories_id")
 
 
-def article_predicate(date_col: str = "created_at", as_of=None, days: int = 45,
+def article_predicate(articles: DataFrame, date_col: str = "created_at", as_of=None, days: int = 45,
                       project_id: int | None = None) -> Column:
     """Look-back window on an article date column, optionally for one project."""
     _check(date_col, ARTICLE_DATE_COLUMNS, "date_col")
-    return in_window(date_col, as_of, days) & equals_if_given("project_id", project_id)
+    return in_window(articles, date_col, as_of, days) & equals_if_given("project_id", project_id)
 
 
 def article_scope(articles: DataFrame, date_col: str = "created_at", as_of=None, days: int = 45,
                   project_id: int | None = None) -> DataFrame:
     """Articles in the window, optionally of one project, each id once."""
-    return unique_rows(articles.where(article_predicate(date_col, as_of, days, project_id)), "id")
+    return unique_rows(articles.where(article_predicate(articles, date_col, as_of, days, project_id)), "id")

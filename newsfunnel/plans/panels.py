@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsfunnel.functions.time import day_of, window_start
+from newsfunnel.functions.time import day_of, ntz_literal, since, window_start
 from newsfunnel.operators.common import project_filter
 from newsfunnel.operators.daily import known_platform, threshold_label
 
@@ -61,7 +61,7 @@ def story_panel_entries(as_of=None, days: int | None = STORY_DAYS, posted_above_
     """
     def recent(col: str) -> Column:
         c = F.col(col)
-        return c.isNotNull() if days is None else c >= window_start(as_of, days)
+        return c.isNotNull() if days is None else c >= ntz_literal(window_start(as_of, days))
 
     platform = known_platform()
     posted = recent("posted_date")
@@ -87,9 +87,8 @@ def story_panels(stories: DataFrame, as_of=None, days: int = STORY_DAYS, posted_
     With posted_above_only the posted panel keeps above-threshold stories
     only (the overview's delivery chart); a project page shows all of them.
     """
-    lo = window_start(as_of, days)
     entries = story_panel_entries(as_of, days, posted_above_only)
-    any_recent = (F.col("posted_date") >= lo) | (F.col("published_date") >= lo) | (F.col("processed_date") >= lo)
+    any_recent = since(stories, window_start(as_of, days), "posted_date", "published_date", "processed_date")
     # Repeated rows are exact copies: dropping them on the narrow projection
     # shuffles one row per story, instead of one row per story and panel key
     # that a distinct count after the explode would shuffle.
@@ -102,18 +101,18 @@ def article_panels(articles: DataFrame, as_of=None, days: int = ARTICLE_DAYS, vo
                    by_project: bool = False) -> DataFrame:
     """'events' (distinct non-NULL events by creation day, may be 0) and, with volumes,
     'articles_published' and 'articles_created' (distinct articles)."""
-    lo = window_start(as_of, days)
-    created = F.col("created_at") >= lo
-    published = F.col("publish_date") >= lo
+    start = window_start(as_of, days)
+    created = F.col("created_at") >= ntz_literal(start)
+    published = F.col("publish_date") >= ntz_literal(start)
     entries = [_entry(created, "events", "created_at", F.lit("events"), "article_event_id")]
-    recent = created
+    times = ["created_at"]
     if volumes:
         entries += [
             _entry(published, "articles_published", "publish_date", F.lit("articles"), "id"),
             _entry(created, "articles_created", "created_at", F.lit("articles"), "id"),
         ]
-        recent = created | published
-    return _count_entries(articles.where(recent), entries, by_project)
+        times.append("publish_date")
+    return _count_entries(articles.where(since(articles, start, *times)), entries, by_project)
 
 
 def overview_panels(stories: DataFrame, articles: DataFrame, as_of=None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from newsfunnel.operators.relevance import relevance_share
 from newsfunnel.operators.sampling import sample_recent_stories
 from newsfunnel.operators.scores import score_histogram_labeled
 from newsfunnel.plans.panels import project_panels
+from newsfunnel.sources.sinks import write_table
 
 
 def project_scorecard(stories: DataFrame, articles: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def project_scorecard(stories: DataFrame, articles: DataFrame, catalog: DataFram
     so only one row per project meets the join.  A project without stories
     gets zeros and a ratio of 100.  Ordered by id, descending.
     """
-    backlog = backlog_by_project(stories)
+    backlog = backlog_by_project(stories.where(F.col("above_threshold").isNotNull()))
     article_counts = distinct_count(articles, ["project_id"], "id", "article_count")
     card = (
         catalog.join(backlog.withColumnRenamed("project_id", "id"), "id", "left")
@@ -67,12 +69,17 @@ class UnknownProject(ValueError):
     """The requested project is not in the current catalog."""
 
 
+def check_project(catalog: DataFrame, project_id: int) -> None:
+    """Raise UnknownProject unless the catalog has the project."""
+    if catalog.where(F.col("id") == F.lit(int(project_id))).select("id").isEmpty():
+        raise UnknownProject(f"project {project_id} is not in the current catalog")
+
+
 def project_report(stories: DataFrame, articles: DataFrame, events: DataFrame, catalog: DataFrame,
                    project_id: int, as_of=None, now=None, seed: int | None = None) -> ProjectReport:
     """Report for one project of the current catalog; raises UnknownProject otherwise."""
     pid = int(project_id)
-    if catalog.where(F.col("id") == F.lit(pid)).select("id").isEmpty():
-        raise UnknownProject(f"project {pid} is not in the current catalog")
+    check_project(catalog, pid)
     mine = stories.where(F.col("project_id") == F.lit(pid))
     my_articles = articles.where(F.col("project_id") == F.lit(pid))
     return ProjectReport(
@@ -87,10 +94,34 @@ def project_report(stories: DataFrame, articles: DataFrame, events: DataFrame, c
     )
 
 
-def write_project_report(report: ProjectReport, path: str) -> None:
-    """Write every table of a report as Parquet under `path/<name>`."""
-    for name, df in report.tables().items():
-        df.write.mode("overwrite").parquet(f"{path}/{name}")
+def write_project_report(report: ProjectReport, path: str) -> ProjectReport:
+    """Write every table of a report as Parquet under `path/<name>`; returns the written tables."""
+    return ProjectReport(**{name: write_table(df, f"{path}/{name}") for name, df in report.tables().items()})
+
+
+def report_figures(report: ProjectReport, catalog: DataFrame) -> DataFrame:
+    """(project_id, panel, day, series, value): every figure of an all-projects report as one table.
+
+    Covers the projects of `catalog`.  Besides the daily panels these are
+    'delivery' (stories per delivery state), 'alerts' (articles), 'relevance'
+    (events per verdict) and 'scores' (stories per score label), without a day;
+    the first three also show zeros.
+    """
+    def stacked(table: DataFrame, key: str, panel: str, series: dict[str, str]) -> DataFrame:
+        entries = [F.struct(F.lit(label).alias("series"), F.col(c).cast("long").alias("value")) for label, c in series.items()]
+        return table.select(F.col(key).alias("project_id"), F.lit(panel).alias("panel"),
+                            F.lit(None).cast("date").alias("day"), F.inline(F.array(*entries)))
+
+    figures = [
+        report.panels,
+        stacked(report.scorecard, "id", "delivery", {c: c for c in CATEGORIES}),
+        stacked(report.scorecard, "id", "alerts", {"articles": "article_count"}),
+        stacked(report.relevance, "project_id", "relevance", {"TRUE": "yes_count", "FALSE": "no_count", "NULL": "null_count"}),
+        report.histogram.select("project_id", F.lit("scores").alias("panel"), F.lit(None).cast("date").alias("day"),
+                                F.col("score_label").alias("series"), F.col("frequency").alias("value")),
+    ]
+    ids = catalog.select(F.col("id").alias("project_id"))
+    return reduce(DataFrame.unionByName, figures).join(ids, "project_id", "left_semi")
 
 
 def all_project_reports(stories: DataFrame, articles: DataFrame, events: DataFrame, catalog: DataFrame,

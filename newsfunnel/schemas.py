@@ -48,6 +48,13 @@ ARTICLE_EVENTS = T.StructType(
     ]
 )
 
+ARTICLE_STORIES = T.StructType(
+    [
+        T.StructField("article_id", T.LongType()),
+        T.StructField("stories_id", T.LongType()),
+    ]
+)
+
 CATALOG_FETCHES = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),

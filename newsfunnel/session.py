@@ -8,17 +8,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streaming state, which can hold every story id seen, goes to RocksDB.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoint only the changes of each micro-batch, not whole state files.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings that suit these jobs: adaptive execution (partition coalescing,
-# skew-join splitting, runtime broadcast of small aggregates) and RocksDB for
-# streaming state, which can hold every story id seen.
+# skew-join splitting, runtime broadcast of small aggregates).
 RECOMMENDED_CONF = {
+    **STATE_CONF,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Checkpoint only the changes of each micro-batch, not whole state files.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Remove the small checkpoints (chosen top-k keys, model features) once
     # the DataFrames that use them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

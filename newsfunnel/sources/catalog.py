@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from newsfunnel import schemas
 from newsfunnel.functions.time import as_datetime, ntz_literal
+from newsfunnel.sources.versions import VersionedTable
 
 _OBJECTS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 _PROJECTS = T.ArrayType(schemas.PROJECT)
@@ -93,10 +94,7 @@ def _explode_projects(fetch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def current_catalog(fetches: DataFrame) -> DataFrame:
     """Projects of the latest accepted projects.json fetch (by fetched_at, then fetch_id)."""
-    accepted = _with_verdict(fetches).where(
-        (F.col("endpoint") == schemas.PROJECTS_ENDPOINT) & F.col("accepted")
-    )
-    return _explode_projects(_latest(accepted))
+    return _explode_projects(_latest(_accepted_projects(fetches)))
 
 
 def _latest_fetch_checked(fetches: DataFrame, endpoint: str, at: dt.datetime | str | None) -> DataFrame:
@@ -167,16 +165,22 @@ def _explode_models(fetch: DataFrame) -> DataFrame:
     return models.select(*[F.col(f"m.{f.name}").alias(f.name) for f in schemas.LANGUAGE_MODEL.fields])
 
 
-def save_catalog_table(df: DataFrame, path: str) -> None:
-    """Replace the saved copy of a catalog table.
+def save_catalog_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the saved copy of a catalog table and return it.
 
     Call it with the result of a load function: a rejected fetch raises before
-    anything is written, so the saved copy is replaced only on success.
+    anything is written, and a write that fails leaves the old copy in place.
     """
-    df.write.mode("overwrite").parquet(path)
+    table = VersionedTable(df.sparkSession, path)
+    table.replace(df)
+    return table.read()
+
 
+def _accepted_projects(fetches: DataFrame) -> DataFrame:
+    return _with_verdict(fetches).where((F.col("endpoint") == schemas.PROJECTS_ENDPOINT) & F.col("accepted"))
 
-def merge_catalog_history(fetches: DataFrame) -> DataFrame:
+
+def merge_catalog_history(fetches: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Versioned project table with validity intervals from all accepted fetches.
 
     A version is a maximal run of consecutive accepted projects.json fetches in
@@ -185,10 +189,11 @@ def merge_catalog_history(fetches: DataFrame) -> DataFrame:
     run, NULL when the run reaches the latest accepted fetch.  Rejected
     fetches change nothing; a project that leaves and returns gets a new
     version.
+
+    With `history`, the table that earlier fetches gave, `fetches` are later
+    ones that continue it.
     """
-    accepted = _with_verdict(fetches).where(
-        (F.col("endpoint") == schemas.PROJECTS_ENDPOINT) & F.col("accepted")
-    )
+    accepted = _accepted_projects(fetches)
     # Sequence numbers over fetch metadata only (one row per fetch, no bodies).
     seq = accepted.select(
         "fetch_id",
@@ -196,6 +201,9 @@ def merge_catalog_history(fetches: DataFrame) -> DataFrame:
         F.row_number().over(Window.orderBy("fetched_at", "fetch_id")).alias("seq"),
     )
     rows = _explode_projects(accepted.join(seq.select("fetch_id", "seq"), "fetch_id"), keep=("seq", "fetched_at"))
+    if history is not None:  # open versions go on as if they came with a fetch before the first
+        rows = rows.unionByName(history.where("is_current").select(
+            F.lit(0).alias("seq"), F.col("valid_from").alias("fetched_at"), *schemas.PROJECT_COLUMNS))
     attrs = F.struct(*[F.col(c) for c in schemas.PROJECT_COLUMNS if c != "id"])
     by_project = Window.partitionBy("id").orderBy("seq")
     marked = rows.select(
@@ -218,50 +226,33 @@ def merge_catalog_history(fetches: DataFrame) -> DataFrame:
     )
     following = seq.select((F.col("seq") - 1).alias("last_seq"), F.col("fetched_at").alias("valid_to"))
     merged = runs.join(following, "last_seq", "left")
-    return merged.select(
+    versions = merged.select(
         "id",
         *[F.col(f"attrs.{c}").alias(c) for c in schemas.PROJECT_COLUMNS if c != "id"],
         "valid_from",
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+    return versions if history is None else versions.unionByName(history.where("not is_current").select(*versions.columns))
 
 
+def update_catalog_history(fetches: DataFrame, path: str) -> DataFrame:
+    """Apply the accepted fetches that the versioned table at `path` has not seen, and return the table.
 
-
-def upsert_catalog_fetch(history: DataFrame, fetch: DataFrame) -> DataFrame:
-    """Apply one projects.json fetch to a versioned project table (the form merge_catalog_history returns).
-
-    `fetch` holds catalog_fetches rows, of which the latest is applied.  A
-    rejected fetch changes nothing, and neither does one no later than the
-    newest version start.  For an accepted fetch, an open version whose
-    project is absent or changed is closed at the fetch time, and a changed,
-    new or returning project opens a version; an unchanged project keeps its
-    open version.  Applying the accepted fetches in time order gives the same
-    table as merge_catalog_history.  Only the fetch time (one value) is read
-    on the driver.
+    The table remembers the last fetch it took in, so fetches that are offered
+    again, also late ones, change nothing.
     """
-    latest = _latest(_with_verdict(fetch).where(
-        (F.col("endpoint") == schemas.PROJECTS_ENDPOINT) & F.col("accepted")))
-    picked = latest.select("fetch_id", "fetched_at").first()
-    newest = history.agg(F.max("valid_from").alias("newest")).first()["newest"]
-    if picked is None or (newest is not None and picked["fetched_at"] <= newest):
-        return history
-    at = ntz_literal(picked["fetched_at"])
-    attr_cols = [c for c in schemas.PROJECT_COLUMNS if c != "id"]
-    attrs = F.struct(*[F.col(c) for c in attr_cols])
-    incoming = _explode_projects(latest.where(F.col("fetch_id") == F.lit(picked["fetch_id"]))).select(
-        "id", attrs.alias("_new"))
-    open_rows = history.where(F.col("is_current")).select("id", attrs.alias("_old"), "valid_from")
-    both = open_rows.join(incoming, "id", "full")
-    same = F.col("_old").isNotNull() & F.col("_new").isNotNull() & F.col("_old").eqNullSafe(F.col("_new"))
-    no_end = F.lit(None).cast("timestamp_ntz")
-    kept = both.where(same).select("id", F.col("_old").alias("a"), "valid_from", no_end.alias("valid_to"))
-    closed = both.where(F.col("_old").isNotNull() & ~same).select(
-        "id", F.col("_old").alias("a"), "valid_from", at.alias("valid_to"))
-    opened = both.where(F.col("_new").isNotNull() & ~same).select(
-        "id", F.col("_new").alias("a"), at.alias("valid_from"), no_end.alias("valid_to"))
-    changed = kept.unionByName(closed).unionByName(opened).select(
-        "id", *[F.col(f"a.{c}").alias(c) for c in attr_cols], "valid_from", "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
-    return history.where(~F.col("is_current")).unionByName(changed)
+    table = VersionedTable(fetches.sparkSession, path)
+    history = table.read() if table.current() is not None else None
+    last = history.select("_fetched_at", "_fetch_id").first() if history is not None else None
+    accepted = _accepted_projects(fetches)
+    order = F.struct("fetched_at", "fetch_id")
+    if last is not None:
+        accepted = accepted.where(order > F.struct(ntz_literal(last["_fetched_at"]), F.lit(last["_fetch_id"]).cast("long")))
+    newest = accepted.agg(F.max(order).alias("newest")).first()["newest"]
+    if newest is not None:
+        table.replace(merge_catalog_history(accepted.select(*fetches.columns), history).withColumns({
+            "_fetched_at": ntz_literal(newest["fetched_at"]), "_fetch_id": F.lit(newest["fetch_id"]).cast("long")}))
+    elif history is None:
+        return merge_catalog_history(accepted.select(*fetches.columns))
+    return table.read().drop("_fetched_at", "_fetch_id")

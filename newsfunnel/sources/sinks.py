@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsfunnel.functions.time import timestamp_text
+from newsfunnel.functions.time import timestamp_text, with_day_columns, without_day_columns
+from newsfunnel.session import shared_dir
 
 # Rows per output file that a write bucket aims at.
 ROWS_PER_BUCKET = 2_000_000
-# Largest per-project bucket table that is broadcast to the scan.
-MAX_BROADCAST_PROJECTS = 200_000
 
 # CSV dialect of the exports: a header naming the columns in table order;
 # fields holding a comma, a double quote or a line break are enclosed in double
@@ -68,24 +67,40 @@ def project_buckets(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET,
 
 
 def _bucket_table(df: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """The per-project bucket table, materialised and broadcast when small (one row per project)."""
-    from newsfunnel.operators.common import bounded_broadcast
+    """The per-project bucket table, stored in the shared checkpoint folder."""
+    shared_dir(df.sparkSession)
+    return project_buckets(df.select("project_id"), rows_per_bucket).checkpoint()
 
-    return bounded_broadcast(project_buckets(df.select("project_id"), rows_per_bucket), MAX_BROADCAST_PROJECTS)
+
+def _with_bucket(unique: DataFrame, key: str, buckets: DataFrame) -> DataFrame:
+    """Add `_bucket`, a hash of `key` over the buckets of the row's project.
+
+    Only projects with several buckets are joined.  Each of them holds more
+    than a shuffle partition's share or `rows_per_bucket` of the rows, so there
+    are few at any table size and they can be broadcast.
+    """
+    large = F.broadcast(buckets.where(F.col("_buckets") > 1))
+    count = F.coalesce("_buckets", F.lit(1))
+    return unique.join(large, "project_id", "left").withColumn(
+        "_bucket", F.pmod(F.xxhash64(key), count)).drop("_buckets")
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a new Parquet table and return the written rows."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread_by_project(df: DataFrame, key: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Drop repeated keys, then lay rows out by (project_id, hash bucket of `key`).
+    """Drop repeated rows, then lay them out by (project_id, hash bucket of `key`).
 
     Repeated copies are dropped first by an aggregate whose map-side partial
     step collapses them before any shuffle, so even a key with a huge number
     of copies costs one row per task.  The second shuffle spreads large
     projects over many tasks and keeps small ones in one.
     """
-    buckets = _bucket_table(df, rows_per_bucket)
-    unique = df.dropDuplicates(["project_id", key])
-    salted = unique.join(buckets, "project_id").withColumn("_bucket", F.pmod(F.xxhash64(key), F.col("_buckets")))
-    return salted.repartition("project_id", "_bucket").drop("_buckets", "_bucket")
+    salted = _with_bucket(without_day_columns(df).distinct(), key, _bucket_table(df, rows_per_bucket))
+    return salted.repartition("project_id", "_bucket").drop("_bucket")
 
 
 def write_by_project(
@@ -100,14 +115,14 @@ def write_by_project(
     """Write one sub-folder `project_id=<id>` per project, each row key once.
 
     The files omit project_id, which readers recover from the folder names.
-    With `sort_by`, rows are sorted by that column inside each file, so that
-    the Parquet row-group statistics let time-window filters skip most of a
-    file.
+    The date of each time is stored too.  With `sort_by`, rows are sorted by
+    that column inside each file, so that time-window filters skip most of a
+    file by its row-group statistics.  `path` must not exist yet.
     """
-    spread = spread_by_project(df, key, rows_per_bucket)
+    spread = with_day_columns(spread_by_project(df, key, rows_per_bucket))
     if sort_by is not None:
         spread = spread.sortWithinPartitions("project_id", sort_by)
-    writer = spread.write.mode("overwrite").partitionBy("project_id").option("maxRecordsPerFile", rows_per_bucket)
+    writer = spread.write.partitionBy("project_id").option("maxRecordsPerFile", rows_per_bucket)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.format(fmt).save(path)
@@ -136,12 +151,12 @@ def export_project_csv(stories: DataFrame, project_id: int, path: str) -> DataFr
     rows = stories.where(F.col("project_id") == F.lit(project_id))
     if rows.select("project_id").isEmpty():
         return None
-    unique = rows.dropDuplicates(["stories_id"])
+    unique = without_day_columns(rows).distinct()
     columns = unique.columns
     line = csv_line(columns)
     first_in_task = (F.monotonically_increasing_id() % F.lit(1 << 33)) == 0
     text = F.when(first_in_task, F.concat(F.lit(csv_header(columns) + CSV_LINE_END), line)).otherwise(line)
-    _csv_ready(unique).select(text.alias("value")).write.mode("overwrite").option("lineSep", CSV_LINE_END).text(path)
+    _csv_ready(unique).select(text.alias("value")).write.option("lineSep", CSV_LINE_END).text(path)
     return unique
 
 
@@ -154,12 +169,11 @@ def export_all_projects_csv(stories: DataFrame, path: str, rows_per_bucket: int
     the bucket's rows and sorts first in its task, and a task writes one file
     per bucket folder.  Projects without stories get no folder.
     """
-    columns = list(stories.columns)
+    stories = without_day_columns(stories)
+    columns = stories.columns
     buckets = _bucket_table(stories, rows_per_bucket)
-    # Copies collapse map-side in the dedupe aggregate before any shuffle.
-    unique = stories.dropDuplicates(["project_id", "stories_id"])
-    rows = unique.join(buckets, "project_id").select(
-        *columns, F.pmod(F.xxhash64("stories_id"), F.col("_buckets")).alias("_bucket"), F.lit(1).alias("_order"))
+    # Copies collapse map-side in the distinct before any shuffle.
+    rows = _with_bucket(stories.distinct(), "stories_id", buckets).select(*columns, "_bucket", F.lit(1).alias("_order"))
     headers = buckets.select("project_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_buckets") - 1))
                              .alias("_bucket"), F.lit(0).alias("_order"))
     # Header rows join the rows before the layout shuffle, so each bucket's
@@ -170,4 +184,4 @@ def export_all_projects_csv(stories: DataFrame, path: str, rows_per_bucket: int
         F.col("project_id").alias("project"), F.col("_bucket").alias("bucket"), "_order",
         F.when(F.col("_order") == 0, header).otherwise(csv_line(columns)).alias("value"))
     ordered = lines.sortWithinPartitions("project", "bucket", "_order").drop("_order")
-    ordered.write.mode("overwrite").partitionBy("project", "bucket").option("lineSep", CSV_LINE_END).text(path)
+    ordered.write.partitionBy("project", "bucket").option("lineSep", CSV_LINE_END).text(path)

@@ -1,4 +1,4 @@
-"""Batch readers for the four tables, with their schemas enforced.
+"""Batch readers for the tables, with their schemas enforced.
 
 Columns are bound by name.  Known columns are cast to the declared type (a
 missing one becomes a typed NULL column); columns the schema does not know
@@ -9,12 +9,14 @@ Catalyst prunes unused columns and pushes filters into the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsfunnel import schemas
+from newsfunnel.functions.time import day_columns
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,8 +24,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> DataFrame:
-    """Select the schema's columns by name with the declared types."""
+def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Select the schema's columns by name with the declared types, then those in `keep` or all others."""
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
@@ -33,14 +35,14 @@ def conform(df: DataFrame, schema: T.StructType, keep_extra: bool = True) -> Dat
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.col(field.name))
-    if keep_extra:
-        known = set(schema.fieldNames())
-        cols.extend(F.col(c) for c in df.columns if c not in known)
+    known = set(schema.fieldNames())
+    cols.extend(F.col(c) for c in df.columns if c not in known and (keep_extra or c in keep))
     return df.select(*cols)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, keep_extra: bool) -> DataFrame:
-    return conform(spark.read.parquet(path), schema, keep_extra=keep_extra)
+    table = spark.read.parquet(path)
+    return conform(table, schema, keep_extra=keep_extra, keep=day_columns(table))
 
 
 def read_stories(spark: SparkSession, path: str, keep_extra: bool = False) -> DataFrame:
@@ -58,6 +60,11 @@ def read_article_events(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.ARTICLE_EVENTS, False)
 
 
+def read_article_stories(spark: SparkSession, path: str) -> DataFrame:
+    """Which story each article was stored from.  May hold repeated rows."""
+    return _read(spark, path, schemas.ARTICLE_STORIES, False)
+
+
 def read_catalog_fetches(spark: SparkSession, path: str) -> DataFrame:
     """Raw downloads of the project and language-model catalogs."""
     return _read(spark, path, schemas.CATALOG_FETCHES, False)

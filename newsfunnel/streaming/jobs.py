@@ -3,15 +3,16 @@
 Each job reads its table folder as a file stream (oldest files first), drops
 repeated row keys with streaming deduplication state (a repeat is ignored
 however late it arrives), and maintains a grouped count in complete mode.
-Every micro-batch replaces the result table with the full current counts; if
-that write fails, the table is empty until the batch is run again.  Progress and state live in the checkpoint
-folder, so a stopped or failed job resumes where it left off without losing
-or double counting rows; a re-run micro-batch rewrites the same result.
+Every micro-batch replaces the result table with the full current counts; the
+old result stays readable until the new one is complete (`read_result`).
+Progress and state live in the checkpoint folder, so a stopped or failed job
+resumes where it left off without losing or double counting rows; a re-run
+micro-batch gives the same result.
 
 By default there is no watermark: rows that arrive days late still count in
 their own day, which a watermark would drop, and the state keeps every key
-seen; RocksDB state (see newsfunnel.session) holds it on local disk of the
-executors with incremental checkpoints.  Counters keyed on a time column
+seen; RocksDB holds it on local disk of the executors with incremental
+checkpoints.  Counters keyed on a time column
 accept `max_lateness` (for example "30 days") to bound that state instead:
 repeats are then dropped only within the watermark, and rows whose time is
 older than the watermark when they arrive are no longer counted.
@@ -20,7 +21,8 @@ older than the watermark when they arrive are no longer counted.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +32,30 @@ from pyspark.sql.streaming import StreamingQuery
 from newsfunnel import schemas
 from newsfunnel.operators.daily import known_platform, threshold_label
 from newsfunnel.operators.delivery import delivery_category
+from newsfunnel.session import STATE_CONF
 from newsfunnel.sources.tables import conform
+from newsfunnel.sources.versions import VersionedTable, locate
+
+#: Input files that one micro-batch takes, so that a large backlog is read in steps.
+FILES_PER_BATCH = 200
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, whatever the session's own setting is."""
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def read_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest complete result of the counter that writes to `out_dir`."""
+    return VersionedTable(spark, os.path.join(out_dir, "result")).read()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -39,8 +64,7 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
+    reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger or FILES_PER_BATCH)))
     return conform(reader.parquet(folder), schema, keep_extra=False)
 
 
@@ -50,10 +74,9 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.Stru
     file_name = f"{name}.parquet"
     path = os.path.join(tables_dir, file_name)
     # A file stream needs a folder: a table stored as one file is streamed from
-    # its parent folder with a file-name filter.  The listing comes from Spark,
-    # so it works on any file system the cluster reads.
-    files = spark.read.parquet(path).inputFiles()
-    if files and all(f.endswith("/" + file_name) for f in files):
+    # its parent folder with a file-name filter.
+    files, found = locate(spark, path)
+    if files.getFileStatus(found).isFile():
         return read_stream(spark, tables_dir, schema, file_name, max_files_per_trigger)
     return read_stream(spark, path, schema, None, max_files_per_trigger)
 
@@ -65,22 +88,23 @@ def run_complete(counts: DataFrame, out_dir: str, finish: Callable[[DataFrame],
     `finish` post-processes each complete result before it is written (for
     example a per-group top-k, which a streaming aggregate cannot express).
     """
-    result = os.path.join(out_dir, "result")
+    result = VersionedTable(counts.sparkSession, os.path.join(out_dir, "result"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch) if finish else batch).write.mode("overwrite").parquet(result)
+        result.replace(finish(batch) if finish else batch)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option(
         "checkpointLocation", os.path.join(out_dir, "checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
-    return writer.start()
+    with state_on_disk(counts.sparkSession):
+        return writer.start()
 
 
 def _finish(spark: SparkSession, query: StreamingQuery, out_dir: str) -> DataFrame:
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(out_dir, "result"))
+    return read_result(spark, out_dir)
 
 
 # ---------------------------------------------------------------- stream definitions
@@ -232,8 +256,7 @@ def overview_stream(spark, tables_dir, out_dir, max_files_per_trigger=None):
     queries = [run_complete(story_panel_counts(stories), story_out), run_complete(events, event_out)]
     for query in queries:
         query.awaitTermination()
-    return spark.read.parquet(os.path.join(story_out, "result")).unionByName(
-        spark.read.parquet(os.path.join(event_out, "result")))
+    return read_result(spark, story_out).unionByName(read_result(spark, event_out))
 
 
 def start_story_dedupe(spark, tables_dir, out_dir, max_files_per_trigger=None, available_now=True,
@@ -247,7 +270,8 @@ def start_story_dedupe(spark, tables_dir, out_dir, max_files_per_trigger=None, a
     writer = stream.dropDuplicates(["stories_id"]).writeStream.outputMode("append").format("parquet").option(
         "path", os.path.join(out_dir, "stories")).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def story_dedupe_stream(spark, tables_dir, out_dir, max_files_per_trigger=None):

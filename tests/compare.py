@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("stories", "articles", "article_events", "catalog_fetches")
+TABLES = ("stories", "articles", "article_events", "article_stories", "catalog_fetches")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

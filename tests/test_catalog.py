@@ -9,6 +9,7 @@ import pytest
 
 from newsfunnel import schemas
 from newsfunnel.sources import catalog as cat
+from newsfunnel.sources.versions import VersionedTable
 
 
 def fetches(spark, rows):
@@ -119,23 +120,48 @@ def test_rejected_fetch_leaves_saved_catalog(spark, scratch):
         os.path.join(bad_tables, "catalog_fetches.parquet"))
     with pytest.raises(cat.CatalogError):
         jobs.load_project_catalog(spark, bad_tables, at=None, target=target)
-    assert [r.id for r in spark.read.parquet(target).collect()] == [1]
+    assert [r.id for r in VersionedTable(spark, target).read().collect()] == [1]
 
 
-def test_upserting_fetches_in_order_equals_merged_history(spark, sf001):
+def test_failed_write_leaves_saved_catalog(spark, scratch):
+    import os
+    from pyspark.sql import functions as F
+    path = os.path.join(scratch, "catalog")
+    rows = spark.range(100, numPartitions=4)
+    assert cat.save_catalog_table(rows, path).count() == 100
+    # Made up: the last row cannot be computed, after other tasks have written theirs.
+    broken = rows.select(F.when(F.col("id") == 99, F.raise_error("broken").cast("long")).otherwise(F.col("id") + 1).alias("id"))
+    with pytest.raises(Exception):
+        cat.save_catalog_table(broken, path)
+    assert VersionedTable(spark, path).read().agg(F.sum("id")).first()[0] == 4950
+    assert cat.save_catalog_table(rows.limit(3), path).count() == 3
+
+
+def test_history_taken_in_by_steps_equals_one_run(spark, sf001, scratch):
     import os
     from pyspark.sql import functions as F
     from newsfunnel.sources.tables import read_catalog_fetches
-    all_fetches = read_catalog_fetches(spark, os.path.join(sf001, "catalog_fetches.parquet")).cache()
-    ids = [r.fetch_id for r in all_fetches.where(F.col("endpoint") == "projects.json")
-           .orderBy("fetched_at", "fetch_id").collect()]
-    history = cat.merge_catalog_history(all_fetches.limit(0))
-    for fid in ids:
-        # Rejected fetches are offered too; they must change nothing.
-        history = cat.upsert_catalog_fetch(history, all_fetches.where(F.col("fetch_id") == fid))
-        history = spark.createDataFrame(history.collect(), history.schema)
-    expected = cat.merge_catalog_history(all_fetches)
-    assert sorted(map(tuple, history.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    fetches = read_catalog_fetches(spark, os.path.join(sf001, "catalog_fetches.parquet")).cache()
+    ids = sorted(r.fetch_id for r in fetches.select("fetch_id").collect())
+    path = os.path.join(scratch, "history")
+    as_rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    for at in (len(ids) // 3, len(ids) // 2, len(ids)):
+        got = as_rows(cat.update_catalog_history(fetches.where(F.col("fetch_id") <= ids[at - 1]), path))
+        assert got == as_rows(cat.merge_catalog_history(fetches.where(F.col("fetch_id") <= ids[at - 1])))
+    version = VersionedTable(spark, path).current()
+    for repeated in (fetches, fetches.where(F.col("fetch_id") == ids[0])):
+        assert as_rows(cat.update_catalog_history(repeated, path)) == got
+    assert VersionedTable(spark, path).current() == version
+
+
+def test_old_fetch_does_not_reopen_a_closed_project(spark, scratch):
+    import os
+    from pyspark.sql import functions as F
+    all_fetches = fetches(spark, [("projects.json", 200, json.dumps(ps)) for ps in ([project(1), project(2)], [project(1)])])
+    path = os.path.join(scratch, "history")
+    cat.update_catalog_history(all_fetches, path)
+    again = cat.update_catalog_history(all_fetches.where(F.col("fetch_id") == 1), path)
+    assert sorted((r.id, r.is_current) for r in again.collect()) == [(1, True), (2, False)]
 
 
 def test_language_model_file(spark, scratch):

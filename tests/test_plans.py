@@ -8,6 +8,7 @@ import io
 import pytest
 
 from newsfunnel import jobs
+from newsfunnel.plans.panels import overview_panels
 
 
 def plan(df) -> str:
@@ -47,11 +48,11 @@ def test_stacked_series_scan_stories_once(spark, sf0001, name):
 
 
 def test_overview_scans_each_table_once(spark, sf0001):
-    text = plan(jobs.overview_report(spark, sf0001))
+    text = plan(overview_panels(jobs._stories(spark, sf0001), jobs._articles(spark, sf0001), jobs.DEFAULT_AS_OF))
     assert scans(text, "stories") == 1 and scans(text, "articles") == 1
 
 
-@pytest.mark.parametrize("name", ["overview_report", "project_daily_panels", "story_listing", "normalize_titles",
+@pytest.mark.parametrize("name", ["project_daily_panels", "event_digest", "delivery_funnel_by_project", "feed_health", "story_listing", "normalize_titles",
                                   "url_headlines", "relevance_title_model", "top_media_sources_by_project",
                                   "recent_articles_by_project", "sample_recent_stories_by_project"])
 def test_no_python_udf(spark, sf0001, name):
@@ -76,3 +77,63 @@ def test_per_project_top_k_limits_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in lines[window_exchange + 1] and "Partial" in lines[window_exchange + 1]
     # ... and copies are collapsed by a partial aggregate below the dedupe exchange.
     assert any("partial_first" in line for line in lines[window_exchange:])
+
+
+@pytest.mark.parametrize("by_project", [False, True])
+def test_large_top_k_limits_before_rows_meet(spark, sf0001, by_project):
+    from pyspark.sql import functions as F
+
+    from newsfunnel.operators.common import top_keys
+
+    articles = jobs._articles(spark, sf0001)
+    keys = top_keys(articles, 5000, [F.desc("publish_date")], "id", ["project_id"] if by_project else [], ["publish_date"])
+    text = plan(keys)
+    assert "SinglePartition" not in text
+    if by_project:  # ranked in slices of a project, then over the project
+        assert sum("_slice" in line and line.startswith("Arguments: hashpartitioning") for line in text.splitlines()) == 1
+    else:
+        assert "TakeOrderedAndProject" in text
+
+
+def rows_scanned(spark, df) -> int:
+    """Run `df` and add up the rows that its file scans gave."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ran = df.select("*")
+        ran.collect()
+        leaves = ran._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_time_windows_skip_row_groups_of_ingested_tables(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from newsfunnel import schemas
+
+    # Made-up stories over 1,000 days, written in many small row groups.
+    day = F.expr("timestamp_ntz'2021-05-07 00:00:00' + make_interval(0, 0, 0, cast(id % 1000 as int))")
+    rows = spark.range(200_000).select(
+        F.col("id").alias("stories_id"), F.lit(1).cast("long").alias("project_id"), F.lit("media-cloud").alias("source"),
+        F.lit("u").alias("url"), F.lit(0.5).alias("model_score"), F.lit(True).alias("above_threshold"),
+        *[day.alias(c) for c in ("published_date", "processed_date", "posted_date")])
+    rows.write.parquet(os.path.join(scratch, "raw", "stories.parquet"))
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("parquet.block.size", "65536")
+    hadoop.set("parquet.page.size", "8192")
+    try:
+        jobs.ingest_stories(spark, os.path.join(scratch, "raw"), target=os.path.join(scratch, "stories.parquet"))
+    finally:
+        hadoop.unset("parquet.block.size")
+        hadoop.unset("parquet.page.size")
+    for name in ("stories_by_processed_day", "story_scope", "daily_by_platform", "project_stories"):
+        got = getattr(jobs, name)(spark, scratch)
+        assert not [c for c in got.columns if c.startswith("_")], name
+        whole = name == "project_stories"
+        assert (rows_scanned(spark, got) < 60_000) != whole, name
+    assert jobs.story_scope(spark, scratch).columns == list(schemas.STORY_COLUMNS)
+    assert jobs.story_scope(spark, scratch).count() == jobs.story_scope(spark, os.path.join(scratch, "raw")).count() > 0

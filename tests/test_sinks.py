@@ -98,10 +98,10 @@ def test_spread_by_project_drops_copies_before_the_layout_shuffle(spark, sf0001)
     plan = out.getvalue()
     exchanges = [part.split(")")[0] for part in plan.split("Exchange hashpartitioning(")[1:]]
     # Layout shuffle on (project_id, bucket) above the dedupe shuffle on (project_id, stories_id),
-    # and the dedupe has a partial aggregate below its exchange.
+    # and the dedupe has a partial aggregate below its exchange, without a sort.
     assert len(exchanges) == 2
     assert "_bucket" in exchanges[0] and "stories_id" in exchanges[1]
-    assert "partial_first" in plan.split("Exchange hashpartitioning(")[2]
+    assert "HashAggregate(" in plan.split("Exchange hashpartitioning(")[2] and "Sort" not in plan
 
 
 def test_writer_survives_a_hot_group_of_copies(spark, scratch):

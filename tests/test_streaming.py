@@ -107,7 +107,7 @@ def test_failed_micro_batch_is_redone_exactly(spark, sf0001, scratch):
     # result table ends equal to the batch count.
     stream = streams.table_stream(spark, tables, "stories", streams.schemas.STORIES, max_files_per_trigger=1)
     streams.run_complete(streams.daily_by_platform_counts(stream), out).awaitTermination()
-    result = spark.read.parquet(os.path.join(out, "result"))
+    result = streams.read_result(spark, out)
     sql = reference_sql()["stream_daily_by_platform"]
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "restart after failure")
 
@@ -124,7 +124,7 @@ def test_continuous_counter_picks_up_new_files(spark, sf0001, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    result = spark.read.parquet(os.path.join(out, "result"))
+    result = streams.read_result(spark, out)
     sql = reference_sql()["stream_relevance_counts"]
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "continuous relevance counts")
 
@@ -141,7 +141,7 @@ def test_bounded_state_counter_is_exact_within_its_lateness(spark, sf0001, scrat
     write_rest(folder, rest)
     stream = streams.table_stream(spark, tables, "stories", streams.schemas.STORIES, max_files_per_trigger=1)
     streams.run_complete(streams.daily_by_platform_counts(stream, max_lateness="3650 days"), out).awaitTermination()
-    result = spark.read.parquet(os.path.join(out, "result"))
+    result = streams.read_result(spark, out)
     sql = reference_sql()["stream_daily_by_platform"]
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "bounded-state counter")
 
@@ -162,3 +162,42 @@ def test_long_running_story_dedupe_appends_each_story_once(spark, sf0001, scratc
     result = spark.read.parquet(os.path.join(out, "stories")).select(*streams.schemas.STORIES.fieldNames())
     sql = reference_sql()["stream_story_dedupe"]
     assert_same(result.collect(), duck(sf0001).execute(sql).fetchall(), "long-running dedupe")
+
+
+def test_failed_write_leaves_the_old_result(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(scratch, "tables")
+    split_table(os.path.join(sf0001, "stories.parquet"), os.path.join(tables, "stories.parquet"), parts=2, first=2)
+    out = os.path.join(scratch, "out")
+    seen = []
+
+    def break_second_write(df):
+        seen.append(df.count())
+        if len(seen) == 1:
+            return df
+        # Made up: a row whose value cannot be computed, so that the write itself fails.
+        return df.withColumn("stories", F.when(F.col("platform") == "newscatcher", F.raise_error("broken").cast("long"))
+                             .otherwise(F.col("stories")))
+
+    stream = streams.table_stream(spark, tables, "stories", streams.schemas.STORIES, max_files_per_trigger=1)
+    query = streams.run_complete(streams.daily_by_platform_counts(stream), out, finish=break_second_write)
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    assert len(seen) == 2 and streams.read_result(spark, out).count() == seen[0] > 0
+
+
+def test_backlog_is_read_in_steps_with_state_on_disk(spark, sf0001, scratch):
+    tables = os.path.join(scratch, "tables")
+    events = spark.read.parquet(os.path.join(sf0001, "article_events.parquet"))
+    files = streams.FILES_PER_BATCH + 1
+    events.repartitionByRange(files, "id").write.parquet(os.path.join(tables, "article_events.parquet"))
+    written = len([f for f in os.listdir(os.path.join(tables, "article_events.parquet")) if f.endswith(".parquet")])
+    query = streams.start_stream(spark, "relevance_counts", tables, os.path.join(scratch, "out"), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        progress = [p for p in query.recentProgress if p.numInputRows]
+    finally:
+        query.stop()
+    assert len(progress) == -(-written // streams.FILES_PER_BATCH)
+    assert any("rocksdb" in name.lower() for name in progress[-1].stateOperators[0].customMetrics)
