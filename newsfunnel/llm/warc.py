@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsfunnel.llm.common import scale, stored, text_or_empty
+from newsfunnel.llm.words import packed_text, unpacked
 
 RECORD_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,7 +33,7 @@ MANIFEST = "path string, temporary string, records long, bytes long, sha256 stri
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """(page_id, url, html, digest, refers_to): refers_to is the smallest page_id with the same payload.
+    """(page_id, url, html, digest, refers_to), html compressed: refers_to is the smallest page_id with the same payload.
 
     It is NULL for that page itself (and for exact repeats of its row), for
     payloads under `least_bytes` and for rows without a page_id.  Only the
@@ -45,7 +46,7 @@ def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> Da
              .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("last > first")
              .select("digest", "first"))
     refers = F.when(F.col("first") < F.col("page_id"), F.col("first"))
-    return rows.join(first, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
+    return rows.withColumn("html", packed_text("html")).join(first, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
 
 
 def record_id(page_id: int | None, digest: str) -> str:
@@ -97,11 +98,12 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 256 << 20, r
             files.append((name, f".{attempt}-{len(files)}.tmp", count, size, digest.hexdigest()))
 
         for batch in batches:
-            for page_id, url, html, payload_digest, refers_to in zip(*(c for c in batch.columns), strict=True):
+            ids, urls, packed, digests, firsts = batch.columns
+            for page_id, url, html, payload_digest, refers_to in zip(ids, urls, unpacked(packed), digests, firsts, strict=True):
                 if out is None:
                     out = store.open_output_stream(posixpath.join(top, f".{attempt}-{len(files)}.tmp"))
                     count, digest, size = 0, hashlib.sha256(), 0
-                member = gzip.compress(record(page_id.as_py(), url.as_py(), html.as_py().encode(), payload_digest.as_py(),
+                member = gzip.compress(record(page_id.as_py(), url.as_py(), html.encode(), payload_digest.as_py(),
                                               refers_to.as_py()), 5, mtime=0)
                 out.write(member)
                 digest.update(member)

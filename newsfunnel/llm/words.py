@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -54,6 +56,7 @@ def packed_text(texts: pa.Array) -> pa.Array:
     return pa.array([None if t is None else tool.compress(t.encode("utf-8")) for t in texts.to_pylist()], pa.binary())
 
 
-def unpacked(packed: pa.Array) -> list[str | None]:
+def unpacked(packed: pa.Array) -> Iterator[str | None]:
+    """The texts that packed_text compressed, one at a time."""
     tool = zstandard.ZstdDecompressor()
-    return [None if p is None else tool.decompress(p).decode("utf-8") for p in packed.to_pylist()]
+    return (p.as_py() if not p.is_valid else tool.decompress(p.as_py()).decode("utf-8") for p in packed)
