@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +24,9 @@ UNDETERMINED = "und"
 CHUNK_BYTES = 4096
 DICTIONARY_BYTES = 128 << 10
 LEVEL = 5
+#: Text lengths, in bytes of letters, at which savings are measured.
+LENGTHS = (24, 64, 256, 1024, 4096)
+_LOG_LENGTHS = [math.log(n) for n in LENGTHS]
 #: Texts that compress to fewer bytes are too short for a margin to mean anything.
 SHORT_BYTES = 200
 _OTHERS = re.compile(r"[\W\d_]+")
@@ -49,17 +54,29 @@ def sample_texts(labelled: DataFrame, per_language: int = 300, excerpt: int = 10
 
 
 class CompressionClassifier:
-    """Per-language dictionaries; pickles as plain bytes and compiles them on first use."""
+    """Per-language dictionaries; pickles as plain bytes and compiles them on first use.
 
-    def __init__(self, dictionaries: dict[str, bytes]):
+    `savings` maps dictionary lengths to what is left, at each of LENGTHS, of a
+    text in another language.
+    """
+
+    def __init__(self, dictionaries: dict[str, bytes], savings: dict[int, list[float]] | None = None):
         self.dictionaries = dictionaries
+        self.savings = savings or {}
         self._compressors: dict[str, zstandard.ZstdCompressor] | None = None
+        longest = max(map(len, dictionaries.values()), default=0)
+        self._levelling = {lang: self._left(longest) / self._left(len(d)) for lang, d in dictionaries.items() if len(d) < longest}
 
-    def __getstate__(self):
-        return self.dictionaries
+    def __reduce__(self):
+        return CompressionClassifier, (self.dictionaries, self.savings)
 
-    def __setstate__(self, dictionaries):
-        self.__init__(dictionaries)
+    def _left(self, length: int) -> np.ndarray:
+        """What a dictionary of `length` bytes leaves of texts in other languages, at each of LENGTHS."""
+        known = sorted(self.savings)
+        if not known:
+            return np.ones(len(LENGTHS))
+        return np.array([np.interp(math.log(length + 1), [math.log(n + 1) for n in known], [self.savings[n][i] for n in known])
+                         for i in range(len(LENGTHS))])
 
     @classmethod
     def train(cls, texts: dict[str, list[str]], rounds: int = 2) -> CompressionClassifier:
@@ -77,26 +94,28 @@ class CompressionClassifier:
 
     @classmethod
     def _of(cls, texts: dict[str, list[str]]) -> CompressionClassifier:
-        # All dictionaries get the same length, or longer ones would win by size alone.
         joined = {lang: letters_of("\n".join(own)).encode() for lang, own in sorted(texts.items())}
-        size = min([DICTIONARY_BYTES, *map(len, joined.values())])
-        return cls({lang: b[:max(size, 8)] for lang, b in joined.items()})
+        dictionaries = {lang: b[:DICTIONARY_BYTES].ljust(8) for lang, b in joined.items()}
+        return cls(dictionaries, _savings(dictionaries, joined))
 
     def _compile(self) -> dict[str, zstandard.ZstdCompressor]:
-        found = {}
-        for lang, content in self.dictionaries.items():
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=LEVEL)
-            found[lang] = zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
-        return found
+        return {lang: _compressor(content) for lang, content in self.dictionaries.items()}
+
+    def sizes(self, letters: str) -> dict[str, float]:
+        """Compressed bytes of a whole text, reduced to its letters, with each language's dictionary.
 
-    def sizes(self, letters: str) -> dict[str, int]:
-        """Compressed bytes of a whole text, reduced to its letters, with each language's dictionary."""
+        A longer dictionary also saves more on texts in other languages.  The
+        sizes of shorter ones are lowered by that difference, so that no
+        language wins or loses by the amount of its training text.
+        """
         if self._compressors is None:
             self._compressors = self._compile()
         data = letters.encode()
         chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
-        return {lang: sum(len(c.compress(chunk)) for chunk in chunks) for lang, c in self._compressors.items()}
+        found: dict[str, float] = {lang: sum(len(c.compress(chunk)) for chunk in chunks) for lang, c in self._compressors.items()}
+        for lang, factors in self._levelling.items():
+            found[lang] *= _at_length(min(len(data), CHUNK_BYTES), factors)
+        return found
 
     def classify(self, text: str | None, min_margin: float = 0.0) -> tuple[str, float, float, bool]:
         """(language, score, margin, accepted).
@@ -117,6 +136,42 @@ class CompressionClassifier:
         return lang, score, margin, margin >= min_margin or best < SHORT_BYTES
 
 
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary)
+
+
+def _at_length(length: int, values: Sequence[float]) -> float:
+    """The value for a text of `length` bytes, between those measured at LENGTHS."""
+    return float(np.interp(math.log(length), _LOG_LENGTHS, values))
+
+
+def _pieces(data: bytes, length: int, most: int) -> list[bytes]:
+    """At most `most` pieces of `length` bytes, spread over `data`; all of it if it is shorter."""
+    starts = range(0, max(len(data) - length, 0) + 1, length)
+    return [data[i:i + length] for i in starts[::-(-len(starts) // most)] if data[i:i + length].strip()]
+
+
+def _savings(dictionaries: dict[str, bytes], texts: dict[str, bytes]) -> dict[int, list[float]]:
+    """{dictionary length: compressed share, at each of LENGTHS, of texts in other languages}; empty if all lengths are equal."""
+    longest = sorted(dictionaries, key=lambda lang: (-len(dictionaries[lang]), lang))[:4]
+    if len(set(map(len, dictionaries.values()))) < 2:
+        return {}
+    plain = zstandard.ZstdCompressor(level=LEVEL)
+    top = len(dictionaries[longest[0]])
+    found = {0: [1.0] * len(LENGTHS)}
+    for cut in sorted({top, *(n for n in (64 << 2 * i for i in range(6)) if n < top)}):
+        makers = {lang: _compressor(dictionaries[lang][:cut]) for lang in longest if 2 * len(dictionaries[lang]) > cut}
+        left = []
+        for length in LENGTHS:
+            pairs = [(len(maker.compress(piece)), len(plain.compress(piece))) for lang, maker in makers.items()
+                     for other in longest if other != lang for piece in _pieces(texts[other], length, 20)]
+            left.append(min(1.0, sum(a for a, _ in pairs) / sum(b for _, b in pairs)) if pairs else 1.0)
+        found[cut] = left
+    return found
+
+
 def guesses(spark: SparkSession, model: CompressionClassifier, text: str | Column = "text", min_margin: float = 0.0005) -> Column:
     """A struct column for each text: lang_pred, score, margin, accepted."""
     shared = spark.sparkContext.broadcast(model)

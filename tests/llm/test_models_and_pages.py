@@ -28,6 +28,16 @@ def test_languages_of_held_out_texts(spark):
     assert {(r.g.lang_pred, r.g.accepted) for r in found if r.doc_id >= 900} == {("und", False)}
 
 
+def test_a_label_with_one_short_text_leaves_the_other_languages_their_dictionaries():
+    texts = {lang: [prose(i, 40, stock) for i in range(80)] for lang, stock in STOCK.items()}
+    full = language.CompressionClassifier.train(texts)
+    model = language.CompressionClassifier.train({**texts, "fi": ["joki kivi vaahtera hiljainen kone paperi"]})
+    assert all(len(model.dictionaries[lang]) == len(full.dictionaries[lang]) for lang in texts)
+    found = [(lang, model.classify(prose(500 + i, 40, stock))) for lang, stock in STOCK.items() for i in range(40)]
+    assert np.mean([guess[0] == lang and guess[3] for lang, guess in found]) > 0.95
+    assert model.classify("hiljainen kone joki kivi vaahtera paperi")[0] == "fi"
+
+
 def test_toxicity_of_held_out_texts(spark):
     # "vilewort" is an insult made up for this test.
     rows = [(i, prose(i, 50) + (" vilewort" if i % 5 == 0 else ""), "en", "s", 0) for i in range(400)]
