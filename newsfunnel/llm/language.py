@@ -4,7 +4,8 @@ A text compresses best with a dictionary in its own language.  For each
 language a zstandard raw-content dictionary is built from a bounded sample of
 labelled documents.  A text is cut into chunks, every chunk is compressed with
 every dictionary, and the language with the smallest total wins.  Where the
-two smallest totals are nearly equal the guess is marked as not accepted.
+two smallest totals are nearly equal the guess is marked as not accepted; how
+near is too near is learned from texts that the dictionaries don't hold.
 """
 
 from __future__ import annotations
@@ -24,11 +25,12 @@ UNDETERMINED = "und"
 CHUNK_BYTES = 4096
 DICTIONARY_BYTES = 128 << 10
 LEVEL = 5
-#: Text lengths, in bytes of letters, at which savings are measured.
+#: Text lengths, in bytes of letters, at which margins and savings are measured.
 LENGTHS = (24, 64, 256, 1024, 4096)
 _LOG_LENGTHS = [math.log(n) for n in LENGTHS]
-#: Texts that compress to fewer bytes are too short for a margin to mean anything.
-SHORT_BYTES = 200
+#: The least margin is half of what all but this share of the right guesses on held-out
+#: texts reach.  A text with a quarter in another language has about half the usual margin.
+LOW_MARGINS = 0.05
 _OTHERS = re.compile(r"[\W\d_]+")
 
 
@@ -57,18 +59,20 @@ class CompressionClassifier:
     """Per-language dictionaries; pickles as plain bytes and compiles them on first use.
 
     `savings` maps dictionary lengths to what is left, at each of LENGTHS, of a
-    text in another language.
+    text in another language; `margins` are the least margins at LENGTHS.
     """
 
-    def __init__(self, dictionaries: dict[str, bytes], savings: dict[int, list[float]] | None = None):
+    def __init__(self, dictionaries: dict[str, bytes], savings: dict[int, list[float]] | None = None,
+                 margins: tuple[float, ...] = (0.0,) * len(LENGTHS)):
         self.dictionaries = dictionaries
         self.savings = savings or {}
+        self.margins = margins
         self._compressors: dict[str, zstandard.ZstdCompressor] | None = None
         longest = max(map(len, dictionaries.values()), default=0)
         self._levelling = {lang: self._left(longest) / self._left(len(d)) for lang, d in dictionaries.items() if len(d) < longest}
 
     def __reduce__(self):
-        return CompressionClassifier, (self.dictionaries, self.savings)
+        return CompressionClassifier, (self.dictionaries, self.savings, self.margins)
 
     def _left(self, length: int) -> np.ndarray:
         """What a dictionary of `length` bytes leaves of texts in other languages, at each of LENGTHS."""
@@ -83,14 +87,17 @@ class CompressionClassifier:
         """Build the dictionaries, then rebuild them without the texts that look mislabelled.
 
         A text whose smallest size falls to another language is left out of
-        the next round, unless that would empty its language.
+        the next round, unless that would empty its language.  The least
+        margins come from one half of the texts, judged by the other half.
         """
         kept = texts
         for _ in range(rounds):
             model = cls._of(kept)
             agreeing = {lang: [t for t in own if model.classify(t)[0] == lang] for lang, own in texts.items()}
             kept = {lang: own or texts[lang] for lang, own in agreeing.items()}
-        return cls._of(kept)
+        model = cls._of(kept)
+        half = cls._of({lang: own[::2] for lang, own in kept.items()})
+        return cls(model.dictionaries, model.savings, half._least_margins({lang: own[1::2] for lang, own in texts.items()}))
 
     @classmethod
     def _of(cls, texts: dict[str, list[str]]) -> CompressionClassifier:
@@ -98,6 +105,16 @@ class CompressionClassifier:
         dictionaries = {lang: b[:DICTIONARY_BYTES].ljust(8) for lang, b in joined.items()}
         return cls(dictionaries, _savings(dictionaries, joined))
 
+    def _least_margins(self, held_out: dict[str, list[str]]) -> tuple[float, ...]:
+        """For each of LENGTHS half the margin that all but LOW_MARGINS of the right guesses reach."""
+        least = []
+        for length in LENGTHS:
+            found = [(lang, self.classify(piece.decode(errors="ignore")))
+                     for lang, own in held_out.items() for piece in _pieces(letters_of("\n".join(own)).encode(), length, 150)]
+            right = [guess[2] for lang, guess in found if guess[0] == lang]
+            least.append(float(np.quantile(right, LOW_MARGINS)) / 2 if right else 0.0)
+        return tuple(least)
+
     def _compile(self) -> dict[str, zstandard.ZstdCompressor]:
         return {lang: _compressor(content) for lang, content in self.dictionaries.items()}
 
@@ -117,14 +134,14 @@ class CompressionClassifier:
             found[lang] *= _at_length(min(len(data), CHUNK_BYTES), factors)
         return found
 
-    def classify(self, text: str | None, min_margin: float = 0.0) -> tuple[str, float, float, bool]:
+    def classify(self, text: str | None, min_margin: float | None = None) -> tuple[str, float, float, bool]:
         """(language, score, margin, accepted).
 
         The score lies in [0, 1].  The margin is how much larger the runner-up
         is, as a share of the smallest size; ties go to the first language in
-        alphabetical order.  A guess is accepted if its margin reaches
-        `min_margin` or the text is short.  NULL, or a text without letters, is
-        `und`: score 0, not accepted.
+        alphabetical order.  A guess is accepted if it is no tie and its margin
+        reaches `min_margin`, by default the one learned for the text's length.
+        NULL, or a text without letters, is `und`: score 0, not accepted.
         """
         letters = letters_of(text or "")
         if not letters.strip() or not self.dictionaries:
@@ -133,7 +150,8 @@ class CompressionClassifier:
         best, lang = sizes[0]
         margin = (sizes[1][0] - best) / best if len(sizes) > 1 else 1.0
         score = 1.0 / sum(math.exp(0.25 * max(best - size, -1000)) for size, _ in sizes)
-        return lang, score, margin, margin >= min_margin or best < SHORT_BYTES
+        least = _at_length(len(letters.encode()), self.margins) if min_margin is None else min_margin
+        return lang, score, margin, margin > 0 and margin >= least
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -172,7 +190,7 @@ def _savings(dictionaries: dict[str, bytes], texts: dict[str, bytes]) -> dict[in
     return found
 
 
-def guesses(spark: SparkSession, model: CompressionClassifier, text: str | Column = "text", min_margin: float = 0.0005) -> Column:
+def guesses(spark: SparkSession, model: CompressionClassifier, text: str | Column = "text", min_margin: float | None = None) -> Column:
     """A struct column for each text: lang_pred, score, margin, accepted."""
     shared = spark.sparkContext.broadcast(model)
     fields = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("margin", pa.float64()), ("accepted", pa.bool_())])

@@ -38,6 +38,19 @@ def test_a_label_with_one_short_text_leaves_the_other_languages_their_dictionari
     assert model.classify("hiljainen kone joki kivi vaahtera paperi")[0] == "fi"
 
 
+@pytest.mark.parametrize("words", [12, 60, 400])
+def test_mixed_languages_and_letter_junk_are_refused(words):
+    model = language.CompressionClassifier.train({lang: [prose(i, 60, stock) for i in range(80)] for lang, stock in STOCK.items()})
+    clean = [prose(500 + i, words, stock) for stock in STOCK.values() for i in range(30)]
+    mixed = [" ".join(w for pair in zip(prose(600 + i, words // 2, STOCK["de"]).split(), prose(700 + i, words // 2, STOCK["es"]).split(), strict=True)
+                      for w in pair) for i in range(60)]
+    # Random letters, made up for this test.
+    pick = np.random.default_rng(3)
+    junk = ["".join(pick.choice(list("bcdfghjklmnpqrstvwxz  "), 6 * words)) for _ in range(60)]
+    kept = [np.mean([model.classify(t)[3] for t in texts]) for texts in (clean, mixed, junk)]
+    assert kept[0] > 0.9 and kept[1] < 0.5 and kept[2] < 0.1, kept
+
+
 def test_toxicity_of_held_out_texts(spark):
     # "vilewort" is an insult made up for this test.
     rows = [(i, prose(i, 50) + (" vilewort" if i % 5 == 0 else ""), "en", "s", 0) for i in range(400)]
