@@ -5,13 +5,14 @@ and the chain of content words behind it form one signature; the set of all
 signatures is the document's fingerprint.  Boilerplate has few common words, so
 running text dominates.  Fingerprints are compared by the Jaccard likeness of
 their sets, which sorted sets allow to stop early: sets whose lengths differ too
-much cannot be alike, so near duplicates are only sought between neighbouring
+much cannot be alike, so `near_duplicates` only seeks them between neighbouring
 length classes.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import re
 from collections.abc import Iterator
 
@@ -20,8 +21,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from newsfunnel.llm.common import scale, text_or_empty, worker_object
+from newsfunnel.llm.common import scale, stored, text_or_empty, worker_object
 from newsfunnel.llm.sharding import position
 
 #: Common words of English, French, German and Spanish.
@@ -90,13 +92,62 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
     """Jaccard likeness of two signature sets; 0 as soon as it cannot reach `least`.  Two empty sets are alike."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
+    if min(len(a), len(b)) / max(len(a), len(b)) < least:
         return 0.0
     both = len(np.intersect1d(a, b, assume_unique=True))
     found = both / (len(a) + len(b) - both)
     return found if found >= least else 0.0
 
 
+def near_duplicates(fingerprints: DataFrame, least: float = 0.5) -> DataFrame:
+    """(doc_id, other_id, likeness) of the documents whose fingerprints are alike by at least `least`, in (0, 1].
+
+    `fingerprints` has doc_id and fingerprint, as `as_text` writes it.  The
+    smallest doc_id of each distinct fingerprint stands for it in all pairs;
+    the others that share the fingerprint are paired with that one only.
+
+    Fingerprints are dealt into length classes, so wide that only the same and
+    the next class can be alike enough.  Two of them are compared if the rarest
+    signatures of both meet: as many as must hold a common one.
+    """
+    if not 0 < least <= 1:
+        raise ValueError("least must lie in (0, 1]")
+    width = math.log(1 / least) + 1e-6  # a little wider, so that rounding never parts two neighbours
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [from_text(f.as_py()).astype(np.int64) for f in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                                             names=["node", "n", "signatures"])
+
+    @arrow_udf("double")
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([likeness(from_text(a.as_py()), from_text(b.as_py()), least) for a, b in zip(left, right, strict=True)], pa.float64())
+
+    rows = fingerprints.select("doc_id", "fingerprint").where("fingerprint is not null")
+    nodes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
+                   .withColumn("node", F.monotonically_increasing_id()), "fingerprints")
+    each = stored(nodes.select("node", "fingerprint").mapInArrow(run, "node long, n long, signatures array<long>")
+                  .select("node", "n", F.explode("signatures").alias("signature")), "signatures")
+    held = each.groupBy("signature").agg(F.count("*").alias("held"))
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n") * least - 1e-9))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("held", "signature"))), F.lit(1), (F.col("n") - needed + 1).cast("int"))
+    entries = stored(each.join(held, "signature").groupBy("node", "n").agg(rarest.alias("rarest"))
+                     .select("node", "n", F.floor(F.log("n") / width).alias("class"), F.explode("rarest").alias("entry"))
+                     .where("entry.held > 1").select("node", "n", "class", "entry.signature"), "rare_signatures")
+    shorter = entries.select("signature", F.col("node").alias("a"), F.col("n").alias("n_a"),
+                             F.explode(F.array("class", F.col("class") + 1)).alias("class"))
+    longer = entries.select("signature", "class", F.col("node").alias("b"), F.col("n").alias("n_b"))
+    pairs = (shorter.join(longer, ["signature", "class"])
+             .where((F.struct("n_a", "a") < F.struct("n_b", "b")) & (F.col("n_a") / F.col("n_b") >= least)).select("a", "b").distinct())
+    left, right = (nodes.select(F.col("node").alias(k), F.col("first").alias(f"id_{k}"), F.col("fingerprint").alias(f"_{k}")) for k in "ab")
+    found = pairs.join(left, "a").join(right, "b").withColumn("likeness", alike("_a", "_b")).where("likeness > 0")
+    equal = (rows.join(nodes.where("docs > 1").select("fingerprint", "first"), "fingerprint")
+             .where(~F.col("doc_id").eqNullSafe(F.col("first"))).select(F.col("first").alias("doc_id"), F.col("doc_id").alias("other_id"), F.lit(1.0).alias("likeness")))
+    return found.select(F.least("id_a", "id_b").alias("doc_id"), F.when(F.col("id_a").isNotNull() & F.col("id_b").isNotNull(), F.greatest("id_a", "id_b")).alias("other_id"),
+                        "likeness").unionByName(equal)
+
+
 def with_next(docs: DataFrame, block_rows: int = 4000) -> DataFrame:
     """(block, halo, doc_id, text), partitioned and sorted so that each document is followed by the next one.
 

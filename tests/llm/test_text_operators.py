@@ -165,3 +165,27 @@ def test_fingerprints_of_documents_and_edited_copies(spark, tables):
     assert Counter(map(tuple, queries.fingerprint_documents(spark, tables).collect())) == expected
     blocks = fingerprints.with_next(frame(spark), block_rows=5).groupBy("block").agg({"halo": "max"}).collect()
     assert len(blocks) > 3 and all(r["max(halo)"] for r in blocks)
+
+
+@pytest.mark.parametrize("least", [0.2, 0.55, 1.0])
+def test_near_duplicates_match_all_pairs(spark, least):
+    hashes = fingerprints.WordHashes(fingerprints.ANCHORS)
+    texts = [(i, r[1] or "") for i, r in enumerate(documents())]
+    texts += [(100 + 10 * i + cut, " ".join(texts[i][1].split()[:12 * cut])) for i in range(12, 20) for cut in range(3, 10)]
+    sets = {i: fingerprints.signatures(t, hashes) for i, t in texts}
+    # Sets of 11 and 20 signatures whose likeness is 0.55 exactly.
+    sets |= {900: np.arange(1, 12, dtype=np.uint32), 901: np.arange(1, 21, dtype=np.uint32)}
+    first: dict[str, int] = {}
+    expected = Counter()
+    for i, own in sorted(sets.items()):
+        known = first.setdefault(fingerprints.as_text(own), i)
+        if known != i:
+            expected[known, i, 1.0] += 1
+            continue
+        for other in first.values():
+            both = len(set(own.tolist()) & set(sets[other].tolist()))
+            if other != i and both and both / (len(own) + len(sets[other]) - both) >= least:
+                expected[other, i, both / (len(own) + len(sets[other]) - both)] += 1
+    table = spark.createDataFrame([(i, fingerprints.as_text(s)) for i, s in sets.items()], "doc_id long, fingerprint string")
+    assert len(expected) >= 4
+    assert Counter(map(tuple, fingerprints.near_duplicates(table, least).collect())) == expected
