@@ -6,7 +6,7 @@ from a count-min sketch over all documents.  Shingles that occur once cannot
 match at all: they fill the prefixes of most documents, which then join nothing.
 
 Pairs pass a length filter, a positional filter (what is left behind a common
-shingle must suffice) and a suffix filter (shingles that occur once add nothing
+shingle must suffice) and a rarity filter (shingles that occur once add nothing
 to an overlap) before their whole sets are compared, once per pair.
 
 Documents with equal sets are one node.  In a large group of near copies most
@@ -81,7 +81,7 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFr
 
 
 def may_link(percent: int, a: str, b: str) -> Column:
-    """Length, positional and suffix filter for two entries of one prefix shingle."""
+    """Length, positional and rarity filter for two entries of one prefix shingle."""
     c = lambda side, name: F.col(f"{side}.{name}")
     # An overlap of o in sets of n and m suffices when 100 o >= percent (n + m - o).
     needed = percent * (c(a, "n") + c(b, "n"))
