@@ -64,11 +64,12 @@ def approx_top_media_sources(articles: DataFrame, min_share: float = 0.02) -> Da
     The per-outlet counts are exact, so every heavy hitter is returned and no
     lighter outlet.  They are joined with the project totals rather than
     ranked in a window, which would gather all outlets of a project in one task.
+    Articles without a project_id count as one project.
     """
     counts = _outlet_counts(articles, True)
-    totals = counts.groupBy("project_id").agg(F.sum("story_count").alias("_total"))
-    return counts.join(totals, "project_id").where(
-        F.col("story_count") >= F.lit(float(min_share)) * F.col("_total")).drop("_total")
+    totals = counts.groupBy(F.col("project_id").alias("_project")).agg(F.sum("story_count").alias("_total"))
+    return counts.join(totals, F.col("project_id").eqNullSafe(F.col("_project"))).where(
+        F.col("story_count") >= F.lit(float(min_share)) * F.col("_total")).drop("_project", "_total")
 
 
 def recent_articles(articles: DataFrame, project_id: int | None = None, now=None, days: int = 30,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from newsfunnel.operators import articles as art
 from newsfunnel.operators import daily, delivery, relevance, scope, scores
 from tests import fixtures as fx
@@ -123,6 +125,13 @@ def test_top_media_sources_keeps_null_group(spark):
     assert got == [("A", 2), ("B", 1), (None, 1)]
 
 
+def test_approx_top_media_sources_keeps_articles_without_project(spark):
+    articles = fx.articles(spark)
+    without = articles.where("project_id = 1").withColumn("project_id", F.lit(None).cast("int"))
+    got = {tuple(r) for r in art.approx_top_media_sources(articles.unionByName(without)).collect()}
+    assert {r[1:] for r in got if r[0] is None} == {r[1:] for r in got if r[0] == 1} != set()
+
+
 def test_top_media_sources_by_project_matches_single(spark):
     a = fx.articles(spark)
     by = {(r.project_id, r.media_name): r.story_count for r in art.top_media_sources_by_project(a, 2).collect()}
