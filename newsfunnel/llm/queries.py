@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsfunnel.llm import bpe, copies, fingerprints, language, neighbours, packing, repeats, sharding, toxicity, warc
+from newsfunnel.llm import bpe, copies, fingerprints, language, neighbours, packing, quality, repeats, sharding, toxicity, warc
 from newsfunnel.llm.common import fold, stored
 from newsfunnel.session import run_dir
 
@@ -103,3 +103,9 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies each document belongs to: sets of 4-word runs that overlap by 85 percent."""
     return copies.link_near_copies(read(spark, tables_dir, "documents"), shingle_words=4, percent=85)
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document, and whether it lies within the limits of its language and source."""
+    return quality.apply_rules(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed_rule")
