@@ -20,9 +20,10 @@ def components(links: DataFrame) -> DataFrame:
     state = _state(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        wide = _pointed(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        least = wide.groupBy("a").agg(F.min("b").alias("least"))
+        # Spark only divides a hot node in a join if both sides come straight from files or shuffles.
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least_neighbours")
+        wide = stored(_pointed(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))), "wide_links")
+        least = stored(wide.groupBy("a").agg(F.min("b").alias("least")), "least_neighbours")
         narrow = wide.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = stored(_pointed(narrow.unionByName(least.select("a", F.col("least").alias("b")))), "links")
         now = _state(links)

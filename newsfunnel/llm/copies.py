@@ -107,7 +107,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bytes_per_cell: float = 4,
-                     max_cells: int = 1 << 31) -> DataFrame:
+                     sketch_bytes: int = 128 << 20) -> DataFrame:
     """(doc_id, n_shingles, component_id, version, component) for every row of `docs`.
 
     Documents link when `percent` of the union of their shingle sets is common
@@ -115,6 +115,8 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     document's own included.  NULL and blank texts link with nothing.  Rows
     that share a doc_id are separate documents; a NULL doc_id links others but
     is never a component_id, unless there is no other: then that is NULL.
+    `sketch_bytes` bounds the sketch of rare shingles in each worker; a smaller
+    one sends more shingles to the exact steps and changes no result.
     `version` is a hash of the text, which tells rows with one doc_id apart, and
     `component` names the group, also where doc_ids repeat (NULL: no words).
     """
@@ -123,7 +125,7 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     def hashes(own: list[str | None]) -> np.ndarray:
         return np.concatenate(shingle_sets(own, shingle_words))
 
-    counts = count_hashes(texts, hashes, cells_for(texts, bytes_per_cell, max_cells), RARITY, rows=1)
+    counts = count_hashes(texts, hashes, cells_for(texts, bytes_per_cell, sketch_bytes, len(RARITY)), RARITY, rows=1)
     found = stored(prefixes(texts, shingle_words, percent, counts), "shingles")
     sets = stored(found.where("shingles is not null").groupBy("node").agg(
         *(F.first(c).alias(c) for c in ("n", "matchable", "place", "prefix", "shingles"))), "shingle_sets")
@@ -131,12 +133,15 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     entries = sets.select("node", "n", "matchable", "place", F.posexplode("prefix").alias("index", "shingle")).select(
         "shingle", "node", "n", "matchable", (F.col("place") + F.col("index")).alias("at"))
     typical = F.min(F.struct((F.col("n") - F.col("matchable")).alias("alone"), "node", "n", "matchable", "at"))
-    met = entries.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("n").alias("least_n"), typical.alias("typical"))
-    entries = stored(entries.join(met.where("nodes > 1").drop("nodes"), "shingle"), "prefix_entries")
+    # Spark only divides a hot shingle in a join if both sides come straight from files or shuffles.
+    met = stored(entries.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("n").alias("least_n"), typical.alias("typical"))
+                 .where("nodes > 1").drop("nodes"), "shared_shingles")
+    entries = stored(entries.join(met, "shingle"), "prefix_entries")
 
     stars = entries.select(F.struct("node", "n", "matchable", "at").alias("x"), F.col("typical").alias("y"))
-    links = stored(verified(_pairs(stars, percent), sets, percent), "links")
-    rest = stored(_pairs(_across(entries, components(links), percent), percent), "pairs")
+    tried = stored(_pairs(stars, percent), "first_pairs")
+    links = stored(verified(tried, sets, percent), "links")
+    rest = stored(_pairs(_across(entries, components(links), percent), percent).join(tried, ["a", "b"], "left_anti"), "pairs")
     links = stored(links.unionByName(verified(rest, sets, percent)), "links")
 
     # Only nodes that hold several documents or have links need a look-up.
@@ -165,7 +170,8 @@ def _across(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     open_ = (100 + percent) * reach >= percent * (F.col("n") + F.greatest(F.col("least_n"), F.col("n") * percent / 100))
     labelled = entries.where(open_).join(roots, "node", "left").select(
         "shingle", F.struct("node", "n", "matchable", "at").alias("x"), F.coalesce("root", "node").alias("root"))
-    mixed = labelled.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    labelled = stored(labelled.join(mixed.select("shingle"), "shingle"), "open_entries")
+    mixed = stored(labelled.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+                   .select("shingle"), "mixed_shingles")
+    labelled = stored(labelled.join(mixed, "shingle"), "open_entries")
     other = labelled.select("shingle", F.col("x").alias("y"), F.col("root").alias("other"))
     return labelled.join(other, "shingle").where((F.col("root") < F.col("other")) & may_link(percent, "x", "y")).select("x", "y")

@@ -129,7 +129,8 @@ def near_duplicates(fingerprints: DataFrame, least: float = 0.5) -> DataFrame:
                    .withColumn("node", F.monotonically_increasing_id()), "fingerprints")
     each = stored(nodes.select("node", "fingerprint").mapInArrow(run, "node long, n long, signatures array<long>")
                   .select("node", "n", F.explode("signatures").alias("signature")), "signatures")
-    held = each.groupBy("signature").agg(F.count("*").alias("held"))
+    # Spark only divides a hot signature in the join if both sides come straight from files or shuffles.
+    held = stored(each.groupBy("signature").agg(F.count("*").alias("held")), "signature_counts")
     needed = F.greatest(F.lit(1), F.ceil(F.col("n") * least - 1e-9))
     rarest = F.slice(F.sort_array(F.collect_list(F.struct("held", "signature"))), F.lit(1), (F.col("n") - needed + 1).cast("int"))
     entries = stored(each.join(held, "signature").groupBy("node", "n").agg(rarest.alias("rarest"))
@@ -148,7 +149,7 @@ def near_duplicates(fingerprints: DataFrame, least: float = 0.5) -> DataFrame:
                         "likeness").unionByName(equal)
 
 
-def with_next(docs: DataFrame, block_rows: int = 4000) -> DataFrame:
+def with_next(docs: DataFrame, block_rows: int = 4000, most_blocks: int = 10_000) -> DataFrame:
     """(block, halo, doc_id, text), partitioned and sorted so that each document is followed by the next one.
 
     The order is by falling doc_id; NULL ids come last, and rows that share an
@@ -156,11 +157,12 @@ def with_next(docs: DataFrame, block_rows: int = 4000) -> DataFrame:
     table.  The first document of a block is also sent, as `halo`, to the end
     of the block before it, and the very first one to the end of the last
     block.  So every document finds its successor in its own block, with one
-    shuffle of the texts.
+    shuffle of the texts.  There are at most `most_blocks` blocks: as rows are
+    read in order, large ones need no more memory.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(1 - (1 << 63))).alias("place"))
-    blocks = scale(rows, block_rows)
+    blocks = min(most_blocks, scale(rows, block_rows))
     found = rows.agg(F.percentile_approx("place", [i / blocks for i in range(1, blocks + 1)], 20 * blocks).alias("cuts"),
                      F.max("place").alias("top")).first()
     tops = sorted({*(found["cuts"] or []), found["top"]} - {None})

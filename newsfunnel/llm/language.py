@@ -144,7 +144,8 @@ class CompressionClassifier:
         NULL, or a text without letters, is `und`: score 0, not accepted.
         """
         letters = letters_of(text or "")
-        if not letters.strip() or not self.dictionaries:
+        # Some numbers, like fractions and Roman numerals, count as word characters.
+        if not any(map(str.isalpha, letters)) or not self.dictionaries:
             return UNDETERMINED, 0.0, 0.0, False
         sizes = sorted((size, lang) for lang, size in self.sizes(letters).items())
         best, lang = sizes[0]

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from newsfunnel.llm.common import stored
 from newsfunnel.llm.sketch import TEXTS_AT_ONCE, Levels, cells_for, count_hashes
 from newsfunnel.llm.words import HashedWords, packed_text, unpacked
 
@@ -65,28 +66,27 @@ def likely_repeated(docs: DataFrame, window: int, counts: Levels) -> DataFrame:
             .mapInArrow(run, "window long, doc_id long, version int, place int"))
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, max_cells: int = 1 << 31,
-                   keep_layout: bool = False) -> DataFrame:
-    """`docs` without `text`, plus kept_text, n_words and n_removed.
+def cut_passages(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, sketch_bytes: int = 128 << 20, keep_layout: bool = False) -> DataFrame:
+    """(row, kept_text, n_words, n_removed) for every row of `docs`, whose columns except `text` are the fields of `row`.
 
     A word goes when a window over it also starts in a document with a smaller
     doc_id; windows are judged on the input.  kept_text joins the other words
     by one space.  NULL texts have no words; a row without a doc_id keeps all
     its words and takes none from others; rows that share a doc_id do not
     affect each other.  With `keep_layout` a text that loses nothing stays as it
-    is, line breaks included.
+    is, line breaks included (NULL stays NULL).
 
-    The sketch has one cell per `bytes_per_cell` bytes of text and at most
-    `max_cells`.  Beyond that its counts get looser, which sends more windows to
-    the exact grouping and changes no result.
+    The sketch has one cell per `bytes_per_cell` bytes of text and takes at
+    most `sketch_bytes` in each worker.  Beyond that its counts get looser,
+    which sends more windows to the exact grouping and changes no result.
     """
-    kept = [c for c in docs.columns if c not in ("text", "kept_text", "n_words", "n_removed")]
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
-    counts = count_hashes(rows, lambda texts: leader_hashes(texts, window), cells_for(rows, bytes_per_cell, max_cells))
+    counts = count_hashes(rows, lambda texts: leader_hashes(texts, window), cells_for(rows, bytes_per_cell, sketch_bytes))
     # Read twice below: finding these rows again is cheaper than the disk to store them.
     windows = likely_repeated(rows, window, counts)
-    first = (windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-             .where("last > first").select("window", "first"))
+    # Spark only divides a hot window in the join if both sides come straight from files or shuffles.
+    first = stored(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                   .where("last > first").select("window", "first"), "repeated_windows")
     places = (windows.join(first, "window").where("doc_id > first")
               .groupBy("doc_id", "version").agg(F.collect_list("place").alias("places")))
 
@@ -106,8 +106,14 @@ def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, m
             out.append({"kept_text": text if whole else b" ".join(left).decode(), "n_words": len(words), "n_removed": len(words) - len(left)})
         return pa.array(out, pa.struct([("kept_text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
-    whole = docs.select(*kept, F.col("doc_id").cast("long").alias("_id"), F.hash("text").alias("_version"),
-                        packed_text("text").alias("_packed"))
-    places = places.withColumnsRenamed({"doc_id": "_id", "version": "_version"})
-    return (whole.join(places, ["_id", "_version"], "left").withColumn("_result", trim("_packed", "places"))
-            .select(*kept, "_result.*"))
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), F.col("doc_id").cast("long").alias("id"),
+                        F.hash("text").alias("version"), packed_text("text").alias("packed"))
+    return (whole.join(places.withColumnRenamed("doc_id", "id"), ["id", "version"], "left").withColumn("found", trim("packed", "places"))
+            .select("row", "found.*"))
+
+
+def remove_repeats(docs: DataFrame, window: int = 13, bytes_per_cell: int = 2, sketch_bytes: int = 128 << 20, keep_layout: bool = False) -> DataFrame:
+    """cut_passages with the columns of `docs` instead of `row`; its results replace columns of their names."""
+    found = cut_passages(docs, window, bytes_per_cell, sketch_bytes, keep_layout)
+    results = found.columns[1:]
+    return found.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "text" and c not in results), *results)

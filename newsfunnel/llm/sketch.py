@@ -14,7 +14,7 @@ from newsfunnel.llm.words import mixed
 
 SLICE_CELLS = 1 << 22
 TEXTS_AT_ONCE = 1000
-_HITS_HELD = 4_000_000
+_HITS_HELD = 1_000_000
 
 
 class Levels:
@@ -44,10 +44,10 @@ def cells_of(hashes: np.ndarray, cells: int, rows: int) -> list[np.ndarray]:
     return found
 
 
-def cells_for(texts: DataFrame, bytes_per_cell: float, max_cells: int) -> int:
-    """Cells in proportion to the UTF-8 bytes of column `text`, at most `max_cells`."""
+def cells_for(texts: DataFrame, bytes_per_cell: float, memory_bytes: int, thresholds: int = 1) -> int:
+    """Cells in proportion to the UTF-8 bytes of column `text`, at most as many as `memory_bytes` hold in each worker."""
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    return int(min(max_cells, max(SLICE_CELLS, size // bytes_per_cell)))
+    return int(max(8, min(8 * memory_bytes // thresholds, max(SLICE_CELLS, size // bytes_per_cell))))
 
 
 def count_hashes(texts: DataFrame, hashes: Callable[[list[str | None]], np.ndarray], cells: int,

@@ -42,9 +42,10 @@ def mark_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> Da
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256))
-    first = (rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("last > first")
-             .select("digest", "first"))
+    # Spark only divides a hot payload in the join if both sides come straight from files or shuffles.
+    first = stored(rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
+                   .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("last > first")
+                   .select("digest", "first"), "repeated_payloads")
     refers = F.when(F.col("first") < F.col("page_id"), F.col("first"))
     return rows.withColumn("html", packed_text("html")).join(first, "digest", "left").select("page_id", "url", "html", "digest", refers.alias("refers_to"))
 
@@ -159,7 +160,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
     """(page_id, url, html, payload_bytes, payload_digest, record_type, refers_to) of every record in the manifest's files.
 
     `html` is NULL for revisits.  A response whose content does not match its
-    digest, or a file whose bytes differ from the manifest, raises an error.
+    digest, or a file whose size differs from the manifest, raises an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

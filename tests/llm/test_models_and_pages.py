@@ -38,6 +38,13 @@ def test_a_label_with_one_short_text_leaves_the_other_languages_their_dictionari
     assert model.classify("hiljainen kone joki kivi vaahtera paperi")[0] == "fi"
 
 
+def test_texts_without_letters_have_no_language():
+    model = language.CompressionClassifier.train({lang: [prose(i, 40, stock) for i in range(40)] for lang, stock in STOCK.items()})
+    for text in ("½", "²", "①", "Ⅳ", "12 Ⅳ ½!", "7", "_ - _", "\u0301", " \n", ""):
+        assert model.classify(text) == ("und", 0.0, 0.0, False), text
+    assert model.classify("½ river")[0] == "en"
+
+
 @pytest.mark.parametrize("words", [12, 60, 400])
 def test_mixed_languages_and_letter_junk_are_refused(words):
     model = language.CompressionClassifier.train({lang: [prose(i, 60, stock) for i in range(80)] for lang, stock in STOCK.items()})
@@ -124,12 +131,14 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     pipeline = pytest.importorskip("corpus_pipeline")
     # "vilewort" is an insult made up for this test.
     toxic = [(1000 + i, prose(500 + i, 50) + " vilewort vilewort", "en", "s", 0) for i in range(40)]
-    docs = frame(spark, documents() + toxic).selectExpr("*", "doc_id as place")
+    docs = frame(spark, documents() + toxic).selectExpr(
+        "*", "doc_id as place", "doc_id as _id", "1 as _version", "2 as n_words", "3 as n_removed", "'x' as kept_text", "4 as component", "5 as row")
     labels = spark.createDataFrame([(i, 1, int(i >= 1000)) for i in [*range(24), *range(1000, 1030)]], "doc_id long, quality int, toxic int")
     where = folder(spark, str(tmp_path), documents=docs, labels=labels)
     for name, stage in pipeline.STAGES[:-1]:
         kept = stage(spark, docs, where)
         assert kept.columns == docs.columns, name
+        assert kept.where("_version <> 1 or n_words <> 2 or n_removed <> 3 or kept_text <> 'x' or not _id <=> place").isEmpty(), name
         kept.write.parquet(f"{where}/{name}")
         docs = spark.read.parquet(f"{where}/{name}")
     ids = [r.doc_id for r in docs.collect()]

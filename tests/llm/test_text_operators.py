@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from newsfunnel.llm import copies, fingerprints, queries, repeats, sharding
-from newsfunnel.llm.packing import first_fit_decreasing
+from newsfunnel.llm.packing import WordMemo, first_fit_decreasing
 from tests.llm.cases import documents, folder, frame
 
 
@@ -69,6 +70,16 @@ def test_packing_places_every_token_once(spark, tables):
         assert end <= 2048
 
 
+def test_words_of_odd_letters_and_signs_get_the_tokens_of_the_library():
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    library, memo, pick = Tokenizer.from_str(definition), WordMemo(definition), random.Random(7)
+    parts = [*"aAzZİıßÉéǅΣς\u0301\u0307ŉ.,;:!?-'½Ⅳ7 \n\t\xa0\u200b\u4e2d\U0001f600", "BİRLİĞİ", "the", "Straße"]
+    texts = ["AVRUPA BİRLİĞİ, yarın", *("".join(pick.choices(parts, k=pick.randrange(1, 14))) for _ in range(6000))]
+    for own in (texts, texts[::-1]):
+        expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(own, add_special_tokens=False)]
+        assert [t for t, a, b in zip(own, memo.encode(own), expected, strict=True) if a != b] == []
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     lengths = np.random.default_rng(3).integers(1, 100, 400)
     bins, _ = first_fit_decreasing(lengths, 100)
