@@ -17,7 +17,10 @@ TOXIC_SCORE = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose chance of being toxic, judged by the labelled ones, is below TOXIC_SCORE."""
+    """Documents whose chance of being toxic, judged by the labelled ones, is below TOXIC_SCORE.
+
+    NULL and empty texts hold no toxic terms: they stay unless most labelled texts are toxic.
+    """
     index = toxicity.fit(docs, queries.read(spark, tables_dir, "labels"))
     return docs.where(toxicity.scores(spark, index)["score"] < TOXIC_SCORE)
 
@@ -46,14 +49,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, without the passages that a document with a smaller doc_id holds too."""
-    cut = repeats.remove_repeats(docs, keep_layout=True)
-    cut = cut.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.char_length("kept_text").cast("long"))
-    return cut.select(*docs.columns)
+    """Every document, without the passages that a document with a smaller doc_id holds too.
+
+    Texts that hold none stay as they are, NULL and empty ones included.
+    """
+    cut = repeats.cut_passages(docs, keep_layout=True)
+    new = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return cut.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in training sequences."""
+    """Where each piece of each document lies in training sequences.
+
+    NULL and empty texts take one token, the one that ends every document.
+    """
     return queries.pack_table(docs)
 
 
