@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from newsfunnel.llm.common import scale, stored, text_or_empty, worker_object
 
-_MEMO_ENTRIES = 1_000_000
 _SIGNS = ".,;:!?"
+_PARTING = "|"
+_WORDS_AT_ONCE = 200
 _TEXTS_AT_ONCE = 500
 
 
@@ -58,34 +59,81 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-class WordMemo(dict):
-    """Token ids of blank-separated stretches, as 32-bit integers, encoded once per worker."""
+class Known(dict):
+    """Token ids by word.  A word that is missing is taken over from the generation before."""
 
-    def __init__(self, definition: str):
+    def __init__(self, older: dict[str, bytes]):
+        super().__init__()
+        self.older = older
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.older[word]
+        return found
+
+
+class WordMemo:
+    """Token ids of blank-separated stretches, as 32-bit integers.
+
+    A worker keeps the words that it met lately, at most about twice
+    `generation` of them: most words of a corpus occur once and need no place.
+    """
+
+    def __init__(self, definition: str, generation: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.generation = generation
+        self.known = Known({})
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        [self.parting] = self.tokenizer.encode(_PARTING, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text.  The tokenizer only sees the words that are new."""
+        if len(self.known) > self.generation:
+            self.known.older = {}
+            self.known = Known(self.known)
         # Lower-casing first is only safe without letters that combine.
         split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        new = {w for words in split for w in words if w not in self}
-        if new and len(self) + len(new) > _MEMO_ENTRIES:
-            self.clear()
-            new = {w for words in split for w in words}
-        # A word and the signs behind it are always separate tokens.
-        cut = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(_SIGNS)) != w and stem.isalpha()}
-        parts = list({p for pair in cut.values() for p in pair if p not in self} | new - cut.keys())
-        for word, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        found: list[bytes | None] = []
+        for words in split:
+            try:
+                found.append(b"".join(map(self.known.__getitem__, words)))
+            except KeyError:
+                found.append(None)
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        self._learn(self._new(set().union(*(split[i] for i in missing))))
+        for i in missing:
+            found[i] = b"".join(map(self.known.__getitem__, split[i]))
+        return found
+
+    def _new(self, words: set[str]) -> set[str]:
+        known, older = self.known, self.known.older
+        return {w for w in words if w not in known and w not in older}
+
+    def _learn(self, new: set[str]) -> None:
+        # A word and the signs behind it are always separate tokens, unless lower-casing
+        # leaves a mark behind the word (as with a dotted capital I), which joins the signs.
+        cut = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(_SIGNS)) != w and stem.lower().isalpha()}
+        parts = self._new({p for pair in cut.values() for p in pair}) | new - cut.keys()
+        self.known.update(self._tokens([p for p in parts if _PARTING not in p]))
+        for word in parts:
+            if _PARTING in word:
+                self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         for word, (stem, signs) in cut.items():
-            self[word] = self[stem] + self[signs]
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+            self.known[word] = self.known[stem] + self.known[signs]
+
+    def _tokens(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids.  A text of many words, parted by a sign that none holds, costs less than many short texts."""
+        groups = [words[i:i + _WORDS_AT_ONCE] for i in range(0, len(words), _WORDS_AT_ONCE)]
+        texts = [f" {_PARTING} ".join([*group, ""]) for group in groups]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            ends, data, start = np.flatnonzero(ids == self.parting).tolist(), ids.tobytes(), 0
+            for word, end in zip(group, ends, strict=True):
+                yield word, data[4 * start:4 * end]
+                start = end + 1
 
 
 def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
