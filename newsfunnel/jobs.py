@@ -27,7 +27,7 @@ from newsfunnel.operators import articles as art
 from newsfunnel.operators import daily, delivery, listing, matching, monitoring, relevance, sampling, scope, scores
 from newsfunnel.operators.relevance_model import relevance_title_model as _relevance_model
 from newsfunnel.plans import overview, project
-from newsfunnel.session import run_dir
+from newsfunnel.session import run_dir, shared_dir
 from newsfunnel.sources import catalog as cat
 from newsfunnel.sources import sinks
 from newsfunnel.sources.tables import (
@@ -38,6 +38,7 @@ from newsfunnel.sources.tables import (
     read_stories,
     table_path,
 )
+from newsfunnel.streaming import alerts
 from newsfunnel.streaming import jobs as streams
 
 DEFAULT_AS_OF = dt.date(2024, 1, 31)
@@ -459,6 +460,23 @@ def event_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.event_digest(_events(spark, tables_dir), _articles(spark, tables_dir))
 
 
+def coverage_bursts(spark: SparkSession, tables_dir: str, quiet_days: int = 7) -> DataFrame:
+    """When each article event was in the news: its bursts of coverage, parted by quiet weeks."""
+    shared_dir(spark)
+    return monitoring.coverage_bursts(_events(spark, tables_dir), _articles(spark, tables_dir), quiet_days)
+
+
+def outlets_covering_together(spark: SparkSession, tables_dir: str, min_events: int = 3) -> DataFrame:
+    """Pairs of outlets that cover the same events more often than chance."""
+    shared_dir(spark)
+    return monitoring.outlets_covering_together(_articles(spark, tables_dir), min_events)
+
+
+def relink_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every article whose story is unknown, the story it was probably stored from."""
+    return matching.relink_articles(_articles(spark, tables_dir), _links(spark, tables_dir), _stories(spark, tables_dir))
+
+
 def feed_health(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Per current catalog project and platform, the last week's stories against the weeks before."""
     return monitoring.feed_health(_stories(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)), now)
@@ -599,3 +617,13 @@ def stream_overview_report(spark: SparkSession, tables_dir: str, out_dir=None) -
 def stream_story_dedupe(spark: SparkSession, tables_dir: str, out_dir=None) -> DataFrame:
     """Appends each story once to a clean stories table as exports stream in; returns that table."""
     return streams.story_dedupe_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_story_dedupe"))
+
+
+def stream_delivery_reconciliation(spark: SparkSession, tables_dir: str, out_dir=None, wait_hours: float = 24, now=DEFAULT_NOW) -> DataFrame:
+    """Posted stories for which no article was stored in time, kept current over the story, link and article streams."""
+    return alerts.delivery_reconciliation_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_delivery_reconciliation"), wait_hours, now)
+
+
+def stream_feed_alerts(spark: SparkSession, tables_dir: str, out_dir=None, silent_days: float = 3, now=DEFAULT_NOW) -> DataFrame:
+    """Times without stories from a project's feed, kept current over the story stream."""
+    return alerts.feed_alerts_stream(spark, tables_dir, out_dir or run_dir(spark, "stream_feed_alerts"), silent_days, now)

@@ -6,7 +6,7 @@ link is whole when both ids exist in their tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsfunnel.session import shared_dir
@@ -105,3 +105,39 @@ def delivery_reconciliation(stories: DataFrame, links: DataFrame, articles: Data
     for rows in issues[1:]:
         result = result.unionByName(rows)
     return result
+
+
+def relink_articles(articles: DataFrame, links: DataFrame, stories: DataFrame) -> DataFrame:
+    """(id, project_id, created_at, stories_id, posted_date): for each article without a whole link, its likely story.
+
+    That is the story of the same project, itself without a whole link, that
+    was posted last before the article was created (ties: the largest id); NULL
+    if there is none.  One story may be suggested for several articles.
+
+    The search goes day by day: the last story of every earlier day is known
+    from one row a day, and only articles and stories of one project and day
+    have to be put in order together, however large a project is.
+    """
+    shared_dir(stories.sparkSession)
+    whole = (links.where("stories_id is not null").select("article_id", "stories_id").distinct()
+             .join(articles.select(F.col("id").alias("article_id")).distinct(), "article_id")
+             .join(stories.select("stories_id").distinct(), "stories_id").checkpoint())
+    open_articles = (articles.select("id", "project_id", "created_at").distinct()
+                     .join(whole.select(F.col("article_id").alias("id")).distinct(), "id", "left_anti"))
+    open_stories = (stories.where("posted_date is not null and project_id is not null").select("stories_id", "project_id", "posted_date").distinct()
+                    .join(whole.select("stories_id").distinct(), "stories_id", "left_anti"))
+
+    story = F.struct("posted_date", "stories_id")
+    rows = open_articles.where("created_at is not null").select(
+        "project_id", F.col("created_at").alias("at"), F.lit(1).alias("kind"), "id", F.lit(None).cast(
+            "struct<posted_date:timestamp_ntz,stories_id:bigint>").alias("story")).unionByName(
+        open_stories.select("project_id", F.col("posted_date").alias("at"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("id"), story.alias("story")))
+    rows = rows.withColumn("day", F.to_date("at")).checkpoint()
+
+    days = rows.groupBy("project_id", "day").agg(F.max("story").alias("latest"))
+    earlier = Window.partitionBy("project_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("project_id", "day", F.max("latest").over(earlier).alias("before")).where("before is not null")
+    so_far = Window.partitionBy("project_id", "day").orderBy("at", "kind").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (rows.withColumn("same_day", F.max("story").over(so_far)).where("kind = 1").join(days, ["project_id", "day"], "left")
+             .select("id", F.coalesce("same_day", "before").alias("story")))
+    return open_articles.join(found, "id", "left").select("id", "project_id", "created_at", "story.stories_id", "story.posted_date")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsfunnel.functions.time import as_datetime, ntz_literal
@@ -33,6 +33,52 @@ def event_digest(events: DataFrame, articles: DataFrame) -> DataFrame:
         "first_published", "last_published", "headline")
 
 
+def coverage_bursts(events: DataFrame, articles: DataFrame, quiet_days: int = 7) -> DataFrame:
+    """(event_id, project_id, burst, started, ended, articles, outlets): each event's bursts of coverage, in order of time.
+
+    A burst ends when more than `quiet_days` pass without an article.  Such a
+    pause always lies between two days, so articles are first summed up by day
+    and outlet: an event with very many articles never meets in one task.
+    Undated articles are left out.
+    """
+    if quiet_days < 1:
+        raise ValueError("quiet_days must be at least 1")
+    day = F.to_date("publish_date").alias("day")
+    parts = (articles.where("article_event_id is not null and publish_date is not null")
+             .groupBy(F.col("article_event_id").alias("event_id"), day, "media_name")
+             .agg(F.count_distinct("id").alias("articles"), F.min("publish_date").alias("first"), F.max("publish_date").alias("last")))
+    parts = parts.checkpoint()  # read twice below
+    in_order = Window.partitionBy("event_id").orderBy("day")
+    pause = F.col("first") > F.lag("last").over(in_order) + F.expr(f"interval {int(quiet_days)} days")
+    days = (parts.groupBy("event_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .withColumn("starts", F.coalesce(pause, F.lit(True)).cast("long"))
+            .select("event_id", "day", F.sum("starts").over(in_order).alias("burst")))
+    bursts = parts.join(days, ["event_id", "day"]).groupBy("event_id", "burst").agg(
+        F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("articles").alias("articles"),
+        F.count_distinct("media_name").alias("outlets"))
+    return bursts.join(events.select(F.col("id").alias("event_id"), "project_id"), "event_id").select(
+        "event_id", "project_id", "burst", "started", "ended", "articles", "outlets")
+
+
+def outlets_covering_together(articles: DataFrame, min_events: int = 3) -> DataFrame:
+    """(outlet_a, outlet_b, events_a, events_b, events_together, lift) of outlets that share events more often than chance.
+
+    Outlets with fewer than `min_events` events cannot share as many, so they
+    are dropped before events are joined into pairs.  `lift` is the number of
+    shared events over the one to expect if outlets chose events independently.
+    """
+    covered = articles.where("media_name is not null and article_event_id is not null").select(
+        F.col("media_name").alias("outlet"), F.col("article_event_id").alias("event")).distinct().checkpoint()
+    total = covered.agg(F.count_distinct("event")).first()[0]
+    sizes = covered.groupBy("outlet").agg(F.count("*").alias("events")).where(F.col("events") >= min_events)
+    frequent = covered.join(sizes, "outlet").checkpoint()
+    left, right = (frequent.select("event", F.col("outlet").alias(f"outlet_{k}"), F.col("events").alias(f"events_{k}")) for k in "ab")
+    pairs = left.join(right, "event").where("outlet_a < outlet_b").groupBy("outlet_a", "outlet_b", "events_a", "events_b").agg(
+        F.count("*").alias("events_together"))
+    lift = F.col("events_together") * F.lit(float(total)) / (F.col("events_a") * F.col("events_b"))
+    return pairs.where(F.col("events_together") >= min_events).withColumn("lift", lift).where("lift > 1")
+
+
 def feed_health(stories: DataFrame, catalog: DataFrame, now=None) -> DataFrame:
     """(project_id, platform, last_processed, recent, usual, change) for every catalog project and known platform.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -10,6 +11,7 @@ import pytest
 
 from newsfunnel import jobs
 from newsfunnel.reference_sql import reference_sql
+from newsfunnel.streaming import alerts
 from newsfunnel.streaming import jobs as streams
 from tests.compare import assert_same, duck
 
@@ -201,3 +203,36 @@ def test_backlog_is_read_in_steps_with_state_on_disk(spark, sf0001, scratch):
         query.stop()
     assert len(progress) == -(-written // streams.FILES_PER_BATCH)
     assert any("rocksdb" in name.lower() for name in progress[-1].stateOperators[0].customMetrics)
+
+
+@pytest.mark.parametrize("name,tables", [("stream_delivery_reconciliation", ["stories", "article_stories", "articles"]),
+                                         ("stream_feed_alerts", ["stories"])])
+def test_alerts_are_raised_early_and_corrected_by_late_rows(spark, sf0001, scratch, name, tables):
+    where, out, rest = os.path.join(scratch, "tables"), os.path.join(scratch, "out"), {}
+    for table in tables:
+        folder = os.path.join(where, f"{table}.parquet")
+        left = split_table(os.path.join(sf0001, f"{table}.parquet"), folder, parts=4, first=4)
+        # The third part arrives last, so that its rows are late.
+        os.rename(os.path.join(folder, "part-00002.parquet"), os.path.join(scratch, f"{table}-late"))
+        rest[folder] = os.path.join(scratch, f"{table}-late")
+        assert not left
+    job = getattr(jobs, name)
+    early = {tuple(r) for r in job(spark, where, out).collect()}
+    for folder, late in rest.items():
+        os.rename(late, os.path.join(folder, "part-00009.parquet"))
+        os.utime(os.path.join(folder, "part-00009.parquet"))
+    found = job(spark, where, out).collect()
+    assert_same(found, duck(sf0001).execute(reference_sql()[name]).fetchall(), name)
+    assert early and early - {tuple(r) for r in found}, "late rows must take back some alerts"
+
+
+def test_silences_of_a_feed(spark):
+    at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    stories = spark.createDataFrame(
+        [(i, 1, "media-cloud", t) for i, t in enumerate([at(9, 1), at(2), at(5), at(5), at(1, 23), at(20), at(9), None])]
+        + [(50, 1, "other", at(7)), (51, 2, "newscatcher", at(19, 13))], "stories_id long, project_id long, source string, processed_date timestamp_ntz")
+    now = at(22, 12)
+    found = alerts.silences(alerts.feed_days(stories, now), 3, now).orderBy("silent_since").collect()
+    assert [tuple(r) for r in found] == [(1, "media-cloud", at(5), at(8), at(9)), (1, "media-cloud", at(9, 1), at(12, 1), at(20))]
+    later = alerts.silences(alerts.feed_days(stories, at(23, 1)), 3, at(23, 1)).where("resumed_at is null").orderBy("project_id").collect()
+    assert [tuple(r) for r in later] == [(1, "media-cloud", at(20), at(23), None), (2, "newscatcher", at(19, 13), at(22, 13), None)]
