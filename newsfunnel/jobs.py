@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from newsfunnel import schemas
 from newsfunnel.functions.time import with_day_columns, without_day_columns
 from newsfunnel.operators import articles as art
-from newsfunnel.operators import daily, delivery, listing, matching, monitoring, relevance, sampling, scope, scores
+from newsfunnel.operators import daily, delivery, levels, listing, matching, monitoring, relevance, sampling, scope, scores
 from newsfunnel.operators.relevance_model import relevance_title_model as _relevance_model
 from newsfunnel.plans import overview, project
 from newsfunnel.session import run_dir, shared_dir
@@ -472,6 +472,11 @@ def outlets_covering_together(spark: SparkSession, tables_dir: str, min_events:
     return monitoring.outlets_covering_together(_articles(spark, tables_dir), min_events)
 
 
+def volume_change_points(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The levels of each project's daily number of stories, and so the days on which it changed."""
+    return levels.volume_change_points(_stories(spark, tables_dir), as_of)
+
+
 def relink_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every article whose story is unknown, the story it was probably stored from."""
     return matching.relink_articles(_articles(spark, tables_dir), _links(spark, tables_dir), _stories(spark, tables_dir))

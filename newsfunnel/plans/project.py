@@ -16,6 +16,7 @@ from newsfunnel.operators.relevance import relevance_share
 from newsfunnel.operators.sampling import sample_recent_stories
 from newsfunnel.operators.scores import score_histogram_labeled
 from newsfunnel.plans.panels import project_panels
+from newsfunnel.session import shared_dir
 from newsfunnel.sources.sinks import write_table
 
 
@@ -140,7 +141,9 @@ def all_project_reports(stories: DataFrame, articles: DataFrame, events: DataFra
     from newsfunnel.operators.sampling import sample_recent_stories_by_project
     from newsfunnel.operators.scores import score_histogram_by_project
 
-    samples = sample_recent_stories_by_project(stories, as_of=as_of, seed=seed)
+    shared_dir(stories.sparkSession)
+    # A few rows for each project, stored once: the listings below read them several times.
+    samples = sample_recent_stories_by_project(stories, as_of=as_of, seed=seed).checkpoint()
 
     def listing(side: bool) -> DataFrame:
         chosen = samples.where(F.col("above_threshold") == F.lit(side))
@@ -148,7 +151,7 @@ def all_project_reports(stories: DataFrame, articles: DataFrame, events: DataFra
         return listed.join(chosen.select(F.col("stories_id").alias("id"), "project_id"), "id").select(
             "project_id", *listed.columns)
 
-    newest = recent_articles(articles, None, now=now, by_project=True)
+    newest = recent_articles(articles, None, now=now, by_project=True).checkpoint()
     return ProjectReport(
         panels=project_daily_panels(stories, articles, as_of),
         scorecard=project_scorecard(stories, articles, catalog),

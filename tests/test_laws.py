@@ -155,6 +155,16 @@ def test_all_project_reports_filtered_equal_the_single_report(spark, sf001):
     assert [tuple(r) for r in card] == [tuple(r) for r in one.scorecard.collect()]
 
 
+def test_listings_of_all_project_reports_read_stored_samples(spark, sf0001):
+    from newsfunnel.plans.project import all_project_reports
+
+    report = all_project_reports(jobs._stories(spark, sf0001), jobs._articles(spark, sf0001), jobs._events(spark, sf0001),
+                                 jobs.cat.current_catalog(jobs._fetches(spark, sf0001)), jobs.DEFAULT_AS_OF, jobs.DEFAULT_NOW, seed=5)
+    for table in (report.above_sample, report.below_sample, report.recent_articles):
+        assert table.inputFiles() == [] and table.count() > 0
+    assert report.panels.inputFiles()
+
+
 def test_all_project_reports_job_writes_every_table(spark, sf0001, scratch):
     import os
 
