@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsfunnel.session import run_dir
@@ -28,6 +28,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_texts_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand Python workers at most `rows` texts at once, unless the session has a limit of its own.
+
+    Spark's default of 10,000 rows suits numbers.  As many long texts fill
+    memory several times over, in the executor and in each of its workers.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
+
+
 def text_or_empty(text: str | Column = "text") -> Column:
     column = F.col(text) if isinstance(text, str) else text
     return F.coalesce(column, F.lit(""))
@@ -40,12 +51,19 @@ def fold(doc_id: str | Column, folds: int) -> Column:
 
 
 def worker_object(key: Any, make: Callable[[], Any]) -> Any:
-    """One object per Python worker and key, kept between the tasks that the worker runs."""
+    """The object of `key`, kept between the tasks that a Python worker runs until it starts on something else."""
+    release_others(key)
     if key not in _WORKER_OBJECTS:
         _WORKER_OBJECTS[key] = make()
     return _WORKER_OBJECTS[key]
 
 
+def release_others(key: Any = None) -> None:
+    """Free what the worker keeps for operators other than `key`: workers outlive jobs, and many may wait side by side."""
+    for other in [k for k in _WORKER_OBJECTS if k != key]:
+        del _WORKER_OBJECTS[other]
+
+
 def scale(df: DataFrame, rows_per_part: int, rows: int | None = None) -> int:
     """How many parts of about `rows_per_part` rows hold `df`; at least one."""
     count = df.count() if rows is None else rows

@@ -10,6 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsfunnel.llm.common import release_others
 from newsfunnel.llm.words import mixed
 
 SLICE_CELLS = 1 << 22
@@ -59,6 +60,7 @@ def count_hashes(texts: DataFrame, hashes: Callable[[list[str | None]], np.ndarr
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_others()
         held, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):

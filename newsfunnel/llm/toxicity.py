@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from newsfunnel.llm.common import stored
+from newsfunnel.llm.common import release_others, stored
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 STEMS = (5, 7)
 BLOCK = 64
-_MEMO_ENTRIES = 200_000
+_MEMO_ENTRIES = 50_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -62,6 +62,7 @@ def term_counts(sample: DataFrame) -> DataFrame:
     """(doc_id, toxic, terms): the term frequencies of each example, counted on the executors."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_others()
         for batch in batches:
             counts = [list(_counted(words_of(t.as_py())).items()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
@@ -244,6 +245,7 @@ def scores(spark: SparkSession, index: ToxicityIndex, text: str | Column = "text
 
     @arrow_udf("struct<score:double,evidence:array<long>>")
     def score(texts: pa.Array) -> pa.Array:
+        release_others("toxicity")
         found = [shared.value.score(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()),
                                            pa.array([f[1] for f in found], pa.list_(pa.int64()))], names=["score", "evidence"])
