@@ -2,7 +2,9 @@
 
 Each stage takes `(spark, docs, tables_dir)`, works on all documents that the
 stage before it kept, and returns documents with the same columns; the last one
-returns where each piece of a document lies in the training sequences.
+returns where each piece of a document lies in the training sequences.  The
+first stage also lowers the session's number of rows in an Arrow batch, which
+keeps the memory of Python workers small in all of them.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsfunnel.llm import copies, language, queries, repeats, toxicity
-from newsfunnel.llm.common import stored
+from newsfunnel.llm.common import read_texts_in_small_batches, stored
 
 TOXIC_SCORE = 0.7
 
@@ -21,6 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
     NULL and empty texts hold no toxic terms: they stay unless most labelled texts are toxic.
     """
+    read_texts_in_small_batches(spark)
     index = toxicity.fit(docs, queries.read(spark, tables_dir, "labels"))
     return docs.where(toxicity.scores(spark, index)["score"] < TOXIC_SCORE)
 
