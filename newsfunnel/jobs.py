@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from newsfunnel import schemas
 from newsfunnel.functions.time import with_day_columns, without_day_columns
 from newsfunnel.operators import articles as art
-from newsfunnel.operators import daily, delivery, levels, listing, matching, monitoring, relevance, sampling, scope, scores
+from newsfunnel.operators import calibration, daily, delivery, incidents, levels, listing, matching, monitoring, relevance, sampling, scope, scores
 from newsfunnel.operators.relevance_model import relevance_title_model as _relevance_model
 from newsfunnel.plans import overview, project
 from newsfunnel.session import run_dir, shared_dir
@@ -482,6 +482,23 @@ def relink_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.relink_articles(_articles(spark, tables_dir), _links(spark, tables_dir), _stories(spark, tables_dir))
 
 
+def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article events of a project that report the same news, with the verdict they share or dispute."""
+    return incidents.duplicate_events(_events(spark, tables_dir), _articles(spark, tables_dir))
+
+
+def monthly_incidents_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relevant incidents of each country and month, each counted once though several events or projects hold it."""
+    return incidents.monthly_incidents_by_country(_events(spark, tables_dir), _articles(spark, tables_dir),
+                                                  cat.current_catalog(_fetches(spark, tables_dir)))
+
+
+def calibrate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every story's chance of being found relevant, comparable between language models."""
+    return calibration.calibrate_scores(_stories(spark, tables_dir), _links(spark, tables_dir), _articles(spark, tables_dir),
+                                        _events(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)))
+
+
 def feed_health(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Per current catalog project and platform, the last week's stories against the weeks before."""
     return monitoring.feed_health(_stories(spark, tables_dir), cat.current_catalog(_fetches(spark, tables_dir)), now)
