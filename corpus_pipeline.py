@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsfunnel.llm import copies, language, queries, repeats, toxicity
-from newsfunnel.llm.common import read_texts_in_small_batches, stored
+from newsfunnel.llm.common import read_texts_in_small_batches
+from newsfunnel.session import stored
 
 TOXIC_SCORE = 0.7
 

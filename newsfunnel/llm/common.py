@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: stored intermediates, row folds, per-worker objects."""
+"""Helpers shared by the text operators: batch sizes, row folds, per-worker objects."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsfunnel.session import run_dir
-
 # White space as Python's `\s` and Unicode see it differs in U+001C..U+001F;
 # word operators use the ASCII separators only: blank, tab, LF, VT, FF, CR.
 WORD = r"[^ \t\n\x0b\x0c\r]+"
@@ -17,17 +15,6 @@ WORD = r"[^ \t\n\x0b\x0c\r]+"
 _WORKER_OBJECTS: dict[Any, Any] = {}
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` under the cluster's shared folder and read it back.
-
-    This cuts the lineage: later stages, and retries after a lost executor,
-    read the files instead of computing the rows again.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_texts_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Let Spark hand Python workers at most `rows` texts at once, unless the session has a limit of its own.
 

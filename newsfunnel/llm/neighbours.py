@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsfunnel.llm.common import scale, stored
+from newsfunnel.llm.common import scale
+from newsfunnel.session import stored
 
 BITS = 32
 

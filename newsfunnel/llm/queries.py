@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsfunnel.llm import bpe, copies, fingerprints, language, neighbours, packing, quality, repeats, sharding, toxicity, warc
-from newsfunnel.llm.common import fold, stored
-from newsfunnel.session import run_dir
+from newsfunnel.llm.common import fold
+from newsfunnel.session import run_dir, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1

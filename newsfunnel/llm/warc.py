@@ -23,8 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsfunnel.llm.common import scale, stored, text_or_empty
+from newsfunnel.llm.common import scale, text_or_empty
 from newsfunnel.llm.words import packed_text, unpacked
+from newsfunnel.session import stored
 
 RECORD_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from newsfunnel.llm import components, copies, repeats, warc
-from newsfunnel.llm.common import stored
+from newsfunnel.llm import copies, repeats, warc
+from newsfunnel.operators import components
+from newsfunnel.session import stored
 from tests.llm.cases import documents, frame, prose
 
 SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
