@@ -11,6 +11,8 @@ the best of all blocks are merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -72,7 +74,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "embedding",
-            trees: int = 48, share: float = 0.75, block_rows: int = 8192, query_rows: int = 4096) -> DataFrame:
+            trees: int = 48, share: float = 0.75, block_rows: int = 32768) -> DataFrame:
     """(query_id, rank, id, score): the k nearest rows of `vectors` found for each row of `queries`.
 
     Score is the Euclidean distance, computed in double precision; ties go to
@@ -84,43 +86,75 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
     with repeats, as a share of the block; it sets the recall at every size.
     Equal vectors are searched once: each distinct vector carries its k + 1
     smallest ids, as no others can be among the k nearest.
+
+    Each vector is shuffled once, to its block of about `block_rows`.  The
+    queries, far fewer, go to every block and stream past it: a task holds one
+    block, however many queries there are.  Smaller tables have smaller blocks,
+    so that every core gets one.
     """
     first = Window.partitionBy("vector").orderBy("id")
     distinct = stored(usable(vectors, id_col, vector_col).distinct()
                       .withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
                       .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct_vectors")
     asked = stored(usable(queries, id_col, vector_col).distinct(), "query_vectors")
-    blocks, query_blocks = scale(distinct, block_rows), scale(asked, query_rows)
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = (distinct.withColumn("block", F.pmod(F.xxhash64(F.col("ids")[0], F.lit(1)), F.lit(blocks)).cast("int"))
-            .withColumn("query_block", every(query_blocks)))
-    right = (asked.withColumn("query_block", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(query_blocks)).cast("int"))
-             .withColumn("block", every(blocks)))
-
-    def search(data: pa.Table, wanted: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, float]] = []
-        asked_by_length = _by_length(wanted, "id")
-        for length, (rows, ids) in _by_length(data, "ids").items():
-            if length not in asked_by_length:
-                continue
-            own, query_ids = asked_by_length[length]
-            picked = PrefixForest(rows, trees).candidates(own, max(int(share * len(rows)), 2 * (k + 1) * trees))
-            for query_id, query, near in zip(query_ids, own, picked, strict=True):
-                distances = np.sqrt(((rows[near] - query) ** 2).sum(axis=1))
+    rows, cores = distinct.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(scale(distinct, block_rows, rows), min(scale(distinct, 4096, rows), cores))
+    held = distinct.select(F.pmod(F.xxhash64(F.col("ids")[0], F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
+                           F.lit(None).cast("long").alias("query_id"), "ids", "vector")
+    sent = asked.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+                        F.col("id").alias("query_id"), F.lit(None).cast("array<long>").alias("ids"), "vector")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, waiting, forests = None, [], {}
+        for part in _runs(batches):
+            if part["query_id"][0].as_py() is None:
+                if part["block"][0].as_py() != block:
+                    block, waiting, forests = part["block"][0].as_py(), [], {}
+                waiting.append(part)
+            elif part["block"][0].as_py() == block:
+                if waiting:
+                    forests = {length: (PrefixForest(own, trees), ids) for length, (own, ids) in _by_length(pa.concat_tables(waiting), "ids").items()}
+                    waiting = []
+                yield from _answers(forests, part, k, share).to_batches()
+
+    best = Window.partitionBy("query_id").orderBy("score", "id")
+    return (held.unionByName(sent).repartition("block").sortWithinPartitions("block", F.asc_nulls_first("query_id"))
+            .mapInArrow(search, "query_id long, id long, score double")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "id", "score"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches cut where the block changes, or where its queries begin."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        blocks, asked = table["block"].to_numpy(), table["query_id"].is_valid().to_numpy()
+        cuts = np.flatnonzero((np.diff(blocks) != 0) | (asked[1:] != asked[:-1])) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(table)], strict=True):
+            if end > start:
+                yield table.slice(start, end - start)
+
+
+def _answers(forests: dict[int, tuple[PrefixForest, list]], queries: pa.Table, k: int, share: float) -> pa.Table:
+    """(query_id, id, score): the k nearest rows of one block for each query."""
+    found: list[tuple[int, int, float]] = []
+    for length, (asked, query_ids) in _by_length(queries, "query_id").items():
+        if length not in forests:
+            continue
+        forest, ids = forests[length]
+        wanted = max(int(share * len(forest.vectors)), 2 * (k + 1) * len(forest.planes))
+        for start in range(0, len(asked), 1024):
+            own = asked[start:start + 1024]
+            for query_id, query, near in zip(query_ids[start:start + 1024], own, forest.candidates(own, wanted), strict=True):
+                distances = np.sqrt(((forest.vectors[near] - query) ** 2).sum(axis=1))
                 if len(near) > k + 1:
                     cut = np.partition(distances, k)[k]
                     near, distances = near[distances <= cut], distances[distances <= cut]
                 pairs = sorted((d, i) for d, row in zip(distances.tolist(), near, strict=True) for i in ids[row] if i != query_id)
                 found += [(query_id, i, d) for d, i in pairs[:k]]
-        columns = list(zip(*found, strict=True)) if found else [[]] * 3
-        types = [pa.int64(), pa.int64(), pa.float64()]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["query_id", "id", "score"])
-
-    best = Window.partitionBy("query_id").orderBy("score", "id")
-    return (left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block"))
-            .applyInArrow(search, "query_id long, id long, score double")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "score"))
+    columns = list(zip(*found, strict=True)) if found else [[]] * 3
+    types = [pa.int64(), pa.int64(), pa.float64()]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["query_id", "id", "score"])
 
 
 def _by_length(table: pa.Table, id_col: str) -> dict[int, tuple[np.ndarray, list]]:
