@@ -10,8 +10,10 @@ shingle must suffice) and a rarity filter (shingles that occur once add nothing
 to an overlap) before their whole sets are compared, once per pair.
 
 Documents with equal sets are one node.  In a large group of near copies most
-link to its most typical member, so that one is tried first; afterwards only
-pairs between different components are left to compare.
+link to its most typical member, so that one is tried first.  Afterwards only
+links between different components are left to find.  Sets that miss the typical
+one can only be alike if they differ from it in the same way: what they hold
+beyond it is joined, not the text that the whole group shares.
 """
 
 from __future__ import annotations
@@ -46,11 +48,20 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     return sets
 
 
+def rarest_first(own: np.ndarray, length: int, rarity: Levels) -> tuple[int, np.ndarray]:
+    """The first `length` shingles in the order from rare to frequent: how many of them occur once, and the others."""
+    level = rarity.of(own)
+    order = np.lexsort((own, level))[:max(0, length)]
+    shared = order[level[order] > 0]
+    return len(order) - len(shared), own[shared].view(np.int64)
+
+
 def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFrame:
-    """(doc_id, version, node, n, matchable, place, prefix, shingles) per document.
+    """(doc_id, version, node, n, matchable, rare, place, prefix, shingles) per document.
 
     `node` identifies the set, `n` is its size, `matchable` how many of its
-    shingles may occur elsewhere.  `prefix` holds those of them that lie in the
+    shingles may occur elsewhere, `rare` how rare they are on average (0: all
+    are frequent).  `prefix` holds those of them that lie in the
     prefix, the first at position `place`; where there are none, `shingles` is
     NULL, as the set will not be compared.
     """
@@ -65,19 +76,19 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFr
                 for own in shingle_sets(part.column(2).to_pylist(), size):
                     level = rarity.of(own)
                     length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-                    order = np.lexsort((own, level))[:length]
-                    order = order[level[order] > 0]
+                    place, prefix = rarest_first(own, length, rarity)
                     data = own.tobytes()
-                    rows.append((xxhash.xxh3_64_intdigest(data) - (1 << 63) if len(own) else None, len(own),
-                                 int((level > 0).sum()), length - len(order), own[order].view(np.int64), data if len(order) else None))
-                columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+                    rows.append((xxhash.xxh3_64_intdigest(data) - (1 << 63) if len(own) else None, len(own), int((level > 0).sum()),
+                                 1000 * int((len(RARITY) - level.astype(int)).sum()) // max(1, len(own)),
+                                 place, prefix, data if len(prefix) else None))
+                columns = list(zip(*rows, strict=True)) if rows else [[]] * 7
+                types = [*[pa.int64()] * 5, pa.list_(pa.int64()), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                    names=["doc_id", "version", "node", "n", "matchable", "place", "prefix", "shingles"])
+                    names=["doc_id", "version", "node", "n", "matchable", "rare", "place", "prefix", "shingles"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
-            .mapInArrow(run, "doc_id long, version int, node long, n long, matchable long, place long, prefix array<long>, shingles binary"))
+            .mapInArrow(run, "doc_id long, version int, node long, n long, matchable long, rare long, place long, prefix array<long>, shingles binary"))
 
 
 def may_link(percent: int, a: str, b: str) -> Column:
@@ -128,20 +139,21 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     counts = count_hashes(texts, hashes, cells_for(texts, bytes_per_cell, sketch_bytes, len(RARITY)), RARITY, rows=1)
     found = stored(prefixes(texts, shingle_words, percent, counts), "shingles")
     sets = stored(found.where("shingles is not null").groupBy("node").agg(
-        *(F.first(c).alias(c) for c in ("n", "matchable", "place", "prefix", "shingles"))), "shingle_sets")
+        *(F.first(c).alias(c) for c in ("n", "matchable", "rare", "place", "prefix", "shingles"))), "shingle_sets")
 
-    entries = sets.select("node", "n", "matchable", "place", F.posexplode("prefix").alias("index", "shingle")).select(
-        "shingle", "node", "n", "matchable", (F.col("place") + F.col("index")).alias("at"))
-    typical = F.min(F.struct((F.col("n") - F.col("matchable")).alias("alone"), "node", "n", "matchable", "at"))
+    entries = sets.select("node", "n", "matchable", "rare", "place", F.posexplode("prefix").alias("index", "shingle")).select(
+        "shingle", "node", "n", "matchable", "rare", (F.col("place") + F.col("index")).alias("at"))
+    typical = F.min(F.struct("rare", (-F.col("n")).alias("shortness"), "node", "n", "matchable", "at"))
     # Spark only divides a hot shingle in a join if both sides come straight from files or shuffles.
     met = stored(entries.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("n").alias("least_n"), typical.alias("typical"))
                  .where("nodes > 1").drop("nodes"), "shared_shingles")
-    entries = stored(entries.join(met, "shingle"), "prefix_entries")
+    entries = stored(entries.drop("rare").join(met, "shingle"), "prefix_entries")
 
     stars = entries.select(F.struct("node", "n", "matchable", "at").alias("x"), F.col("typical").alias("y"))
     tried = stored(_pairs(stars, percent), "first_pairs")
     links = stored(verified(tried, sets, percent), "links")
-    rest = stored(_pairs(_across(entries, components(links), percent), percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+    apart = stored(_beyond_typical(_across(entries, components(links), percent), sets, percent, counts), "differences")
+    rest = stored(_pairs_apart(apart, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
     links = stored(links.unionByName(verified(rest, sets, percent)), "links")
 
     # Only nodes that hold several documents or have links need a look-up.
@@ -161,17 +173,73 @@ def _pairs(met: DataFrame, percent: int) -> DataFrame:
 
 
 def _across(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Entries x and y of one shingle and two components.
+    """(node, n, root, typical, typical_n, least_n) for the sets that may link to another component.
 
-    First go the entries that cannot link even to the smallest set there, then
-    the shingles that only one component is left with.
+    A set stands once with each typical set of its shingles; `least_n` is the
+    size of the smallest set that it meets there.  Entries that cannot link
+    even to that one are left out.
     """
     reach = F.least("matchable", F.col("n") - F.col("at"))
     open_ = (100 + percent) * reach >= percent * (F.col("n") + F.greatest(F.col("least_n"), F.col("n") * percent / 100))
     labelled = entries.where(open_).join(roots, "node", "left").select(
-        "shingle", F.struct("node", "n", "matchable", "at").alias("x"), F.coalesce("root", "node").alias("root"))
-    mixed = stored(labelled.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-                   .select("shingle"), "mixed_shingles")
-    labelled = stored(labelled.join(mixed, "shingle"), "open_entries")
-    other = labelled.select("shingle", F.col("x").alias("y"), F.col("root").alias("other"))
-    return labelled.join(other, "shingle").where((F.col("root") < F.col("other")) & may_link(percent, "x", "y")).select("x", "y")
+        "shingle", "node", "n", F.coalesce("root", "node").alias("root"), F.col("typical.node").alias("typical"),
+        F.col("typical.n").alias("typical_n"), "least_n")
+    return stored(_mixed(labelled, "shingle").groupBy("node", "n", "root", "typical", "typical_n").agg(F.min("least_n").alias("least_n")),
+                  "open_sets")
+
+
+def _mixed(labelled: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in more than one component."""
+    mixed = stored(labelled.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+                   .select(*keys), "mixed_keys")
+    return labelled.join(mixed, list(keys))
+
+
+def _beyond_typical(open_sets: DataFrame, sets: DataFrame, percent: int, counts: Levels) -> DataFrame:
+    """`open_sets` with `common`, the overlap with the typical set, and what lies beyond it.
+
+    Two sets overlap within the typical one by the smaller `common` at most.
+    Where that is too little they share a shingle beyond it, and the rarest of
+    these is in the `prefix` of both.  `beyond` counts all shingles there, and
+    the prefix starts at position `place` of them.
+    """
+    shared = open_sets.sparkSession.sparkContext.broadcast(counts)
+    types = {"common": pa.int64(), "beyond": pa.int64(), "place": pa.int64(), "prefix": pa.list_(pa.int64())}
+
+    @arrow_udf("struct<common:long,beyond:long,place:long,prefix:array<long>>")
+    def compare(own: pa.Array, typical: pa.Array, least_n: pa.Array) -> pa.Array:
+        rows = []
+        for x, y, least in zip(own, typical, least_n.to_pylist(), strict=True):
+            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+            beyond = np.setdiff1d(x, y, assume_unique=True)
+            common = len(x) - len(beyond)
+            smallest = max(least, -(-percent * len(x) // 100))
+            needed = max(1, -(-percent * (len(x) + smallest) // (100 + percent)) - common)
+            rows.append((common, len(beyond), *rarest_first(beyond, len(beyond) - needed + 1, shared.value)))
+        columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
+
+    own, typical = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"_{k}")) for k in ("node", "typical"))
+    return (open_sets.join(own, "node").join(typical, "typical")
+            .select(*open_sets.columns, compare("_node", "_typical", "least_n").alias("found")).select(*open_sets.columns, "found.*"))
+
+
+def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) of sets in different components that may link, from their differences to a typical set."""
+    c = lambda side, name: F.col(f"{side}.{name}")
+    needed = percent * (c("x", "n") + c("y", "n"))
+    within = F.least("x.common", "y.common")
+
+    entries = apart.select("typical", "node", "n", "root", "common", "beyond", "place", F.posexplode("prefix").alias("index", "shingle"))
+    entries = stored(_mixed(entries.select("typical", "shingle", "node", "n", "root", "common",
+                                           (F.col("beyond") - F.col("place") - F.col("index")).alias("left")), "typical", "shingle"), "open_entries")
+    alike = entries.alias("x").join(entries.alias("y"), (c("x", "typical") == c("y", "typical")) & (c("x", "shingle") == c("y", "shingle"))
+                                    & (c("x", "root") < c("y", "root")) & ((100 + percent) * (within + F.least("x.left", "y.left")) >= needed))
+
+    # Sets may also link within the typical one: then one of them misses it, and the other is smaller than it.
+    inner = apart.where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.greatest(F.col("least_n"), F.col("n") * percent / 100)))
+    missed = inner.where((100 + percent) * F.col("common") < percent * (F.col("n") + F.col("typical_n")))
+    inside = missed.alias("x").join(inner.where("n < typical_n").alias("y"), (c("x", "typical") == c("y", "typical"))
+                                    & (c("x", "root") != c("y", "root")) & ((100 + percent) * within >= needed))
+    ends = F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+    return alike.select(*ends).unionByName(inside.select(*ends)).distinct()

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from newsfunnel.llm import copies, fingerprints, queries, repeats, sharding
 from newsfunnel.llm.packing import WordMemo, first_fit_decreasing
+from newsfunnel.session import stored
 from tests.llm.cases import documents, folder, frame
 
 
@@ -119,6 +120,36 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_edited_and_cut_copies_of_one_text_take_few_comparisons(spark, monkeypatch):
+    # Made-up words: each text changes, drops or cuts off other parts of one base text, and half of the texts occur twice.
+    pick, base, texts = random.Random(5), [f"w{i}" for i in range(120)], []
+    for i in range(500):
+        words = base[:pick.randrange(75, 120)] if i % 5 == 0 else [*base]
+        for _ in range(pick.randrange(6)):
+            at = pick.randrange(len(words))
+            words[at:at + 1] = [] if i % 3 == 0 else [f"new{pick.randrange(40)}"]
+        texts += [" ".join(words)] * (1 + i % 2)
+    sets = [shingles(t, 5) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    compared = {}
+
+    def watched(df, name):
+        found = stored(df, name)
+        compared[name] = found.count()
+        return found
+
+    monkeypatch.setattr(copies, "stored", watched)
+    found = copies.link_near_copies(frame(spark, [(i, t, "en", "s", 0) for i, t in enumerate(texts)]), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert len(set(group)) > 20
+    assert compared["first_pairs"] + compared["pairs"] < 4 * len(texts)
+
+
 def test_repeats_match_a_search_of_all_windows(spark, tables):
     rows = documents()
     first: dict[tuple, int] = {}
