@@ -8,22 +8,33 @@ A tournament tree over the free room finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsfunnel.llm.bpe import byte_letters
 from newsfunnel.llm.common import scale, text_or_empty, worker_object
 from newsfunnel.session import stored
 
-_SIGNS = ".,;:!?"
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 _PARTING = "|"
+_WORD_END = "</w>"
+_BYTE_LETTERS = {byte: letter for letter, byte in byte_letters().items() if byte != ord(" ")}
 _WORDS_AT_ONCE = 200
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE = 1000
 
 
 class RoomTree:
@@ -60,18 +71,6 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
-class Known(dict):
-    """Token ids by word.  A word that is missing is taken over from the generation before."""
-
-    def __init__(self, older: dict[str, bytes]):
-        super().__init__()
-        self.older = older
-
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.older[word]
-        return found
-
-
 class WordMemo:
     """Token ids of blank-separated stretches, as 32-bit integers.
 
@@ -84,57 +83,115 @@ class WordMemo:
         from tokenizers import Tokenizer
 
         self.generation = generation
-        self.known = Known({})
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         [self.parting] = self.tokenizer.encode(_PARTING, add_special_tokens=False).ids
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        letters = plain_letters(self.tokenizer, definition)
+        self.plain = re.compile(f"([{letters}]+)([{re.escape(string.punctuation)}]*)" if letters else r"(?!)")
+        self.unruled = Tokenizer.from_str(without_rules(definition))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ending = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ending[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         """Ids of each whole text.  The tokenizer only sees the words that are new."""
         if len(self.known) > self.generation:
-            self.known.older = {}
-            self.known = Known(self.known)
+            self.known, self.older = {}, self.known
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
         # Lower-casing first is only safe without letters that combine.
-        split = [(t.lower() if t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
-        found: list[bytes | None] = []
-        for words in split:
-            try:
-                found.append(b"".join(map(self.known.__getitem__, words)))
-            except KeyError:
-                found.append(None)
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        self._learn(self._new(set().union(*(split[i] for i in missing))))
-        for i in missing:
-            found[i] = b"".join(map(self.known.__getitem__, split[i]))
-        return found
-
-    def _new(self, words: set[str]) -> set[str]:
-        known, older = self.known, self.known.older
-        return {w for w in words if w not in known and w not in older}
+        words = pc.if_else(pc.string_is_ascii(coded.dictionary), pc.ascii_lower(coded.dictionary), coded.dictionary)
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, words))
+        missing = [w for w, ids in zip(words, found, strict=True) if ids is None]
+        if missing:
+            self._learn(self._new(missing))
+            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        data = ids.buffers()[2]
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [data[a:b].to_pybytes() for a, b in pairwise(ends)]
+
+    def _new(self, words: Iterable[str]) -> set[str]:
+        """The words to tokenize; those of the generation before are taken over."""
+        known, older, new = self.known, self.older, set()
+        for word in words:
+            if word in older:
+                known[word] = older[word]
+            elif word not in known:
+                new.add(word)
+        return new
 
     def _learn(self, new: set[str]) -> None:
-        # A word and the signs behind it are always separate tokens, unless lower-casing
-        # leaves a mark behind the word (as with a dotted capital I), which joins the signs.
-        cut = {w: (stem, w[len(stem):]) for w in new if (stem := w.rstrip(_SIGNS)) != w and stem.lower().isalpha()}
-        parts = self._new({p for pair in cut.values() for p in pair}) | new - cut.keys()
-        self.known.update(self._tokens([p for p in parts if _PARTING not in p]))
-        for word in parts:
+        # A word of plain letters and the signs behind it are always separate tokens.
+        plain, cut, others = set(), [], []
+        for word in new:
+            if not (found := self.plain.fullmatch(word)):
+                others.append(word)
+            elif found[2]:
+                cut.append((word, *found.groups()))
+            else:
+                plain.add(word)
+        plain |= self._new(stem for _, stem, _ in cut)
+        others += self._new(signs for _, _, signs in cut) - set(others)
+        self._tokenize_plain(list(plain))
+        self._tokenize([w for w in others if _PARTING not in w])
+        for word in others:
             if _PARTING in word:
                 self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        for word, (stem, signs) in cut.items():
+        for word, stem, signs in cut:
             self.known[word] = self.known[stem] + self.known[signs]
 
-    def _tokens(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids.  A text of many words, parted by a sign that none holds, costs less than many short texts."""
+    def _tokenize(self, words: list[str]) -> None:
+        """Learn words.  A text of many words, parted by a sign that none holds, costs less than many short texts."""
         groups = [words[i:i + _WORDS_AT_ONCE] for i in range(0, len(words), _WORDS_AT_ONCE)]
         texts = [f" {_PARTING} ".join([*group, ""]) for group in groups]
         for group, encoded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             ids = np.array(encoded.ids, "<u4")
-            ends, data, start = np.flatnonzero(ids == self.parting).tolist(), ids.tobytes(), 0
-            for word, end in zip(group, ends, strict=True):
-                yield word, data[4 * start:4 * end]
-                start = end + 1
+            ends = np.flatnonzero(ids == self.parting)
+            self._keep(group, ids, [0, *(ends[:-1] + 1).tolist()], ends.tolist())
+
+    def _tokenize_plain(self, words: list[str]) -> None:
+        """Learn words of plain letters, whose last tokens show where they end."""
+        groups = [words[i:i + _WORDS_AT_ONCE] for i in range(0, len(words), _WORDS_AT_ONCE)]
+        texts = [t if t.isascii() else t.encode().decode("latin-1").translate(_BYTE_LETTERS) for t in map(" ".join, groups)]
+        for group, encoded in zip(groups, self.unruled.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(encoded.ids, "<u4")
+            ends = (np.flatnonzero(self.ending[ids]) + 1).tolist()
+            self._keep(group, ids, [0, *ends[:-1]], ends)
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+        data = ids.tobytes()
+        for word, start, end in zip(words, starts, ends, strict=True):
+            self.known[word] = data[4 * start:4 * end]
+
+
+def plain_letters(tokenizer: Tokenizer, definition: str) -> str:
+    """Latin, Greek and Cyrillic letters that `tokenizer` neither changes nor parts from each other.
+
+    There are none in vocabularies of another kind than byte-level BPE with
+    marked ends of words, or with special tokens made of letters.
+    """
+    spec = json.loads(definition)
+    rules = spec["pre_tokenizer"] or {}
+    if (spec["model"].get("end_of_word_suffix") != _WORD_END or any(t["content"].isalpha() for t in spec["added_tokens"])
+            or not any(r.get("type") == "ByteLevel" for r in rules.get("pretokenizers", [rules]))):
+        return ""
+    letters = [c for c in map(chr, range(0x530)) if c.isalpha()]
+    if tokenizer.normalizer:
+        letters = [c for c in letters if tokenizer.normalizer.normalize_str(c) == c]
+    found = "".join(letters)
+    return found if len(tokenizer.pre_tokenizer.pre_tokenize_str(found)) == 1 else ""
+
+
+def without_rules(definition: str) -> str:
+    """The same vocabulary for words of plain letters: they need no normalizing, and no rules to split them."""
+    return json.dumps({**json.loads(definition), "normalizer": None, "truncation": None, "padding": None, "added_tokens": [],
+                       "post_processor": None, "pre_tokenizer": {"type": "CharDelimiterSplit", "delimiter": " "}})
 
 
 def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> DataFrame:
@@ -150,7 +207,7 @@ def tokenized_pieces(docs: DataFrame, definition: str, end_id: int, capacity: in
         memo = worker_object(("words", zlib.crc32(shared.value.encode())), lambda: WordMemo(shared.value))
         for batch in (b.slice(i, _TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, _TEXTS_AT_ONCE)):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), memo.encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), memo.encode(batch.column(1)), strict=True):
                 ids += end
                 total = len(ids) // 4
                 for start in range(0, total, capacity):

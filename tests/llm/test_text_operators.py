@@ -81,6 +81,23 @@ def test_words_of_odd_letters_and_signs_get_the_tokens_of_the_library():
         assert [t for t, a, b in zip(own, memo.encode(own), expected, strict=True) if a != b] == []
 
 
+def test_words_of_plain_letters_skip_the_rules_and_get_the_tokens_of_the_library():
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    library, memo, pick, seen = Tokenizer.from_str(definition), WordMemo(definition), random.Random(9), []
+
+    class Watched:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            seen.extend(texts)
+            return library.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    memo.tokenizer = Watched()
+    texts = [" ".join("".join(pick.choices("aeinrstßüéñжлω", k=pick.randrange(1, 12))) + pick.choice(["", ",", ".)"]) for _ in range(50))
+             for _ in range(200)]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert memo.encode(texts) == expected
+    assert not any(c.isalpha() for t in seen for c in t)
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     lengths = np.random.default_rng(3).integers(1, 100, 400)
     bins, _ = first_fit_decreasing(lengths, 100)
