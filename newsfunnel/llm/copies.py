@@ -91,16 +91,6 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFr
             .mapInArrow(run, "doc_id long, version int, node long, n long, matchable long, rare long, place long, prefix array<long>, shingles binary"))
 
 
-def may_link(percent: int, a: str, b: str) -> Column:
-    """Length, positional and rarity filter for two entries of one prefix shingle."""
-    c = lambda side, name: F.col(f"{side}.{name}")
-    # An overlap of o in sets of n and m suffices when 100 o >= percent (n + m - o).
-    needed = percent * (c(a, "n") + c(b, "n"))
-    behind = F.least(c(a, "n") - c(a, "at"), c(b, "n") - c(b, "at"))
-    return (((100 + percent) * F.least(c(a, "n"), c(b, "n"), behind, c(a, "matchable"), c(b, "matchable")) >= needed)
-            & (c(a, "node") != c(b, "node")))
-
-
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct `pairs` (a, b) whose whole sets overlap enough."""
 
@@ -113,8 +103,9 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    left, right = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"_{k}")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").where(alike("_a", "_b")).select("a", "b")
+    # Each end finds its set on its own: where there are few pairs, they go to the sets, and no other set travels.
+    left, right = (pairs.join(sets.select(F.col("node").alias(k), F.col("shingles").alias(f"_{k}")), k) for k in "ab")
+    return left.join(right, ["a", "b"]).where(alike("_a", "_b")).select("a", "b")
 
 
 def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, bytes_per_cell: float = 4,
@@ -138,22 +129,22 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     counts = count_hashes(texts, hashes, cells_for(texts, bytes_per_cell, sketch_bytes, len(RARITY)), RARITY, rows=1)
     found = stored(prefixes(texts, shingle_words, percent, counts), "shingles")
-    sets = stored(found.where("shingles is not null").groupBy("node").agg(
-        *(F.first(c).alias(c) for c in ("n", "matchable", "rare", "place", "prefix", "shingles"))), "shingle_sets")
-
-    entries = sets.select("node", "n", "matchable", "rare", "place", F.posexplode("prefix").alias("index", "shingle")).select(
-        "shingle", "node", "n", "matchable", "rare", (F.col("place") + F.col("index")).alias("at"))
-    typical = F.min(F.struct("rare", (-F.col("n")).alias("shortness"), "node", "n", "matchable", "at"))
-    # Spark only divides a hot shingle in a join if both sides come straight from files or shuffles.
-    met = stored(entries.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("n").alias("least_n"), typical.alias("typical"))
-                 .where("nodes > 1").drop("nodes"), "shared_shingles")
-    entries = stored(entries.drop("rare").join(met, "shingle"), "prefix_entries")
-
-    stars = entries.select(F.struct("node", "n", "matchable", "at").alias("x"), F.col("typical").alias("y"))
-    tried = stored(_pairs(stars, percent), "first_pairs")
-    links = stored(verified(tried, sets, percent), "links")
-    apart = stored(_beyond_typical(_across(entries, components(links), percent), sets, percent, counts), "differences")
-    rest = stored(_pairs_apart(apart, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+    compared = found.where("shingles is not null").groupBy("node")
+    entries = _met(stored(compared.agg(*(F.first(c).alias(c) for c in ("n", "matchable", "rare", "place", "prefix"))), "prefixes"), percent)
+
+    # Whole sets are large: only those that meet others are kept, and each travels once to each of its typical sets.
+    tried = stored(entries.where("node <> typical").groupBy("node", "n", "typical", "typical_n").agg(F.min("least_n").alias("least_n")),
+                   "first_pairs")
+    met = tried.select("node", F.struct("n", "typical", "typical_n", "least_n").alias("met"), F.lit(False).alias("is_typical"))
+    needed = (met.unionByName(tried.select(F.col("typical").alias("node"), F.lit(True).alias("is_typical")), allowMissingColumns=True)
+              .groupBy("node").agg(F.collect_list("met").alias("met"), F.max("is_typical").alias("is_typical")))
+    sets = stored(compared.agg(F.first("shingles").alias("shingles")).join(needed, "node"), "shingle_sets")
+    apart = stored(_beyond_typical(sets, percent, counts), "differences")
+
+    ends = F.least("node", "typical").alias("a"), F.greatest("node", "typical").alias("b")
+    links = stored(apart.where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("typical_n"))).select(*ends).distinct(), "links")
+    open_sets = _across(entries, components(links)).join(apart.drop("n", "typical_n"), ["node", "typical"], "left")
+    rest = stored(_pairs_apart(stored(open_sets, "open_differences"), percent).join(tried.select(*ends), ["a", "b"], "left_anti"), "pairs")
     links = stored(links.unionByName(verified(rest, sets, percent)), "links")
 
     # Only nodes that hold several documents or have links need a look-up.
@@ -166,24 +157,36 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     "version", F.coalesce("root", "node").alias("component")))
 
 
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Distinct (a, b) of the entries x and y that pass the filters."""
-    return (met.where(may_link(percent, "x", "y"))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+def _met(sets: DataFrame, percent: int) -> DataFrame:
+    """(shingle, node, n, typical, typical_n, least_n) for the prefix shingles that several sets share.
+
+    `typical` is the most typical set with that shingle and `least_n` the size
+    of the smallest.  Entries that cannot link even to that one are left out.
+    """
+    entries = sets.select("node", "n", "matchable", "rare", "place", F.posexplode("prefix").alias("index", "shingle"))
+    typical = F.min(F.struct("rare", (-F.col("n")).alias("shortness"), "node"))
+    # Spark only divides a hot shingle in a join if both sides come straight from files or shuffles.
+    met = stored(entries.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("n").alias("least_n"), typical.alias("typical"))
+                 .where("nodes > 1").select("shingle", "least_n", F.col("typical.node").alias("typical"), (-F.col("typical.shortness")).alias("typical_n")),
+                 "shared_shingles")
+    # An overlap of o in sets of n and m suffices when 100 o >= percent (n + m - o).
+    reach = F.least("matchable", F.col("n") - F.col("place") - F.col("index"))
+    return stored(entries.select("shingle", "node", "n", reach.alias("reach")).join(met, "shingle")
+                  .where((100 + percent) * F.col("reach") >= _least_overlap(percent)).drop("reach"), "prefix_entries")
 
 
-def _across(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _least_overlap(percent: int) -> Column:
+    """100 + percent times the overlap that a set needs to link to the smallest set it may link to."""
+    return percent * (F.col("n") + F.greatest(F.col("least_n"), F.col("n") * percent / 100))
+
+
+def _across(entries: DataFrame, roots: DataFrame) -> DataFrame:
     """(node, n, root, typical, typical_n, least_n) for the sets that may link to another component.
 
     A set stands once with each typical set of its shingles; `least_n` is the
-    size of the smallest set that it meets there.  Entries that cannot link
-    even to that one are left out.
+    size of the smallest set that it meets there.
     """
-    reach = F.least("matchable", F.col("n") - F.col("at"))
-    open_ = (100 + percent) * reach >= percent * (F.col("n") + F.greatest(F.col("least_n"), F.col("n") * percent / 100))
-    labelled = entries.where(open_).join(roots, "node", "left").select(
-        "shingle", "node", "n", F.coalesce("root", "node").alias("root"), F.col("typical.node").alias("typical"),
-        F.col("typical.n").alias("typical_n"), "least_n")
+    labelled = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     return stored(_mixed(labelled, "shingle").groupBy("node", "n", "root", "typical", "typical_n").agg(F.min("least_n").alias("least_n")),
                   "open_sets")
 
@@ -195,15 +198,15 @@ def _mixed(labelled: DataFrame, *keys: str) -> DataFrame:
     return labelled.join(mixed, list(keys))
 
 
-def _beyond_typical(open_sets: DataFrame, sets: DataFrame, percent: int, counts: Levels) -> DataFrame:
-    """`open_sets` with `common`, the overlap with the typical set, and what lies beyond it.
+def _beyond_typical(sets: DataFrame, percent: int, counts: Levels) -> DataFrame:
+    """Each set with each typical set in its `met`: `common`, their overlap, and what lies beyond the typical one.
 
     Two sets overlap within the typical one by the smaller `common` at most.
     Where that is too little they share a shingle beyond it, and the rarest of
     these is in the `prefix` of both.  `beyond` counts all shingles there, and
     the prefix starts at position `place` of them.
     """
-    shared = open_sets.sparkSession.sparkContext.broadcast(counts)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
     types = {"common": pa.int64(), "beyond": pa.int64(), "place": pa.int64(), "prefix": pa.list_(pa.int64())}
 
     @arrow_udf("struct<common:long,beyond:long,place:long,prefix:array<long>>")
@@ -219,25 +222,32 @@ def _beyond_typical(open_sets: DataFrame, sets: DataFrame, percent: int, counts:
         columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
 
-    own, typical = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"_{k}")) for k in ("node", "typical"))
-    return (open_sets.join(own, "node").join(typical, "typical")
-            .select(*open_sets.columns, compare("_node", "_typical", "least_n").alias("found")).select(*open_sets.columns, "found.*"))
+    own = sets.select("node", F.col("shingles").alias("_node"), F.inline("met"))
+    typical = sets.where("is_typical").select(F.col("node").alias("typical"), F.col("shingles").alias("_typical"))
+    return (own.join(typical, "typical").select("node", "n", "typical", "typical_n", compare("_node", "_typical", "least_n").alias("found"))
+            .select("node", "n", "typical", "typical_n", "found.*"))
 
 
 def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
-    """Distinct (a, b) of sets in different components that may link, from their differences to a typical set."""
+    """Distinct (a, b) of sets in different components that may link, from their differences to a typical set.
+
+    A typical set has no difference to itself: there `common` is NULL.
+    """
+    apart = apart.withColumns({"common": F.coalesce("common", "n"), "beyond": F.coalesce("beyond", F.lit(0))})
     c = lambda side, name: F.col(f"{side}.{name}")
     needed = percent * (c("x", "n") + c("y", "n"))
     within = F.least("x.common", "y.common")
 
-    entries = apart.select("typical", "node", "n", "root", "common", "beyond", "place", F.posexplode("prefix").alias("index", "shingle"))
-    entries = stored(_mixed(entries.select("typical", "shingle", "node", "n", "root", "common",
-                                           (F.col("beyond") - F.col("place") - F.col("index")).alias("left")), "typical", "shingle"), "open_entries")
+    differing = _mixed(apart.where(F.size("prefix") > 0), "typical")
+    entries = differing.select("typical", "node", "n", "least_n", "root", "common", "beyond", "place", F.posexplode("prefix").alias("index", "shingle"))
+    left = F.col("beyond") - F.col("place") - F.col("index")
+    entries = entries.where((100 + percent) * (F.col("common") + left) >= _least_overlap(percent))
+    entries = stored(_mixed(entries.select("typical", "shingle", "node", "n", "root", "common", left.alias("left")), "typical", "shingle"), "open_entries")
     alike = entries.alias("x").join(entries.alias("y"), (c("x", "typical") == c("y", "typical")) & (c("x", "shingle") == c("y", "shingle"))
                                     & (c("x", "root") < c("y", "root")) & ((100 + percent) * (within + F.least("x.left", "y.left")) >= needed))
 
     # Sets may also link within the typical one: then one of them misses it, and the other is smaller than it.
-    inner = apart.where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.greatest(F.col("least_n"), F.col("n") * percent / 100)))
+    inner = apart.where((100 + percent) * F.col("common") >= _least_overlap(percent))
     missed = inner.where((100 + percent) * F.col("common") < percent * (F.col("n") + F.col("typical_n")))
     inside = missed.alias("x").join(inner.where("n < typical_n").alias("y"), (c("x", "typical") == c("y", "typical"))
                                     & (c("x", "root") != c("y", "root")) & ((100 + percent) * within >= needed))

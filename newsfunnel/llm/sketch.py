@@ -76,7 +76,8 @@ def count_hashes(texts: DataFrame, hashes: Callable[[list[str | None]], np.ndarr
     def merge(table: pa.Table) -> pa.Table:
         counts = np.zeros(SLICE_CELLS, np.int64)
         for steps, times in zip(table["steps"], table["times"], strict=True):
-            cell = np.cumsum(np.frombuffer(zstandard.decompress(steps.as_py()), np.uint32), dtype=np.uint32)
+            planes = np.frombuffer(zstandard.decompress(steps.as_py()), np.uint8).reshape(4, -1)
+            cell = np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint32)
             counts[cell] += np.frombuffer(zstandard.decompress(times.as_py()), np.uint8)
         bits = b"".join(np.packbits(counts >= t, bitorder="little").tobytes() for t in thresholds)
         return pa.table({"slice": table["slice"].slice(0, 1), "bits": pa.array([bits])})
@@ -95,7 +96,8 @@ def _slices(held: list[np.ndarray]) -> pa.RecordBatch:
     slices, first = np.unique(cell // np.uint64(SLICE_CELLS), return_index=True)
     within, times = (cell % np.uint64(SLICE_CELLS)).astype(np.uint32), np.minimum(times, 255).astype(np.uint8)
     tool = zstandard.ZstdCompressor(level=1)
-    steps = [tool.compress(np.diff(own, prepend=np.uint32(0)).tobytes()) for own in np.split(within, first[1:])]
+    # Steps are small: with all first bytes together, then all second ones, the zeros take no room.
+    steps = [tool.compress(np.diff(own, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()) for own in np.split(within, first[1:])]
     return pa.RecordBatch.from_arrays(
         [pa.array(slices.astype(np.int32)), pa.array(steps, pa.binary()),
          pa.array([tool.compress(own.tobytes()) for own in np.split(times, first[1:])], pa.binary())],

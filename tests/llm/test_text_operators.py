@@ -167,6 +167,23 @@ def test_edited_and_cut_copies_of_one_text_take_few_comparisons(spark, monkeypat
     assert compared["first_pairs"] + compared["pairs"] < 4 * len(texts)
 
 
+def test_only_sets_that_meet_others_are_kept_whole(spark, monkeypatch):
+    # Made-up words: two texts are near copies, all others have nothing in common; the tiny sketch takes every shingle for a frequent one.
+    texts = [" ".join(f"own{i}x{k}" for k in range(60)) for i in range(40)]
+    texts.append(texts[7] + " end")
+    kept = {}
+
+    def watched(df, name):
+        found = stored(df, name)
+        kept[name] = found.count()
+        return found
+
+    monkeypatch.setattr(copies, "stored", watched)
+    found = copies.link_near_copies(frame(spark, [(i, t, "en", "s", 0) for i, t in enumerate(texts)]), 4, 85, sketch_bytes=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(40)} | {40: 7}
+    assert kept["shingle_sets"] == 2
+
+
 def test_repeats_match_a_search_of_all_windows(spark, tables):
     rows = documents()
     first: dict[tuple, int] = {}
