@@ -14,6 +14,9 @@ link to its most typical member, so that one is tried first.  Afterwards only
 links between different components are left to find.  Sets that miss the typical
 one can only be alike if they differ from it in the same way: what they hold
 beyond it is joined, not the text that the whole group shares.
+
+A set takes about three times the room of its compressed text.  Only texts are
+stored and shuffled, therefore, and sets are made again where they are compared.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql.functions import arrow_udf
 
 from newsfunnel.operators.components import components
 from newsfunnel.llm.sketch import TEXTS_AT_ONCE, Levels, cells_for, count_hashes
-from newsfunnel.llm.words import HashedWords
+from newsfunnel.llm.words import HashedWords, packed, unpacked
 from newsfunnel.session import stored
 
 #: Counts at which a shingle moves to the next rarity class.
@@ -48,6 +51,16 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     return sets
 
 
+def set_pairs(left: pa.Array, right: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingle sets of two columns of packed texts, row by row; a text in several rows is taken apart once."""
+    for start in range(0, len(left), TEXTS_AT_ONCE // 2):
+        ends = [side.slice(start, TEXTS_AT_ONCE // 2) for side in (left, right)]
+        texts = pa.concat_arrays(ends).dictionary_encode()
+        sets = shingle_sets(list(unpacked(texts.dictionary)), size)
+        own = [sets[i] for i in texts.indices.to_pylist()]
+        yield from zip(own[:len(ends[0])], own[len(ends[0]):], strict=True)
+
+
 def rarest_first(own: np.ndarray, length: int, rarity: Levels) -> tuple[int, np.ndarray]:
     """The first `length` shingles in the order from rare to frequent: how many of them occur once, and the others."""
     level = rarity.of(own)
@@ -57,13 +70,13 @@ def rarest_first(own: np.ndarray, length: int, rarity: Levels) -> tuple[int, np.
 
 
 def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFrame:
-    """(doc_id, version, node, n, matchable, rare, place, prefix, shingles) per document.
+    """(doc_id, version, node, n, matchable, rare, place, prefix, packed) per document.
 
     `node` identifies the set, `n` is its size, `matchable` how many of its
     shingles may occur elsewhere, `rare` how rare they are on average (0: all
     are frequent).  `prefix` holds those of them that lie in the
-    prefix, the first at position `place`; where there are none, `shingles` is
-    NULL, as the set will not be compared.
+    prefix, the first at position `place`.  `packed` is the compressed text; where
+    the prefix is empty it is NULL, as the set will not be compared.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
@@ -72,39 +85,38 @@ def prefixes(docs: DataFrame, size: int, percent: int, counts: Levels) -> DataFr
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                rows = []
-                for own in shingle_sets(part.column(2).to_pylist(), size):
+                texts, rows = part.column(2).to_pylist(), []
+                for own in shingle_sets(texts, size):
                     level = rarity.of(own)
                     length = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
                     place, prefix = rarest_first(own, length, rarity)
-                    data = own.tobytes()
-                    rows.append((xxhash.xxh3_64_intdigest(data) - (1 << 63) if len(own) else None, len(own), int((level > 0).sum()),
+                    rows.append((xxhash.xxh3_64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None, len(own), int((level > 0).sum()),
                                  1000 * int((len(RARITY) - level.astype(int)).sum()) // max(1, len(own)),
-                                 place, prefix, data if len(prefix) else None))
-                columns = list(zip(*rows, strict=True)) if rows else [[]] * 7
-                types = [*[pa.int64()] * 5, pa.list_(pa.int64()), pa.binary()]
+                                 place, prefix))
+                columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
+                types = [*[pa.int64()] * 5, pa.list_(pa.int64())]
+                compared = packed([text if len(prefix) else None for text, prefix in zip(texts, columns[-1], strict=True)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                    names=["doc_id", "version", "node", "n", "matchable", "rare", "place", "prefix", "shingles"])
+                    [part.column(0), part.column(1), *(pa.array(c, t) for c, t in zip(columns, types, strict=True)), compared],
+                    names=["doc_id", "version", "node", "n", "matchable", "rare", "place", "prefix", "packed"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
-            .mapInArrow(run, "doc_id long, version int, node long, n long, matchable long, rare long, place long, prefix array<long>, shingles binary"))
+            .mapInArrow(run, "doc_id long, version int, node long, n long, matchable long, rare long, place long, prefix array<long>, packed binary"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the distinct `pairs` (a, b) whose whole sets overlap enough."""
 
     @arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(left, right, strict=True):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+        for x, y in set_pairs(left, right, size):
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    # Each end finds its set on its own: where there are few pairs, they go to the sets, and no other set travels.
-    left, right = (pairs.join(sets.select(F.col("node").alias(k), F.col("shingles").alias(f"_{k}")), k) for k in "ab")
+    # Each end finds its text on its own: where there are few pairs, they go to the texts, and no other text travels.
+    left, right = (pairs.join(sets.select(F.col("node").alias(k), F.col("packed").alias(f"_{k}")), k) for k in "ab")
     return left.join(right, ["a", "b"]).where(alike("_a", "_b")).select("a", "b")
 
 
@@ -129,23 +141,23 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     counts = count_hashes(texts, hashes, cells_for(texts, bytes_per_cell, sketch_bytes, len(RARITY)), RARITY, rows=1)
     found = stored(prefixes(texts, shingle_words, percent, counts), "shingles")
-    compared = found.where("shingles is not null").groupBy("node")
+    compared = found.where("packed is not null").groupBy("node")
     entries = _met(stored(compared.agg(*(F.first(c).alias(c) for c in ("n", "matchable", "rare", "place", "prefix"))), "prefixes"), percent)
 
-    # Whole sets are large: only those that meet others are kept, and each travels once to each of its typical sets.
+    # Whole texts are large: only those whose sets meet others are kept, and each travels once to each of its typical sets.
     tried = stored(entries.where("node <> typical").groupBy("node", "n", "typical", "typical_n").agg(F.min("least_n").alias("least_n")),
                    "first_pairs")
     met = tried.select("node", F.struct("n", "typical", "typical_n", "least_n").alias("met"), F.lit(False).alias("is_typical"))
     needed = (met.unionByName(tried.select(F.col("typical").alias("node"), F.lit(True).alias("is_typical")), allowMissingColumns=True)
               .groupBy("node").agg(F.collect_list("met").alias("met"), F.max("is_typical").alias("is_typical")))
-    sets = stored(compared.agg(F.first("shingles").alias("shingles")).join(needed, "node"), "shingle_sets")
-    apart = stored(_beyond_typical(sets, percent, counts), "differences")
+    sets = stored(compared.agg(F.first("packed").alias("packed")).join(needed, "node"), "shingle_sets")
+    apart = stored(_beyond_typical(sets, shingle_words, percent, counts), "differences")
 
     ends = F.least("node", "typical").alias("a"), F.greatest("node", "typical").alias("b")
     links = stored(apart.where((100 + percent) * F.col("common") >= percent * (F.col("n") + F.col("typical_n"))).select(*ends).distinct(), "links")
     open_sets = _across(entries, components(links)).join(apart.drop("n", "typical_n"), ["node", "typical"], "left")
     rest = stored(_pairs_apart(stored(open_sets, "open_differences"), percent).join(tried.select(*ends), ["a", "b"], "left_anti"), "pairs")
-    links = stored(links.unionByName(verified(rest, sets, percent)), "links")
+    links = stored(links.unionByName(verified(rest, sets, shingle_words, percent)), "links")
 
     # Only nodes that hold several documents or have links need a look-up.
     held = found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
@@ -198,7 +210,7 @@ def _mixed(labelled: DataFrame, *keys: str) -> DataFrame:
     return labelled.join(mixed, list(keys))
 
 
-def _beyond_typical(sets: DataFrame, percent: int, counts: Levels) -> DataFrame:
+def _beyond_typical(sets: DataFrame, size: int, percent: int, counts: Levels) -> DataFrame:
     """Each set with each typical set in its `met`: `common`, their overlap, and what lies beyond the typical one.
 
     Two sets overlap within the typical one by the smaller `common` at most.
@@ -212,8 +224,7 @@ def _beyond_typical(sets: DataFrame, percent: int, counts: Levels) -> DataFrame:
     @arrow_udf("struct<common:long,beyond:long,place:long,prefix:array<long>>")
     def compare(own: pa.Array, typical: pa.Array, least_n: pa.Array) -> pa.Array:
         rows = []
-        for x, y, least in zip(own, typical, least_n.to_pylist(), strict=True):
-            x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+        for (x, y), least in zip(set_pairs(own, typical, size), least_n.to_pylist(), strict=True):
             beyond = np.setdiff1d(x, y, assume_unique=True)
             common = len(x) - len(beyond)
             smallest = max(least, -(-percent * len(x) // 100))
@@ -222,8 +233,8 @@ def _beyond_typical(sets: DataFrame, percent: int, counts: Levels) -> DataFrame:
         columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types))
 
-    own = sets.select("node", F.col("shingles").alias("_node"), F.inline("met"))
-    typical = sets.where("is_typical").select(F.col("node").alias("typical"), F.col("shingles").alias("_typical"))
+    own = sets.select("node", F.col("packed").alias("_node"), F.inline("met"))
+    typical = sets.where("is_typical").select(F.col("node").alias("typical"), F.col("packed").alias("_typical"))
     return (own.join(typical, "typical").select("node", "n", "typical", "typical_n", compare("_node", "_typical", "least_n").alias("found"))
             .select("node", "n", "typical", "typical_n", "found.*"))
 

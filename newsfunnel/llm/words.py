@@ -49,14 +49,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def packed(texts: list[str | None]) -> pa.Array:
+    """Texts compressed one by one; NULL stays NULL."""
+    tool = zstandard.ZstdCompressor(level=3)
+    return pa.array([None if t is None else tool.compress(t.encode("utf-8")) for t in texts], pa.binary())
+
+
 @arrow_udf(BinaryType())
 def packed_text(texts: pa.Array) -> pa.Array:
     """Texts compressed for a shuffle; NULL stays NULL."""
-    tool = zstandard.ZstdCompressor(level=3)
-    return pa.array([None if t is None else tool.compress(t.encode("utf-8")) for t in texts.to_pylist()], pa.binary())
+    return packed(texts.to_pylist())
 
 
-def unpacked(packed: pa.Array) -> Iterator[str | None]:
-    """The texts that packed_text compressed, one at a time."""
+def unpacked(texts: pa.Array) -> Iterator[str | None]:
+    """The texts that were packed, one at a time."""
     tool = zstandard.ZstdDecompressor()
-    return (p.as_py() if not p.is_valid else tool.decompress(p.as_py()).decode("utf-8") for p in packed)
+    return (t.as_py() if not t.is_valid else tool.decompress(t.as_py()).decode("utf-8") for t in texts)

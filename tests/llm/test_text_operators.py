@@ -10,12 +10,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsfunnel.llm import copies, fingerprints, queries, repeats, sharding
 from newsfunnel.llm.packing import WordMemo, first_fit_decreasing
 from newsfunnel.session import stored
-from tests.llm.cases import documents, folder, frame
+from tests.llm.cases import documents, folder, frame, prose
 
 
 @pytest.fixture(scope="module")
@@ -184,6 +185,21 @@ def test_only_sets_that_meet_others_are_kept_whole(spark, monkeypatch):
     assert kept["shingle_sets"] == 2
 
 
+def test_near_copies_take_less_room_than_their_texts(spark, monkeypatch):
+    texts = [prose(i // 2, 400) + " end" * (i % 2) for i in range(20)]
+    whole, room = sum(map(len, texts)), {}
+
+    def watched(df, name):
+        found = stored(df, name)
+        room[name] = sum(found.agg(F.sum(F.octet_length(c))).first()[0] or 0 for c, kind in found.dtypes if kind == "binary")
+        return found
+
+    monkeypatch.setattr(copies, "stored", watched)
+    found = copies.link_near_copies(frame(spark, [(i, t, "en", "s", 0) for i, t in enumerate(texts)]), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(20)}
+    assert 0 < room["shingle_sets"] <= room["shingles"] < 0.7 * whole
+
+
 def test_repeats_match_a_search_of_all_windows(spark, tables):
     rows = documents()
     first: dict[tuple, int] = {}
