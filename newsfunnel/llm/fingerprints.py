Fingerprints: find and hash the words of many texts at once

Symptom: op2_fingerprint_documents takes 500 CPU seconds per GB of documents, 472 of them in Python (0.51 GB of input).
Evidence: A profile shows two thirds of the Python time in the letter regex and in one hash lookup per word.
Fix: Blank out all other characters with plain string methods, split a few MB of texts with Arrow, and look up each distinct word once per part.
Effect: at 0.6 GB of input CPU 472 -> 370 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3683 -> 2456 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 278 -> 244 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ ANCHORS = (
 CHAIN = 3
 _LETTERS = re.compile(r"[^\W\d_]+")
 _WORDS_KEPT = 1_000_000
+#: ASCII characters that are no letters, each with a blank in its place.
+_BLANKS = {code: " " for code in range(128) if not _LETTERS.match(chr(code))}
+_MARKS = 100
 
 
 class WordHashes(dict):
@@ -53,15 +57,39 @@ class WordHashes(dict):
         return found
 
 
-def signatures(text: str, hashes: WordHashes, chain: int = CHAIN) -> np.ndarray:
-    """The sorted set of a text's spot signatures, as 32-bit hashes.
+def only_words(text: str) -> str:
+    """The text in small letters, with blanks in place of all characters that are no letters."""
+    text = text.lower()
+    if text.isascii():
+        return text.translate(_BLANKS).strip()
+    marks = [c for c in set(text) if not _LETTERS.match(c)]
+    if len(marks) > _MARKS:  # replacing them one by one would take too long
+        return " ".join(_LETTERS.findall(text))
+    for mark in marks:
+        text = text.replace(mark, " ")
+    return text.strip()
+
+
+def word_hashes(texts: list[str], hashes: WordHashes) -> list[np.ndarray]:
+    """The hashes of each text's words, in their order; each word of the texts is looked up once."""
+    plain = [only_words(t) for t in texts]
+    words = pc.ascii_split_whitespace(pa.array(plain, pa.large_string()))
+    coded = words.values.dictionary_encode()
+    known = np.fromiter(map(hashes.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))
+    found = np.split(known[coded.indices.to_numpy()], words.offsets.to_numpy()[1:-1])
+    return [own if text else own[:0] for text, own in zip(plain, found, strict=True)]
+
+
+def signatures(text: str, hashes: WordHashes, chain: int = CHAIN, words: np.ndarray | None = None) -> np.ndarray:
+    """The sorted set of a text's spot signatures, as 32-bit hashes.  `words`: its word hashes, if they are known.
 
     The start of a text counts as an anchor, and a chain is cut short at the
     end.  A text in which fewer than one word in fifty is an anchor (a list, or
     another language) gets a signature at every word.  Texts without letters
     have one signature: the hash of the text.
     """
-    words = np.fromiter(map(hashes.__getitem__, _LETTERS.findall(text.lower())), np.uint64)
+    if words is None:
+        words = word_hashes([text], hashes)[0]
     if not len(words):
         return np.array([xxhash.xxh32_intdigest(text)], np.uint32) if text else np.empty(0, np.uint32)
     anchor = (words & np.uint64(1)).astype(bool)
@@ -80,6 +108,11 @@ def signatures(text: str, hashes: WordHashes, chain: int = CHAIN) -> np.ndarray:
     return np.unique((mixed >> np.uint64(16)).astype(np.uint32))
 
 
+def signature_sets(texts: list[str], hashes: WordHashes) -> list[np.ndarray]:
+    """The signatures of each of several texts."""
+    return [signatures(t, hashes, words=w) for t, w in zip(texts, word_hashes(texts, hashes), strict=True)] if texts else []
+
+
 def as_text(found: np.ndarray) -> str:
     """A fingerprint as text: base64 of its sorted 32-bit hashes."""
     return base64.b64encode(found.astype("<u4").tobytes()).decode()
@@ -178,6 +211,12 @@ def with_next(docs: DataFrame, block_rows: int = 4000, most_blocks: int = 10_000
             .repartition("block").sortWithinPartitions("block", "halo", F.desc("place"), "text").drop("place"))
 
 
+def small_parts(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of about `size` bytes, so that work on whole parts needs little memory."""
+    rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def compare_with_edits(docs: DataFrame, anchors: list[str] | None = None) -> DataFrame:
     """Fingerprint every document, and a copy of it whose second half is text of the next document.
 
@@ -191,19 +230,19 @@ def compare_with_edits(docs: DataFrame, anchors: list[str] | None = None) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = worker_object(("spots", tuple(words)), lambda: WordHashes(words))
         waiting = None
-        for batch in batches:
-            out = []
-            for block, halo, doc_id, text in zip(*(c for c in batch.columns), strict=True):
-                block, text = block.as_py(), text.as_py()
-                own = signatures(text, hashes)
+        for batch in (part for whole in batches for part in small_parts(whole)):
+            pairs = []
+            columns = [c.to_pylist() for c in batch.columns]
+            for block, halo, doc_id, text, own in zip(*columns, signature_sets(columns[3], hashes), strict=True):
                 if waiting and waiting[0] == block:
                     _, before_id, before, before_own = waiting
                     half = len(before) // 2
                     edited = before[:len(before) - half] + text[:half]
-                    changed = signatures(edited, hashes)
-                    out.append((before_id, len(before), edited, as_text(before_own), as_text(changed),
-                                likeness(before_own, changed), likeness(before_own, own)))
-                waiting = None if halo.as_py() else (block, doc_id.as_py(), text, own)
+                    pairs.append((before_id, len(before), edited, before_own, own))
+                waiting = None if halo else (block, doc_id, text, own)
+            changed = signature_sets([p[2] for p in pairs], hashes)
+            out = [(doc_id, n_chars, edited, as_text(own), as_text(new), likeness(own, new), likeness(own, after))
+                   for (doc_id, n_chars, edited, own, after), new in zip(pairs, changed, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 7, _TYPES, strict=True)],
                 names=["doc_id", "n_chars", "edited_text", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])

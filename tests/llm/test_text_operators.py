@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -243,6 +245,28 @@ def test_a_text_that_overfills_shards_is_divided(spark):
     assert len(found) == 8 and max(r["count"] for r in found) < 1.3 * min(r["count"] for r in found)
 
 
+def test_words_of_many_texts_are_hashed_once_each():
+    class Counted(fingerprints.WordHashes):
+        asked = Counter()
+
+        def __getitem__(self, word):
+            self.asked[word] += 1
+            return super().__getitem__(word)
+
+    # Made-up texts: blanks and marks of several scripts, digits, letters that change their length or shape in small letters.
+    marks = "".join(map(chr, range(0x2000, 0x2BFF)))
+    texts = ["", " ", "\n12_3", "The cat, the dog.", "a\x1cb\x85c_d1e a\u00b2b \u2167", "\u0130stanbul \u03a3\u0391\u03a3 \u201cthe\u201d\u2014cat", "\u65e5\u672c\u3002\u8a9e",
+             f"the {marks} cat{marks}dog", "the cat " * 50]
+    hashes = Counted(fingerprints.ANCHORS)
+    words = [re.findall(r"[^\W\d_]+", t.lower()) for t in texts]
+    found = fingerprints.word_hashes(texts, hashes)
+    assert hashes.asked.keys() - {""} == {w for own in words for w in own} and set(hashes.asked.values()) == {1}
+    assert [list(f) for f in found] == [[xxhash.xxh32_intdigest(w) & ~1 | (w in fingerprints.ANCHORS) for w in own] for own in words]
+    sets = fingerprints.signature_sets(texts, hashes)
+    assert all(np.array_equal(fingerprints.signatures(t, hashes), s) for t, s in zip(texts, sets, strict=True))
+    assert [len(s) for s in sets[:3]] == [0, 1, 1] and fingerprints.signature_sets([], hashes) == []
+
+
 def test_fingerprints_of_documents_and_edited_copies(spark, tables):
     rows = sorted(documents(), key=lambda r: (r[0] is None, -(r[0] or 0), r[1] or ""))
     hashes = fingerprints.WordHashes(fingerprints.ANCHORS)
