Reconciliation: drop stories that are neither posted nor linked in one join

Symptom: delivery_reconciliation shuffles 69 MB, written and read, over 0.11 GB of input.
Evidence: Shuffle sizes by stage show the story ids moving four times, twice in full, though few stories are linked or posted.
Fix: Join the stories with the linked ids once, store only those that are linked or posted, and build every mismatch from these; a story with very many copies is still divided among tasks.
Effect: at 1 GB of input CPU 267 -> 300 s, shuffle 0.74 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.46 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 235 -> 198 MB; at 6 GB of input CPU 827 -> 652 s, shuffle 4.47 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 2.88 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 286 -> 299 s, shuffle 0.74 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.46 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 235 -> 198 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsfunnel.session import shared_dir
+from newsfunnel.session import shared_dir, stored
 
 
 def reviewed_stories(links: DataFrame, articles: DataFrame, events: DataFrame) -> DataFrame:
@@ -73,33 +73,42 @@ def delivery_reconciliation(stories: DataFrame, links: DataFrame, articles: Data
     without a whole link.  'no_article': a link to a missing article.  Whole
     links: 'not_posted', 'other_project' and, for stories with several of them,
     'stored_twice'.  project_id is the story's, or else the article's.
+
+    Most stories are neither posted nor linked.  They are dropped in the first
+    join, which shuffles the stories once; all that follows is as small as the
+    links and the mismatches.
     """
-    own = stories.select("stories_id", F.col("project_id").alias("story_project"),
-                         F.col("posted_date").isNotNull().alias("posted")).distinct()
-    stored = articles.select(F.col("id").alias("article_id"), F.col("project_id").alias("article_project")).distinct()
-    shared_dir(stories.sparkSession)
-    # Stored once, as every issue below looks at the links.
-    found = (links.where(F.col("stories_id").isNotNull()).select("stories_id", "article_id").distinct()
-             .join(own, "stories_id", "left").join(stored, "article_id", "left").checkpoint())
+    pairs = stored(links.where(F.col("stories_id").isNotNull()).select("stories_id", "article_id").distinct(), "links")
+    known = stored(articles.select(F.col("id").alias("article_id"), F.col("project_id").alias("article_project")).distinct(), "linked_articles")
+    # An id with very many repeated rows: Spark only divides its task in the join if both sides come straight from files.
+    # So the linked ids are stored first, and repeated rows are dropped afterwards.
+    linked = stored(pairs.select("stories_id").distinct().withColumn("linked", F.lit(True)), "linked_stories")
+    own = stored(stories.select("stories_id", F.col("project_id").alias("story_project"), F.col("posted_date").isNotNull().alias("posted"))
+                 .join(linked, "stories_id", "left").where("linked or posted"), "linked_or_posted")
+    found = stored(pairs.join(own.where("linked").drop("linked").distinct(), "stories_id", "left").join(known, "article_id", "left"), "found_links")
     has_article = F.col("article_project").isNotNull()
-    whole = found.where(F.col("story_project").isNotNull() & has_article)
-    per_story = whole.groupBy("stories_id").agg(F.count("*").alias("links"))
+    is_whole = F.col("story_project").isNotNull() & has_article
+    whole = found.where(is_whole)
+    per_story = stored(whole.groupBy("stories_id").agg(F.count("*").alias("links")), "links_of_stories")
     project = F.coalesce("story_project", "article_project").alias("project_id")
 
     def issue(name: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(name).alias("issue"), "stories_id", "article_id", project)
 
     no_article = F.lit(None).cast("long")
-    unlinked = stored.join(whole.select("article_id"), "article_id", "left_anti").join(
-        found.where(has_article).select("article_id", "stories_id", "story_project"), "article_id", "left")
+    # A story or article without a whole link can only have links that are not whole.
+    broken = found.where(~is_whole)
+    not_stored = own.where("posted and linked is null").select("stories_id", "story_project").distinct().unionByName(
+        broken.where("posted").select("stories_id", "story_project").distinct().join(per_story, "stories_id", "left_anti"))
+    unlinked = known.join(whole.select("article_id"), "article_id", "left_anti").join(
+        broken.where(has_article).select("article_id", "stories_id", "story_project"), "article_id", "left")
     issues = [
-        issue("not_stored", own.where("posted").join(per_story, "stories_id", "left_anti").withColumns(
-            {"article_id": no_article, "article_project": no_article})),
+        issue("not_stored", not_stored.withColumns({"article_id": no_article, "article_project": no_article})),
         issue("no_story", unlinked),
         issue("no_article", found.where(~has_article)),
         issue("not_posted", whole.where("not posted")),
         issue("other_project", whole.where("story_project <> article_project")),
-        issue("stored_twice", whole.join(per_story.where("links > 1"), "stories_id")),
+        issue("stored_twice", whole.join(stored(per_story.where("links > 1"), "stories_stored_twice"), "stories_id")),
     ]
     result = issues[0]
     for rows in issues[1:]:
