@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsfunnel.functions.time import as_datetime, ntz_literal
 from newsfunnel.operators.common import bounded_broadcast
 from newsfunnel.schemas import PLATFORMS
+from newsfunnel.session import stored
 
 
 def event_digest(events: DataFrame, articles: DataFrame) -> DataFrame:
@@ -37,23 +38,24 @@ def coverage_bursts(events: DataFrame, articles: DataFrame, quiet_days: int = 7)
     """(event_id, project_id, burst, started, ended, articles, outlets): each event's bursts of coverage, in order of time.
 
     A burst ends when more than `quiet_days` pass without an article.  Such a
-    pause always lies between two days, so articles are first summed up by day
-    and outlet: an event with very many articles never meets in one task.
-    Undated articles are left out.
+    pause always lies between two days, so bursts are found over one row a day:
+    an event with very many articles never meets in one task.  Undated articles
+    are left out.
     """
     if quiet_days < 1:
         raise ValueError("quiet_days must be at least 1")
     day = F.to_date("publish_date").alias("day")
-    parts = (articles.where("article_event_id is not null and publish_date is not null")
-             .groupBy(F.col("article_event_id").alias("event_id"), day, "media_name")
-             .agg(F.count_distinct("id").alias("articles"), F.min("publish_date").alias("first"), F.max("publish_date").alias("last")))
-    parts = parts.checkpoint()  # read twice below
+    # One row an article; read twice below.
+    each = stored(articles.where("article_event_id is not null and publish_date is not null")
+                  .groupBy(F.col("article_event_id").alias("event_id"), day, "media_name", "id")
+                  .agg(F.min("publish_date").alias("first"), F.max("publish_date").alias("last")), "dated_articles")
     in_order = Window.partitionBy("event_id").orderBy("day")
     pause = F.col("first") > F.lag("last").over(in_order) + F.expr(f"interval {int(quiet_days)} days")
-    days = (parts.groupBy("event_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    days = (each.groupBy("event_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .withColumn("starts", F.coalesce(pause, F.lit(True)).cast("long"))
-            .select("event_id", "day", F.sum("starts").over(in_order).alias("burst")))
-    bursts = parts.join(days, ["event_id", "day"]).groupBy("event_id", "burst").agg(
+            .select("event_id", "day", "first", "last", F.sum("starts").over(in_order).alias("burst")))
+    named = each.select("event_id", "day", "media_name", F.col("id").isNotNull().cast("long").alias("articles"))
+    bursts = named.join(days, ["event_id", "day"]).groupBy("event_id", "burst").agg(
         F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("articles").alias("articles"),
         F.count_distinct("media_name").alias("outlets"))
     return bursts.join(events.select(F.col("id").alias("event_id"), "project_id"), "event_id").select(
